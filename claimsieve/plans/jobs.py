@@ -15,10 +15,20 @@ from claimsieve.operators import (
     evaluation,
     frequency_rule,
     provider_rule,
+    quality,
     reports,
     scoring,
 )
-from claimsieve.sources.tables import read_claims, read_diagnosis_costs
+from claimsieve.plans import stored
+from claimsieve.plans.workspace import job_folder
+from claimsieve.schema import SCORED_SCHEMA
+from claimsieve.sources import claim_files
+from claimsieve.sources.tables import (
+    read_claim_file_lines,
+    read_claims,
+    read_diagnosis_costs,
+    read_patients,
+)
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,3 +200,114 @@ def threshold_sweep_evaluation(spark: SparkSession, tables_dir: str) -> DataFram
 def evaluate_by_employer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision and recall of the combined flag per employer."""
     return evaluation.evaluate_by_employer(_scored(spark, tables_dir))
+
+
+def dedupe_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per claim."""
+    return quality.dedupe_claims(read_claims(spark, tables_dir))
+
+
+def duplicate_claim_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim ids occurring in more than one row."""
+    return quality.duplicate_claim_ids(read_claims(spark, tables_dir))
+
+
+def claims_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation counts; evaluation fails when claim_ids are missing."""
+    return quality.claims_quality_report(
+        read_claims(spark, tables_dir), read_diagnosis_costs(spark, tables_dir)
+    )
+
+
+def patient_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients whose claims disagree on employer, age or gender."""
+    return quality.patient_attribute_conflicts(read_claims(spark, tables_dir))
+
+
+def claims_without_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims whose patient is missing from the registry."""
+    return quality.claims_without_patient(
+        read_claims(spark, tables_dir), read_patients(spark, tables_dir)
+    )
+
+
+def enrich_claims_from_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims with missing attributes filled from an unambiguous registry."""
+    return quality.enrich_claims_from_patients(
+        read_claims(spark, tables_dir), read_patients(spark, tables_dir)
+    )
+
+
+def ingest_claim_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the valid lines of every delivered claim file."""
+    return claim_files.ingest_claim_files(read_claim_file_lines(spark, tables_dir))
+
+
+def claim_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines of the delivered claim files with their first failed check."""
+    return claim_files.claim_line_rejects(read_claim_file_lines(spark, tables_dir))
+
+
+def claim_file_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: lines read, loaded and rejected, and the header check."""
+    return claim_files.claim_file_load_summary(read_claim_file_lines(spark, tables_dir))
+
+
+def load_claim_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the valid file rows to a loaded-claims table and quarantine the rest.
+
+    Lines already loaded or quarantined are skipped, so rerunning over the
+    same files adds nothing twice. Returns the loaded table.
+    """
+    folder = job_folder(spark, "load_claim_files", tables_dir)
+    return stored.append_claim_files(
+        spark, read_claim_file_lines(spark, tables_dir), f"{folder}/loaded", f"{folder}/quarantine"
+    )
+
+
+def upsert_claim_files_into_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The claims table merged with delivered files, latest version per claim."""
+    return stored.upsert_claim_files_into_claims(
+        spark,
+        read_claims(spark, tables_dir),
+        read_claim_file_lines(spark, tables_dir),
+        job_folder(spark, "upsert_claim_files_into_claims", tables_dir),
+    )
+
+
+def incremental_score_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files merged one file per batch, in name order, with scores kept current."""
+    lines = read_claim_file_lines(spark, tables_dir)
+    names = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
+    return stored.incremental_score_upsert(
+        spark,
+        read_claims(spark, tables_dir),
+        lines,
+        job_folder(spark, "incremental_score_upsert", tables_dir),
+        [[n] for n in names],
+    ).select(*SCORED_SCHEMA.fieldNames())
+
+
+def export_claims_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims written as CSV with a header and read back with the declared schema."""
+    return stored.export_claims_csv(
+        spark, read_claims(spark, tables_dir), job_folder(spark, "export_claims_csv", tables_dir)
+    )
+
+
+def materialize_scored_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims scored once and stored for the reports to reuse."""
+    return stored.materialize_scored_claims(
+        spark,
+        read_claims(spark, tables_dir),
+        job_folder(spark, "materialize_scored_claims", tables_dir),
+    )
+
+
+def score_and_publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard job with default filters; returns the published flagged claims."""
+    return stored.score_and_publish_reports(
+        spark,
+        read_claims(spark, tables_dir),
+        job_folder(spark, "score_and_publish_reports", tables_dir),
+    )
