@@ -12,16 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.operators import (
     amount_rule,
+    classifier,
+    distinct_counts,
     evaluation,
     frequency_rule,
+    labeling,
     provider_rule,
     quality,
     reports,
+    sampling,
     scoring,
 )
 from claimsieve.plans import stored
 from claimsieve.plans.workspace import job_folder
-from claimsieve.schema import SCORED_SCHEMA
+from claimsieve.schema import CLAIMS_SCHEMA, SCORED_SCHEMA
 from claimsieve.sources import claim_files
 from claimsieve.sources.tables import (
     read_claim_file_lines,
@@ -311,3 +315,69 @@ def score_and_publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame
         read_claims(spark, tables_dir),
         job_folder(spark, "score_and_publish_reports", tables_dir),
     )
+
+
+def sample_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded sample of 1.5% of the claims rows, exact in size."""
+    return sampling.sample_exact(read_claims(spark, tables_dir), fraction=0.015, seed=42)
+
+
+def audit_sample_flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fifty seeded flagged claims per combination of reasons, for manual audit."""
+    return sampling.audit_sample_flagged(_scored(spark, tables_dir), n=50, seed=42)
+
+
+def inject_provider_markup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims with five seeded providers marked up and labelled."""
+    claims = read_claims(spark, tables_dir)
+    providers = labeling.seeded_providers(claims, 5, seed=42)
+    return labeling.inject_provider_markup(claims, providers, seed=42)
+
+
+def inject_amount_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims with an exact 1.5% seeded sample multiplied and labelled."""
+    return labeling.inject_amount_spikes(read_claims(spark, tables_dir), seed=42)
+
+
+def inject_visit_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims plus labelled bursts of visits for fifteen seeded registry patients."""
+    return labeling.inject_visit_bursts(
+        read_claims(spark, tables_dir),
+        read_patients(spark, tables_dir),
+        read_diagnosis_costs(spark, tables_dir),
+        seed=42,
+    )
+
+
+def synthesize_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base claims for the registry, four per registered patient."""
+    patients = read_patients(spark, tables_dir)
+    return labeling.synthesize_claims(
+        patients, read_diagnosis_costs(spark, tables_dir), n=4 * patients.count(), seed=42
+    )
+
+
+def plant_labels_in_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The claims table with markup, spikes and bursts planted and labelled."""
+    return labeling.plant_labels_in_claims(
+        read_claims(spark, tables_dir), read_diagnosis_costs(spark, tables_dir), seed=42
+    )
+
+
+def build_labeled_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A labelled synthetic table as large as the stored claims table, written and read back."""
+    n = read_claims(spark, tables_dir).count()
+    built = labeling.build_labeled_claims(spark, read_diagnosis_costs(spark, tables_dir), n_claims=n)
+    target = job_folder(spark, "build_labeled_claims", tables_dir)
+    built.write.mode("overwrite").parquet(target)
+    return spark.read.schema(CLAIMS_SCHEMA).parquet(target)
+
+
+def approx_distinct_patients_per_provider(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketched distinct patients per provider, exact for small providers."""
+    return distinct_counts.approx_distinct_patients_per_provider(read_claims(spark, tables_dir))
+
+
+def learn_claim_fraud_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-of-fold learned fraud score for every claims row."""
+    return classifier.learn_claim_fraud_classifier(read_claims(spark, tables_dir))
