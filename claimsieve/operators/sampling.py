@@ -45,7 +45,7 @@ def mark_sample(
     order = [F.col("_h"), *[F.col(c).asc_nulls_first() for c in cols], F.col("_rid")]
     if size <= 0:
         return df.withColumn(flag, F.lit(False))
-    bucket = F.shiftrightunsigned(F.col("_h"), 64 - BUCKET_BITS)
+    bucket = F.shiftright(F.col("_h"), 64 - BUCKET_BITS)
     keyed = keyed.withColumn("_bucket", bucket)
     counts = keyed.groupBy("_bucket").agg(F.count("*").alias("_n"))
     running = counts.select(
