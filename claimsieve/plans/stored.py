@@ -85,6 +85,9 @@ def export_claims_csv(spark: SparkSession, claims: DataFrame, target: str) -> Da
     }
     claims.select(*CLAIM_COLUMNS).write.mode("overwrite").options(**options).csv(target)
     read_options = dict(options, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    # An unquoted empty field reads as nullValue and a quoted one as emptyValue. A
+    # sentinel no text holds keeps the two apart, so only unquoted empties are NULL.
+    read_options["nullValue"] = "\u0000"
     read_options["emptyValue"] = ""
     return spark.read.schema(CLAIMS_SCHEMA).options(**read_options).csv(target)
 
