@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import amount_value
 from claimsieve.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+from claimsieve.functions.quantiles import PERCENTILE_MAX_GROUP, grouped_quantiles
 from claimsieve.schema import IQR_MULTIPLIER
 
 # Accuracy of percentile_approx; its rank error is at most n / accuracy.
@@ -30,20 +31,21 @@ def category_bounds(
     iqr_multiplier: float = IQR_MULTIPLIER,
     category_col: str = "diagnosis_category",
     amount_col: str = "claim_amount",
+    percentile_max_group: int = PERCENTILE_MAX_GROUP,
 ) -> DataFrame:
     """Per non-null category: exact q1, q3 and the lower and upper fences.
 
     Categories are compared exactly as stored. All four values are NULL when
-    the category has no non-null amount. percentile keeps a count per distinct
-    amount and combines them map-side, so the shuffle carries distinct values
-    per category rather than rows.
+    the category has no non-null amount. Quartiles come from grouped_quantiles:
+    percentile while every category is provably small, otherwise a sketch
+    bracket refined exactly, so a category holding a third of all claims
+    never has to fit in one task.
     """
-    amount = amount_value(amount_col)
-    quartiles = (
-        claims.where(F.col(category_col).isNotNull())
-        .groupBy(category_col)
-        .agg(F.percentile(amount, F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-        .select(category_col, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    rows = claims.where(F.col(category_col).isNotNull()).select(
+        category_col, amount_value(amount_col).alias("_amount")
+    )
+    quartiles = grouped_quantiles(
+        rows, [category_col], "_amount", [0.25, 0.75], ["q1", "q3"], percentile_max_group
     )
     lower, upper = _fences(F.col("q1"), F.col("q3"), iqr_multiplier)
     return quartiles.select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import amount_value, month_start, ratio_or_zero, sum_or_zero
 from claimsieve.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+from claimsieve.functions.quantiles import PERCENTILE_MAX_GROUP, grouped_quantiles
 from claimsieve.operators.scoring import SCORE_CLAIMS_SQL
 
 FLAGGED_CLAIM_COLUMNS = (
@@ -101,6 +102,7 @@ def amount_distribution(
     filtered: DataFrame,
     whisker: float = 1.5,
     max_broadcast_rows: int | None = BROADCAST_MAX_ROWS,
+    percentile_max_group: int = PERCENTILE_MAX_GROUP,
 ) -> DataFrame:
     """Box statistics of amounts per (category, flagged_amount) over the filtered rows.
 
@@ -113,19 +115,15 @@ def amount_distribution(
         "diagnosis_category", "flagged_amount", amount.alias("_amount")
     ).where(F.col("_amount").isNotNull())
     keys = ["diagnosis_category", "flagged_amount"]
-    stats = rows.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.min("_amount").alias("min"),
-        F.percentile("_amount", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-        F.max("_amount").alias("max"),
-    ).select(
-        *keys,
-        "n",
-        "min",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-        "max",
+    extremes = rows.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.min("_amount").alias("min"), F.max("_amount").alias("max")
+    )
+    quartiles = grouped_quantiles(
+        rows, keys, "_amount", [0.25, 0.5, 0.75], ["q1", "median", "q3"], percentile_max_group,
+        max_broadcast_rows,
+    )
+    stats = extremes.join(quartiles, keys, "inner").select(
+        *keys, "n", "min", "q1", "median", "q3", "max"
     )
     stats = broadcast_if_small(stats, max_broadcast_rows)
     k = F.lit(float(whisker))
