@@ -24,6 +24,7 @@ from claimsieve.operators import (
     scoring,
 )
 from claimsieve.plans import stored
+from claimsieve.plans.publish import publish
 from claimsieve.plans.workspace import job_folder
 from claimsieve.schema import CLAIMS_SCHEMA, SCORED_SCHEMA
 from claimsieve.sources import claim_files
@@ -368,9 +369,8 @@ def build_labeled_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A labelled synthetic table as large as the stored claims table, written and read back."""
     n = read_claims(spark, tables_dir).count()
     built = labeling.build_labeled_claims(spark, read_diagnosis_costs(spark, tables_dir), n_claims=n)
-    target = job_folder(spark, "build_labeled_claims", tables_dir)
-    built.write.mode("overwrite").parquet(target)
-    return spark.read.schema(CLAIMS_SCHEMA).parquet(target)
+    folder = publish(spark, built, job_folder(spark, "build_labeled_claims", tables_dir))
+    return spark.read.schema(CLAIMS_SCHEMA).parquet(folder)
 
 
 def approx_distinct_patients_per_provider(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Jobs that write tables: scored claims, published reports, merged claims and exports.
 
-Writes replace their target, so a rerun leaves the same rows rather than
-twice as many. Jobs that commit in steps record each finished step in a
-small manifest table, written after the step's data, so a restart resumes
-after the last finished step and never repeats or skips one.
+Tables are published as versions (see publish.py): a rerun replaces what
+readers see, so it leaves the same rows rather than twice as many, and no
+stored file is ever removed. Jobs that commit in steps record each finished
+step in a small manifest table, written after the step's data, so a restart
+resumes after the last finished step and never repeats or skips one.
 """
 
 from __future__ import annotations
@@ -15,21 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimsieve.operators import evaluation, reports, scoring, versions
+from claimsieve.plans.publish import publish, read_current
 from claimsieve.schema import CLAIM_COLUMNS, CLAIMS_SCHEMA, SCORED_SCHEMA
 from claimsieve.sources import claim_files
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write df as Parquet, replacing whatever the path held."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def materialize_scored_claims(
     spark: SparkSession, claims: DataFrame, target: str, **thresholds
 ) -> DataFrame:
-    """Score the whole table once, store it at target, and return the stored table."""
-    write_table(scoring.score_claims(claims, **thresholds), target)
-    return spark.read.schema(SCORED_SCHEMA).parquet(target)
+    """Score the whole table once, publish it at target, and return the stored table."""
+    folder = publish(spark, scoring.score_claims(claims, **thresholds), target)
+    return spark.read.schema(SCORED_SCHEMA).parquet(folder)
 
 
 def score_and_publish_reports(
@@ -59,14 +56,14 @@ def score_and_publish_reports(
         "evaluate_flags": evaluation.evaluate_flags(scored),
     }
     for name, df in published.items():
-        write_table(df, f"{base}/{name}")
-    return spark.read.parquet(f"{base}/flagged_claims").orderBy(
+        publish(spark, df, f"{base}/{name}")
+    return read_current(spark, f"{base}/flagged_claims").orderBy(
         F.desc_nulls_last("claim_amount"), F.asc("claim_id")
     )
 
 
 def export_claims_csv(spark: SparkSession, claims: DataFrame, target: str) -> DataFrame:
-    """Write claims as a folder of CSV files with a header and read them back typed.
+    """Publish claims as a folder of CSV files with a header and read them back typed.
 
     Quotes are doubled inside quoted fields and white space is kept, so text
     with commas, quotes and blanks comes back unchanged; NULL is an empty
@@ -83,26 +80,21 @@ def export_claims_csv(spark: SparkSession, claims: DataFrame, target: str) -> Da
         "nanValue": "NaN",
         "dateFormat": "yyyy-MM-dd",
     }
-    claims.select(*CLAIM_COLUMNS).write.mode("overwrite").options(**options).csv(target)
+    folder = publish(spark, claims.select(*CLAIM_COLUMNS), target, "csv", options)
     read_options = dict(options, multiLine=True, mode="FAILFAST", enforceSchema=False)
     # An unquoted empty field reads as nullValue and a quoted one as emptyValue. A
     # sentinel no text holds keeps the two apart, so only unquoted empties are NULL.
     read_options["nullValue"] = "\u0000"
     read_options["emptyValue"] = ""
-    return spark.read.schema(CLAIMS_SCHEMA).options(**read_options).csv(target)
+    return spark.read.schema(CLAIMS_SCHEMA).options(**read_options).csv(folder)
 
 
-_MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("file_name", T.StringType()),
-    ]
-)
+_FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 
 
-def _committed(spark: SparkSession, manifest: str) -> DataFrame | None:
+def _done_files(spark: SparkSession, base: str) -> DataFrame | None:
     try:
-        return spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest)
+        return spark.read.schema(_FILES_SCHEMA).parquet(f"{base}/merged_files")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
@@ -112,43 +104,16 @@ def _committed(spark: SparkSession, manifest: str) -> DataFrame | None:
 def upsert_claim_files_into_claims(
     spark: SparkSession, claims: DataFrame, lines: DataFrame, target: str
 ) -> DataFrame:
-    """Merge the valid rows of delivered files into claims and store the merged table.
+    """Merge the valid rows of delivered files into claims and publish the merged table.
 
-    Every claim keeps its latest version. The merged table is written to a new
-    folder and only then published by the manifest, so a stop never leaves a
-    partial merge in view, and rerunning with the same files gives the same
-    table.
+    Every claim keeps its latest version. The merged table is published as a
+    new version only once fully written, so a stop never leaves a partial
+    merge in view, and rerunning with the same files gives the same table.
     """
     file_rows = claim_files.ingest_claim_files(lines)
     merged = versions.latest_versions(versions.as_versions(claims, file_rows))
-    base = target.rstrip("/")
-    files = lines.select("file_name").distinct()
-    _commit_version(spark, base, merged, files)
-    return read_current_claims(spark, base).select(*CLAIM_COLUMNS)
-
-
-def _current_version(spark: SparkSession, base: str) -> int | None:
-    done = _committed(spark, f"{base}/manifest")
-    if done is None:
-        return None
-    return done.agg(F.max("version")).first()[0]
-
-
-def read_current_claims(spark: SparkSession, base: str) -> DataFrame:
-    """The merged claims of the last committed version, with provenance columns."""
-    version = _current_version(spark, base)
-    if version is None:
-        raise FileNotFoundError(f"no committed claims under {base}")
-    return spark.read.parquet(f"{base}/claims/v={version}")
-
-
-def _commit_version(spark: SparkSession, base: str, merged: DataFrame, files: DataFrame) -> int:
-    version = (_current_version(spark, base) or 0) + 1
-    write_table(merged, f"{base}/claims/v={version}")
-    files.select(F.lit(version).cast("long").alias("version"), "file_name").write.mode("append").parquet(
-        f"{base}/manifest"
-    )
-    return version
+    folder = publish(spark, merged, f"{target.rstrip('/')}/claims")
+    return spark.read.parquet(folder).select(*CLAIM_COLUMNS)
 
 
 def incremental_score_upsert(
@@ -158,42 +123,40 @@ def incremental_score_upsert(
     target: str,
     batches: Iterable[Sequence[str]],
 ) -> DataFrame:
-    """Merge delivered files batch by batch and keep the stored scores current.
-
-    batches lists the file names of each batch in arrival order. A batch whose
-    files are already in the manifest is skipped, so a restarted run resumes
-    after the last committed batch. After each batch the whole merged table is
-    rescored, because every rule's statistics are table-wide, and the scores
-    are written before the batch is committed. Returns the stored scores.
+    """Merge delivered files batch by batch and keep the published scores current.
+
+    batches lists the file names of each batch in arrival order. After each
+    batch the whole merged table is rescored, because every rule's statistics
+    are table-wide; the merged claims and the scores are published before the
+    batch's files are recorded as done. A restarted run skips recorded
+    batches; a batch interrupted before it was recorded is merged again,
+    which changes nothing because merging the same rows twice is idempotent.
+    Returns the published scores.
     """
     base = target.rstrip("/")
     for batch in batches:
         names = sorted(set(batch))
-        done = _committed(spark, f"{base}/manifest")
+        done = _done_files(spark, base)
         if done is not None and done.where(F.col("file_name").isin(names)).limit(1).count() > 0:
             continue
         batch_lines = lines.where(F.col("file_name").isin(names))
         file_rows = claim_files.ingest_claim_files(batch_lines)
-        version = _current_version(spark, base)
-        prior = claims if version is None else spark.read.parquet(f"{base}/claims/v={version}")
+        try:
+            prior = read_current(spark, f"{base}/claims")
+        except FileNotFoundError:
+            prior = claims
         merged = versions.latest_versions(versions.as_versions(prior, file_rows))
-        next_version = (version or 0) + 1
-        write_table(merged, f"{base}/claims/v={next_version}")
-        stored = spark.read.parquet(f"{base}/claims/v={next_version}")
-        write_table(
-            scoring.score_claims(stored.select(*CLAIM_COLUMNS)), f"{base}/scored/v={next_version}"
-        )
-        write_table(
-            claim_files.claim_line_rejects(batch_lines), f"{base}/rejects/v={next_version}"
+        stored_claims = spark.read.parquet(publish(spark, merged, f"{base}/claims"))
+        publish(spark, scoring.score_claims(stored_claims.select(*CLAIM_COLUMNS)), f"{base}/scored")
+        publish(spark, claim_files.claim_line_rejects(batch_lines), f"{base}/rejects")
+        spark.createDataFrame([(n,) for n in names], _FILES_SCHEMA).write.mode("append").parquet(
+            f"{base}/merged_files"
         )
-        spark.createDataFrame([(next_version, n) for n in names], _MANIFEST_SCHEMA).write.mode(
-            "append"
-        ).parquet(f"{base}/manifest")
-    version = _current_version(spark, base)
-    if version is None:
-        write_table(scoring.score_claims(claims), f"{base}/scored/v=0")
-        version = 0
-    return spark.read.schema(SCORED_SCHEMA).parquet(f"{base}/scored/v={version}")
+    try:
+        return read_current(spark, f"{base}/scored", SCORED_SCHEMA)
+    except FileNotFoundError:
+        folder = publish(spark, scoring.score_claims(claims), f"{base}/scored")
+        return spark.read.schema(SCORED_SCHEMA).parquet(folder)
 
 
 def append_claim_files(

@@ -24,4 +24,4 @@ def shared_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     """A stable folder for one job over one input folder."""
     key = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/claimsieve/{job}/{key}"
+    return f"{shared_root(spark)}/claimsieve/jobs/{job}/{key}"

@@ -1,9 +1,9 @@
 """Running aggregates kept current as claims arrive.
 
 The aggregation state lives in Spark's checkpointed state store. Every
-micro-batch publishes the whole current result, replacing the previous
-one, which is idempotent when a batch is replayed after a restart. The keys
-(employers, weeks, providers) are few compared with claims.
+micro-batch appends the whole current result as that batch's rows; the
+result is the last batch's rows, so a replayed batch changes nothing. The
+keys (employers, weeks, providers) are few compared with claims.
 """
 
 from __future__ import annotations
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from claimsieve.functions.columns import amount_value, week_start
 from claimsieve.operators.provider_rule import standardise
 from claimsieve.schema import Z_THRESHOLD
+from claimsieve.streaming.sources import read_batches, write_batch
 
 
 def _run_complete(aggregated: DataFrame, target: str, checkpoint: str, finish=None) -> None:
     def publish(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish is not None else batch
-        out.write.mode("overwrite").parquet(target)
+        write_batch(out, target, batch_id)
 
     query = (
         aggregated.writeStream.outputMode("complete")
@@ -81,8 +82,9 @@ def run_employer_running_totals(
     spark: SparkSession, claims_stream: DataFrame, target: str, checkpoint: str
 ) -> DataFrame:
     """Process all arrived claims into the running employer totals at target."""
-    _run_complete(employer_running_totals(claims_stream), target, checkpoint)
-    return spark.read.parquet(target)
+    aggregated = employer_running_totals(claims_stream)
+    _run_complete(aggregated, target, checkpoint)
+    return _latest(spark, target, aggregated.columns)
 
 
 def run_weekly_visit_counts(
@@ -90,8 +92,9 @@ def run_weekly_visit_counts(
     lateness_days: int = 30,
 ) -> DataFrame:
     """Process all arrived claims into the weekly on-time and late counts at target."""
-    _run_complete(weekly_visit_counts(claims_stream, lateness_days), target, checkpoint)
-    return spark.read.parquet(target)
+    aggregated = weekly_visit_counts(claims_stream, lateness_days)
+    _run_complete(aggregated, target, checkpoint)
+    return _latest(spark, target, aggregated.columns)
 
 
 def run_provider_running_stats(
@@ -117,7 +120,15 @@ def run_provider_running_stats(
         )
 
     _run_complete(provider_running_means(claims_stream), target, checkpoint, finish)
-    return spark.read.parquet(target)
+    return _latest(
+        spark,
+        target,
+        ["provider_id", "avg_claim_amount", "claim_count", "provider_z_score", "flagged_provider"],
+    )
+
+
+def _latest(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
+    return read_batches(spark, target, latest_only=True).select(*columns)
 
 
 # DuckDB statements of the final state over a view named claims, used as test oracles.

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from claimsieve.schema import MIN_CLAIMS, WINDOW_DAYS
-from claimsieve.streaming.sources import write_batch
+from claimsieve.streaming.sources import read_batches, write_batch
 
 ALERT_SCHEMA = T.StructType(
     [
@@ -123,8 +123,8 @@ def burst_alert_changes(
 
 def current_alerts(spark: SparkSession, changes: str) -> DataFrame:
     """The alert table: the latest alert of each patient from the stored changes."""
-    stored = spark.read.parquet(changes)
-    latest = Window.partitionBy("patient_id").orderBy(F.desc("batch"))
+    stored = read_batches(spark, changes)
+    latest = Window.partitionBy("patient_id").orderBy(F.desc("_batch"))
     return (
         stored.withColumn("_rank", F.row_number().over(latest))
         .where(F.col("_rank") == 1)

@@ -3,8 +3,9 @@
 Each arriving Parquet file carries the lines of whole delivered files, as a
 file drop delivers them, so every micro-batch sees each file's header with
 its data lines. A batch writes its loaded rows and its rejected lines to
-its own sub-folders; a batch replayed after a restart rewrites them, so each
-line is loaded or quarantined exactly once.
+its tables tagged with the batch; a batch replayed after a restart adds an
+identical attempt that readers skip, so each line is loaded or quarantined
+exactly once.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.schema import CLAIM_COLUMNS
 from claimsieve.sources.claim_files import classify_lines
-from claimsieve.streaming.sources import write_batch
+from claimsieve.streaming.sources import read_batches, write_batch
 
 
 def _load_batch(loaded: str, quarantine: str):
@@ -48,4 +49,4 @@ def run_stream_ingest(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(loaded).select(*CLAIM_COLUMNS, "file_name", "line_no")
+    return read_batches(spark, loaded).select(*CLAIM_COLUMNS, "file_name", "line_no")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -27,9 +29,28 @@ def stream_parquet(
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own sub-folder, replacing an earlier attempt.
+    """Append one micro-batch's rows to folder, tagged with the batch and this attempt.
 
-    A replayed batch after a restart rewrites the same sub-folder, so every
-    row is stored exactly once.
+    Spark makes an append visible only when its job commits, so every
+    attempt found in the folder is complete. A batch replayed after a
+    restart appends a second, identical attempt, and read_batches keeps one
+    attempt per batch, so every row counts exactly once and nothing is
+    deleted.
     """
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={int(batch_id)}")
+    attempt = uuid.uuid4().hex
+    df.withColumns({"_batch": F.lit(int(batch_id)), "_attempt": F.lit(attempt)}).write.mode(
+        "append"
+    ).parquet(folder)
+
+
+def read_batches(spark: SparkSession, folder: str, latest_only: bool = False) -> DataFrame:
+    """Rows written by write_batch, one attempt per batch; only the last batch if latest_only.
+
+    The per-batch attempt table is small (one row per batch), so it is
+    broadcast to pick the rows.
+    """
+    stored = spark.read.parquet(folder)
+    attempts = stored.groupBy("_batch").agg(F.max("_attempt").alias("_attempt"))
+    if latest_only:
+        attempts = attempts.orderBy(F.desc("_batch")).limit(1)
+    return stored.join(F.broadcast(attempts), ["_batch", "_attempt"], "left_semi")

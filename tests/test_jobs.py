@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from claimsieve.operators import frequency_rule, provider_rule, scoring, versions
 from claimsieve.plans import stored
+from claimsieve.plans.publish import current_folder, publish, read_current
 from claimsieve.schema import CLAIM_COLUMNS, CLAIMS_SCHEMA, CLAIM_FILE_LINES_SCHEMA, SCORED_SCHEMA
 from claimsieve.sources import claim_files
 from claimsieve.sources.tables import read_claim_file_lines, read_claims
 from claimsieve.streaming import aggregates, bursts, claim_files as stream_files, fences
-from claimsieve.streaming.sources import stream_parquet
+from claimsieve.streaming.sources import read_batches, stream_parquet
 from tests.support import assert_same_rows, tables_dir
 
 
@@ -36,7 +37,7 @@ def test_csv_export_round_trip(spark, scratch_dir):
     assert rows_of(back) == rows_of(source)
     again = stored.export_claims_csv(spark, source, target)
     assert again.count() == source.count()
-    assert any(name.endswith(".csv") for name in os.listdir(target))
+    assert any(name.endswith(".csv") for name in os.listdir(current_folder(spark, target)))
 
 
 def test_materialized_scores_are_replaced_on_rerun(spark, scratch_dir):
@@ -55,8 +56,8 @@ def test_published_reports(spark, scratch_dir):
     assert flagged.where(F.col("employer_id") != "EMP000001").count() == 0
     for name in ("kpi_summary", "category_summary", "top_providers", "amount_distribution",
                  "employer_options", "evaluate_flags", "scored_claims"):
-        assert spark.read.parquet(os.path.join(target, name)).count() > 0
-    options = spark.read.parquet(os.path.join(target, "employer_options")).count()
+        assert read_current(spark, os.path.join(target, name)).count() > 0
+    options = read_current(spark, os.path.join(target, "employer_options")).count()
     assert options == claims.where("employer_id is not null").select("employer_id").distinct().count()
 
 
@@ -88,8 +89,8 @@ def test_incremental_scores_survive_restart(spark, scratch_dir):
     final = stored.incremental_score_upsert(spark, claims, lines, target, [[n] for n in reversed(names)])
     merged = versions.upsert_claims(claims, claim_files.ingest_claim_files(lines))
     assert_same_rows(final.toPandas(), scoring.score_claims(merged).toPandas())
-    manifest = spark.read.parquet(os.path.join(target, "manifest"))
-    assert manifest.count() == len(names)
+    done = spark.read.parquet(os.path.join(target, "merged_files"))
+    assert done.count() == len(names)
 
 
 def test_loading_files_twice_adds_nothing(spark, scratch_dir):
@@ -176,5 +177,24 @@ def test_stream_ingest_matches_batch(spark, scratch_dir):
     second = run()
     expected = claim_files.ingest_claim_files(lines)
     assert rows_of(first) == rows_of(second) == rows_of(expected)
-    rejects = spark.read.parquet(f"{base}/quarantine").select("file_name", "line_no", "line", "reason")
+    rejects = read_batches(spark, f"{base}/quarantine").select("file_name", "line_no", "line", "reason")
     assert rows_of(rejects) == rows_of(claim_files.claim_line_rejects(lines))
+
+
+def test_publishing_keeps_earlier_versions(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "published")
+    first = publish(spark, spark.range(3), target)
+    second = publish(spark, spark.range(5), target)
+    assert first != second and os.path.isdir(first) and os.path.isdir(second)
+    assert read_current(spark, target).count() == 5
+
+
+def test_replayed_stream_batch_counts_once(spark, scratch_dir):
+    from claimsieve.streaming.sources import write_batch
+
+    folder = os.path.join(scratch_dir, "batches")
+    write_batch(spark.range(4), folder, 0)
+    write_batch(spark.range(4), folder, 0)
+    write_batch(spark.range(2), folder, 1)
+    assert read_batches(spark, folder).count() == 6
+    assert read_batches(spark, folder, latest_only=True).count() == 2
