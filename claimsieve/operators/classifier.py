@@ -108,28 +108,3 @@ def learn_claim_fraud_classifier(
     for part in scored_parts[1:]:
         out = out.unionByName(part)
     return out
-
-
-def area_under_roc(scored: DataFrame, score: str, label: str) -> float:
-    """Area under the ROC curve of a score against a boolean label, ties counted half.
-
-    Computed from per-score counts: a sort over distinct scores and a running
-    sum, so it scales with the number of distinct scores.
-    """
-    from pyspark.sql import Window
-
-    counts = scored.groupBy(F.col(score).alias("_s")).agg(
-        F.count_if(F.col(label)).alias("_pos"), F.count_if(~F.col(label)).alias("_neg")
-    )
-    w = Window.orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.select(
-        "_pos", "_neg", F.coalesce(F.sum("_neg").over(w), F.lit(0)).alias("_neg_below")
-    )
-    row = ranked.agg(
-        F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))).alias("_hits"),
-        F.sum("_pos").alias("_p"),
-        F.sum("_neg").alias("_n"),
-    ).first()
-    if not row["_p"] or not row["_n"]:
-        return float("nan")
-    return float(row["_hits"]) / (float(row["_p"]) * float(row["_n"]))

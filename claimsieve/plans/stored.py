@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from claimsieve.operators import evaluation, reports, scoring, versions
 from claimsieve.plans.publish import publish, read_current
-from claimsieve.schema import CLAIM_COLUMNS, CLAIMS_SCHEMA, SCORED_SCHEMA
-from claimsieve.sources import claim_files
+from claimsieve.schema import CLAIM_COLUMNS, SCORED_SCHEMA
+from claimsieve.sources import claim_files, csv_files
 
 
 def materialize_scored_claims(
@@ -63,30 +63,9 @@ def score_and_publish_reports(
 
 
 def export_claims_csv(spark: SparkSession, claims: DataFrame, target: str) -> DataFrame:
-    """Publish claims as a folder of CSV files with a header and read them back typed.
-
-    Quotes are doubled inside quoted fields and white space is kept, so text
-    with commas, quotes and blanks comes back unchanged; NULL is an empty
-    field and an empty string a quoted empty field; NaN is written as NaN.
-    """
-    options = {
-        "header": True,
-        "quote": '"',
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "nullValue": "",
-        "emptyValue": '""',
-        "nanValue": "NaN",
-        "dateFormat": "yyyy-MM-dd",
-    }
-    folder = publish(spark, claims.select(*CLAIM_COLUMNS), target, "csv", options)
-    read_options = dict(options, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    # An unquoted empty field reads as nullValue and a quoted one as emptyValue. A
-    # sentinel no text holds keeps the two apart, so only unquoted empties are NULL.
-    read_options["nullValue"] = "\u0000"
-    read_options["emptyValue"] = ""
-    return spark.read.schema(CLAIMS_SCHEMA).options(**read_options).csv(folder)
+    """Publish claims as a folder of CSV files with a header and read them back typed."""
+    folder = publish(spark, claims.select(*CLAIM_COLUMNS), target, "csv", csv_files.WRITE_OPTIONS)
+    return csv_files.read_claims_csv(spark, folder)
 
 
 _FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])

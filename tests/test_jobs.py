@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from claimsieve.operators import frequency_rule, provider_rule, scoring, versions
@@ -198,3 +200,17 @@ def test_replayed_stream_batch_counts_once(spark, scratch_dir):
     write_batch(spark.range(2), folder, 1)
     assert read_batches(spark, folder).count() == 6
     assert read_batches(spark, folder, latest_only=True).count() == 2
+
+
+def test_csv_reader_refuses_reordered_header(spark, scratch_dir):
+    from claimsieve.sources.csv_files import read_claims_csv, write_claims_csv
+
+    claims = read_claims(spark, tables_dir("sf0.001"))
+    good = os.path.join(scratch_dir, "good")
+    write_claims_csv(claims, good)
+    assert rows_of(read_claims_csv(spark, good)) == rows_of(claims)
+    reordered = os.path.join(scratch_dir, "reordered")
+    cols = list(reversed(CLAIM_COLUMNS))
+    claims.select(*cols).write.option("header", True).csv(reordered)
+    with pytest.raises(Exception):
+        read_claims_csv(spark, reordered).collect()

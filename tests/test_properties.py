@@ -16,7 +16,7 @@ from claimsieve.operators import (
 )
 from claimsieve.schema import CLAIM_COLUMNS
 from claimsieve.sources.tables import read_claims, read_diagnosis_costs, read_patients
-from tests.support import tables_dir
+from tests.support import area_under_roc, tables_dir
 
 
 def rows_of(df):
@@ -197,9 +197,9 @@ def test_learned_score_beats_the_rules_out_of_fold(spark):
     assert scored.where((F.col("fraud_score") < 0) | (F.col("fraud_score") > 1)).count() == 0
     rows = claims.select("claim_id", "is_injected_fraud").dropDuplicates(["claim_id"])
     labelled = scored.dropDuplicates(["claim_id"]).join(rows, "claim_id")
-    model_auc = classifier.area_under_roc(labelled, "fraud_score", "is_injected_fraud")
+    model_auc = area_under_roc(labelled, "fraud_score", "is_injected_fraud")
     flags = scoring.score_claims(claims).dropDuplicates(["claim_id"]).withColumn(
         "_f", F.col("is_flagged").cast("double")
     )
-    flag_auc = classifier.area_under_roc(flags, "_f", "is_injected_fraud")
+    flag_auc = area_under_roc(flags, "_f", "is_injected_fraud")
     assert model_auc >= flag_auc
