@@ -131,20 +131,29 @@ def grouped_quantiles(
     names: Sequence[str],
     percentile_max_group: int = PERCENTILE_MAX_GROUP,
     max_broadcast_rows: int | None = BROADCAST_MAX_ROWS,
+    extra_aggs: Sequence = (),
 ) -> DataFrame:
     """Exact grouped quantiles, by percentile when every group is provably small, else in two passes.
 
     One small aggregate measures the largest group. percentile's buffer holds
     at most that many values per group, so below percentile_max_group it is
     safe and fastest; above it, exact_quantiles keeps memory per group bounded.
+    extra_aggs are further aggregate columns computed per group alongside.
     """
     keys = list(group_cols)
     largest = df.groupBy(*keys).agg(F.count(value_col).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    extra = list(extra_aggs)
     if largest <= percentile_max_group:
         q = F.percentile(value_col, F.array(*[F.lit(float(p)) for p in probabilities]))
-        return df.groupBy(*keys).agg(q.alias("_q")).select(
-            *keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]
+        grouped = df.groupBy(*keys).agg(q.alias("_q"), *extra)
+        return grouped.select(
+            *keys,
+            *[F.col("_q")[i].alias(n) for i, n in enumerate(names)],
+            *[c for c in grouped.columns if c not in keys and c != "_q"],
         )
-    return exact_quantiles(
+    exact = exact_quantiles(
         df, keys, value_col, probabilities, names, max_broadcast_rows=max_broadcast_rows
     )
+    if not extra:
+        return exact
+    return exact.join(df.groupBy(*keys).agg(*extra), keys, "inner")

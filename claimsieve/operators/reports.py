@@ -115,16 +115,12 @@ def amount_distribution(
         "diagnosis_category", "flagged_amount", amount.alias("_amount")
     ).where(F.col("_amount").isNotNull())
     keys = ["diagnosis_category", "flagged_amount"]
-    extremes = rows.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.min("_amount").alias("min"), F.max("_amount").alias("max")
-    )
     quartiles = grouped_quantiles(
         rows, keys, "_amount", [0.25, 0.5, 0.75], ["q1", "median", "q3"], percentile_max_group,
         max_broadcast_rows,
+        extra_aggs=[F.count("*").alias("n"), F.min("_amount").alias("min"), F.max("_amount").alias("max")],
     )
-    stats = extremes.join(quartiles, keys, "inner").select(
-        *keys, "n", "min", "q1", "median", "q3", "max"
-    )
+    stats = quartiles.select(*keys, "n", "min", "q1", "median", "q3", "max")
     stats = broadcast_if_small(stats, max_broadcast_rows)
     k = F.lit(float(whisker))
     low_fence = F.col("q1") - k * (F.col("q3") - F.col("q1"))
