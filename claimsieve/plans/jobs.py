@@ -281,15 +281,18 @@ def upsert_claim_files_into_claims(spark: SparkSession, tables_dir: str) -> Data
 
 
 def incremental_score_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered files merged one file per batch, in name order, with scores kept current."""
+    """Delivered files merged one delivery folder per batch, in folder order, scores kept current.
+
+    A batch is every file of one delivery folder (the path without the file
+    name), so the number of batches, and of rescorings, follows deliveries
+    rather than files.
+    """
     lines = read_claim_file_lines(spark, tables_dir)
-    names = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
-    return stored.incremental_score_upsert(
+    return stored.incremental_score_upsert_by_folder(
         spark,
         read_claims(spark, tables_dir),
         lines,
         job_folder(spark, "incremental_score_upsert", tables_dir),
-        [[n] for n in names],
     ).select(*SCORED_SCHEMA.fieldNames())
 
 

@@ -119,18 +119,27 @@ def incremental_score_upsert(
         if done is not None and done.where(F.col("file_name").isin(names)).limit(1).count() > 0:
             continue
         batch_lines = lines.where(F.col("file_name").isin(names))
-        file_rows = claim_files.ingest_claim_files(batch_lines)
-        try:
-            prior = read_current(spark, f"{base}/claims")
-        except FileNotFoundError:
-            prior = claims
-        merged = versions.latest_versions(versions.as_versions(prior, file_rows))
-        stored_claims = spark.read.parquet(publish(spark, merged, f"{base}/claims"))
-        publish(spark, scoring.score_claims(stored_claims.select(*CLAIM_COLUMNS)), f"{base}/scored")
-        publish(spark, claim_files.claim_line_rejects(batch_lines), f"{base}/rejects")
-        spark.createDataFrame([(n,) for n in names], _FILES_SCHEMA).write.mode("append").parquet(
-            f"{base}/merged_files"
-        )
+        names_df = spark.createDataFrame([(n,) for n in names], _FILES_SCHEMA)
+        _merge_batch(spark, claims, batch_lines, names_df, base)
+    return _current_scores(spark, claims, base)
+
+
+def _merge_batch(
+    spark: SparkSession, claims: DataFrame, batch_lines: DataFrame, names: DataFrame, base: str
+) -> None:
+    file_rows = claim_files.ingest_claim_files(batch_lines)
+    try:
+        prior = read_current(spark, f"{base}/claims")
+    except FileNotFoundError:
+        prior = claims
+    merged = versions.latest_versions(versions.as_versions(prior, file_rows))
+    stored_claims = spark.read.parquet(publish(spark, merged, f"{base}/claims"))
+    publish(spark, scoring.score_claims(stored_claims.select(*CLAIM_COLUMNS)), f"{base}/scored")
+    publish(spark, claim_files.claim_line_rejects(batch_lines), f"{base}/rejects")
+    names.select("file_name").write.mode("append").parquet(f"{base}/merged_files")
+
+
+def _current_scores(spark: SparkSession, claims: DataFrame, base: str) -> DataFrame:
     try:
         return read_current(spark, f"{base}/scored", SCORED_SCHEMA)
     except FileNotFoundError:
@@ -138,6 +147,37 @@ def incremental_score_upsert(
         return spark.read.schema(SCORED_SCHEMA).parquet(folder)
 
 
+def delivery_folder(file_name):
+    """The folder part of a delivered file's name, '' for a bare name."""
+    return F.regexp_extract(file_name, r"^(.*)/[^/]*$", 1)
+
+
+def incremental_score_upsert_by_folder(
+    spark: SparkSession, claims: DataFrame, lines: DataFrame, target: str
+) -> DataFrame:
+    """incremental_score_upsert with one batch per delivery folder, in folder order.
+
+    Only the distinct folder names reach the driver; each batch selects its
+    files by folder on the cluster.
+    """
+    folders = [
+        r[0]
+        for r in lines.select(delivery_folder(F.col("file_name")).alias("_folder"))
+        .distinct()
+        .orderBy("_folder")
+        .collect()
+    ]
+    base = target.rstrip("/")
+    for folder in folders:
+        done = _done_files(spark, base)
+        in_folder = lines.where(delivery_folder(F.col("file_name")) == F.lit(folder))
+        if done is not None and in_folder.join(done, "file_name", "left_semi").limit(1).count() > 0:
+            continue
+        names_df = in_folder.select("file_name").distinct()
+        _merge_batch(spark, claims, in_folder, names_df, base)
+    return _current_scores(spark, claims, base)
+
+
 def append_claim_files(
     spark: SparkSession, lines: DataFrame, loaded: str, quarantine: str
 ) -> DataFrame:

@@ -214,3 +214,15 @@ def test_csv_reader_refuses_reordered_header(spark, scratch_dir):
     claims.select(*cols).write.option("header", True).csv(reordered)
     with pytest.raises(Exception):
         read_claims_csv(spark, reordered).collect()
+
+
+def test_incremental_by_delivery_folder_equals_full_merge(spark, scratch_dir):
+    d = tables_dir("sf0.01")
+    claims = read_claims(spark, d)
+    lines = read_claim_file_lines(spark, d)
+    target = os.path.join(scratch_dir, "by_folder")
+    first = stored.incremental_score_upsert_by_folder(spark, claims, lines, target)
+    merged = versions.upsert_claims(claims, claim_files.ingest_claim_files(lines))
+    assert_same_rows(first.toPandas(), scoring.score_claims(merged).toPandas())
+    again = stored.incremental_score_upsert_by_folder(spark, claims, lines, target)
+    assert again.count() == first.count()
