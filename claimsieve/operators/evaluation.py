@@ -121,8 +121,7 @@ def threshold_sweep_evaluation(
 
     A rule's statistics do not depend on its threshold: the provider z-score,
     the category quartiles and each patient's densest window are computed
-    once. Every combination is then a conditional count in one global
-    aggregate, so the sweep reads the claims as often as a single scoring.
+    once, and the sweep reads the claims as often as a single scoring.
     """
     if any(int(m) < 1 for m in min_claims_list):
         raise ValueError("min_claims must be at least 1")
@@ -152,38 +151,54 @@ def threshold_sweep_evaluation(
         )
     )
 
-    def provider_flag(z: float) -> Column:
-        return F.coalesce(F.col("provider_z_score") > F.lit(float(z)), F.lit(False))
-
-    def amount_flag(k: float) -> Column:
-        iqr = F.col("q3") - F.col("q1")
-        outside = (F.col("_amount") > F.col("q3") + F.lit(float(k)) * iqr) | (
-            F.col("_amount") < F.col("q1") - F.lit(float(k)) * iqr
-        )
-        return F.coalesce(outside, F.lit(False))
-
-    def frequency_flag(m: int) -> Column:
-        return F.coalesce(F.col("_densest") >= F.lit(int(m)), F.lit(False))
+    # Each rule's flag is monotone in its threshold, so a row is summarised by how many
+    # of the sorted thresholds it passes; rows are then counted per (levels, label),
+    # a table of at most (len + 1)^3 * 2 cells, and every combination reads from it.
+    zs = sorted(set(float(z) for z in z_thresholds))
+    ks = sorted(set(float(k) for k in iqr_multipliers))
+    ms = sorted(set(int(m) for m in min_claims_list))
+    iqr = F.col("q3") - F.col("q1")
+
+    def level(conditions: list[Column]) -> Column:
+        return sum((F.coalesce(c, F.lit(False)).cast("int") for c in conditions), F.lit(0))
+
+    z_level = level([F.col("provider_z_score") > F.lit(z) for z in zs])
+    a_level = level(
+        [
+            (F.col("_amount") > F.col("q3") + F.lit(k) * iqr)
+            | (F.col("_amount") < F.col("q1") - F.lit(k) * iqr)
+            for k in ks
+        ]
+    )
+    f_level = level([F.col("_densest") >= F.lit(m) for m in ms])
+    cells = measured.groupBy(
+        z_level.alias("_zl"), a_level.alias("_al"), f_level.alias("_fl"), F.col("_label")
+    ).agg(F.count("*").alias("_rows"))
 
     grid = list(itertools.product(z_thresholds, iqr_multipliers, min_claims_list))
-    aggs = [F.count_if(F.col("_label")).alias("_labelled")]
+    aggs = [F.sum(F.when(F.col("_label"), F.col("_rows")).otherwise(0)).alias("_labelled")]
     for i, (z, k, m) in enumerate(grid):
-        flag = provider_flag(z) | amount_flag(k) | frequency_flag(m)
+        # Passing threshold number j (1-based, ascending) means a level of at least j.
+        flag = (
+            (F.col("_zl") >= zs.index(float(z)) + 1)
+            | (F.col("_al") >= ks.index(float(k)) + 1)
+            | (F.col("_fl") >= ms.index(int(m)) + 1)
+        )
         aggs += [
-            F.count_if(flag).alias(f"_flagged_{i}"),
-            F.count_if(flag & F.col("_label")).alias(f"_tp_{i}"),
+            F.sum(F.when(flag, F.col("_rows")).otherwise(0)).alias(f"_flagged_{i}"),
+            F.sum(F.when(flag & F.col("_label"), F.col("_rows")).otherwise(0)).alias(f"_tp_{i}"),
         ]
-    counts = measured.agg(*aggs)
+    counts = cells.agg(*aggs)
     rows = F.array(
         *[
             F.struct(
                 F.lit(float(z)).alias("z_threshold"),
                 F.lit(float(k)).alias("iqr_multiplier"),
                 F.lit(int(m)).alias("min_claims"),
-                F.col(f"_flagged_{i}").alias("flagged_count"),
-                F.col(f"_tp_{i}").alias("tp"),
-                (F.col(f"_flagged_{i}") - F.col(f"_tp_{i}")).alias("fp"),
-                (F.col("_labelled") - F.col(f"_tp_{i}")).alias("fn"),
+                F.col(f"_flagged_{i}").cast("bigint").alias("flagged_count"),
+                F.col(f"_tp_{i}").cast("bigint").alias("tp"),
+                (F.col(f"_flagged_{i}") - F.col(f"_tp_{i}")).cast("bigint").alias("fp"),
+                (F.col("_labelled") - F.col(f"_tp_{i}")).cast("bigint").alias("fn"),
             )
             for i, (z, k, m) in enumerate(grid)
         ]

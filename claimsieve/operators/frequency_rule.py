@@ -130,7 +130,8 @@ def shortest_visit_spans(
     [d, d + window_days] is walked in date order until min_claims visits are
     reached. Every bursting patient reaches it within some window, so the
     minimum over all days is the shortest span. The walk uses an array of at
-    most window_days + 1 entries per day.
+    most window_days + 1 entries per day, and only bursting patients' days
+    are walked.
     """
     _check(window_days, min_claims)
     w = (
@@ -139,6 +140,13 @@ def shortest_visit_spans(
         .rangeBetween(0, int(window_days))
     )
     daily = daily_visits(claims)
+    bursting = broadcast_if_small(
+        visit_windows(daily, window_days)
+        .where(F.col("in_window") >= F.lit(int(min_claims)))
+        .select("patient_id")
+        .distinct()
+    )
+    daily = daily.join(bursting, "patient_id", "left_semi")
     ahead = daily.select(
         "patient_id",
         "visit_date",

@@ -52,6 +52,12 @@ def test_raising_thresholds_never_adds_flags(spark):
     assert (row["tp"], row["fp"], row["fn"]) == (default["tp"], default["fp"], default["fn"])
     labelled = claims.where("is_injected_fraud").count()
     assert all(r["tp"] + r["fn"] == labelled for r in sweep.values())
+    for z, k, m in ((2.0, 3.0, 5), (3.0, 1.5, 3)):
+        separate = evaluation.evaluate_flags(
+            scoring.score_claims(claims, z_threshold=z, iqr_multiplier=k, min_claims=m)
+        ).first()
+        row = sweep[(z, k, m)]
+        assert (row["tp"], row["fp"], row["fn"]) == (separate["tp"], separate["fp"], separate["fn"])
 
 
 def test_evaluation_example(spark):
