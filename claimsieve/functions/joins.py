@@ -16,9 +16,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS)
     """Return df hinted for broadcast when it holds at most max_rows rows.
 
     The table is persisted before it is counted, so the join reads the same
-    computed rows instead of recomputing them. Beyond the limit the plain
-    DataFrame is returned and Spark plans a shuffle join, where adaptive
-    execution splits skewed keys. max_rows=None never broadcasts.
+    computed rows instead of recomputing them. Beyond the limit no hint is
+    given: Spark still broadcasts when the persisted table's measured size is
+    under spark.sql.autoBroadcastJoinThreshold, and otherwise plans a shuffle
+    join, where adaptive execution splits skewed keys. max_rows=None skips the
+    check and the persisting.
     """
     if max_rows is None:
         return df

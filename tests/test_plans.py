@@ -40,3 +40,17 @@ def test_filters_reach_the_scan_of_a_report(spark):
     scored = scoring.score_claims(claims)
     plan = plan_text(reports.kpi_summary(reports.filter_claims(scored, ["EMP000001"])))
     assert "PushedFilters: [IsNotNull(employer_id), EqualTo(employer_id,EMP000001)]" in plan
+
+
+def test_scoring_without_broadcasts_gives_the_same_rows(spark):
+    claims = read_claims(spark, tables_dir("odd"))
+    broadcast = scoring.score_claims(claims)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = scoring.score_claims(claims, max_broadcast_rows=0)
+        assert "SortMergeJoin" in plan_text(shuffled)
+        assert shuffled.exceptAll(broadcast).count() == 0
+        assert broadcast.exceptAll(shuffled).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
