@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimsieve.functions.columns import amount_value, week_start
 from claimsieve.operators.provider_rule import standardise
@@ -84,7 +85,7 @@ def run_employer_running_totals(
     """Process all arrived claims into the running employer totals at target."""
     aggregated = employer_running_totals(claims_stream)
     _run_complete(aggregated, target, checkpoint)
-    return _latest(spark, target, aggregated.columns)
+    return _latest(spark, target, aggregated.schema)
 
 
 def run_weekly_visit_counts(
@@ -94,7 +95,7 @@ def run_weekly_visit_counts(
     """Process all arrived claims into the weekly on-time and late counts at target."""
     aggregated = weekly_visit_counts(claims_stream, lateness_days)
     _run_complete(aggregated, target, checkpoint)
-    return _latest(spark, target, aggregated.columns)
+    return _latest(spark, target, aggregated.schema)
 
 
 def run_provider_running_stats(
@@ -120,15 +121,23 @@ def run_provider_running_stats(
         )
 
     _run_complete(provider_running_means(claims_stream), target, checkpoint, finish)
-    return _latest(
-        spark,
-        target,
-        ["provider_id", "avg_claim_amount", "claim_count", "provider_z_score", "flagged_provider"],
-    )
+    return _latest(spark, target, PROVIDER_STATS_SCHEMA)
+
+
+PROVIDER_STATS_SCHEMA = T.StructType(
+    [
+        T.StructField("provider_id", T.StringType()),
+        T.StructField("avg_claim_amount", T.DoubleType()),
+        T.StructField("claim_count", T.LongType()),
+        T.StructField("provider_z_score", T.DoubleType()),
+        T.StructField("flagged_provider", T.BooleanType()),
+    ]
+)
 
 
-def _latest(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    return read_batches(spark, target, latest_only=True).select(*columns)
+def _latest(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    latest = read_batches(spark, target, latest_only=True, schema=schema)
+    return latest.select(*schema.fieldNames())
 
 
 # DuckDB statements of the final state over a view named claims, used as test oracles.

@@ -123,7 +123,7 @@ def burst_alert_changes(
 
 def current_alerts(spark: SparkSession, changes: str) -> DataFrame:
     """The alert table: the latest alert of each patient from the stored changes."""
-    stored = read_batches(spark, changes)
+    stored = read_batches(spark, changes, schema=ALERT_SCHEMA)
     latest = Window.partitionBy("patient_id").orderBy(F.desc("_batch"))
     return (
         stored.withColumn("_rank", F.row_number().over(latest))

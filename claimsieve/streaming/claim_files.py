@@ -12,12 +12,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from claimsieve.schema import CLAIM_COLUMNS
+from claimsieve.schema import CLAIM_COLUMNS, CLAIMS_SCHEMA
 from claimsieve.sources.claim_files import classify_lines
 from claimsieve.streaming.sources import read_batches, write_batch
 
 
+LOADED_SCHEMA = T.StructType(
+    list(CLAIMS_SCHEMA.fields)
+    + [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
+)
+
+
 def _load_batch(loaded: str, quarantine: str):
     def load(lines: DataFrame, batch_id: int) -> None:
         classified = classify_lines(lines).persist()
@@ -49,4 +56,4 @@ def run_stream_ingest(
         .start()
     )
     query.awaitTermination()
-    return read_batches(spark, loaded).select(*CLAIM_COLUMNS, "file_name", "line_no")
+    return read_batches(spark, loaded, schema=LOADED_SCHEMA).select(*LOADED_SCHEMA.fieldNames())

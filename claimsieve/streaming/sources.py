@@ -43,13 +43,23 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     ).parquet(folder)
 
 
-def read_batches(spark: SparkSession, folder: str, latest_only: bool = False) -> DataFrame:
+def read_batches(
+    spark: SparkSession, folder: str, latest_only: bool = False, schema: StructType | None = None
+) -> DataFrame:
     """Rows written by write_batch, one attempt per batch; only the last batch if latest_only.
 
     The per-batch attempt table is small (one row per batch), so it is
-    broadcast to pick the rows.
+    broadcast to pick the rows. Before the first batch the folder does not
+    exist; given the schema of the rows, an empty table is returned then.
     """
-    stored = spark.read.parquet(folder)
+    try:
+        stored = spark.read.parquet(folder)
+    except Exception as err:
+        missing = "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
+        if not missing or schema is None:
+            raise
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumns({"_batch": F.lit(0).cast("long"), "_attempt": F.lit("")})
     attempts = stored.groupBy("_batch").agg(F.max("_attempt").alias("_attempt"))
     if latest_only:
         attempts = attempts.orderBy(F.desc("_batch")).limit(1)
