@@ -38,7 +38,9 @@ def filtered_sql(sql: str, employers, only_flagged: bool) -> str:
 
 @pytest.fixture(scope="module")
 def scored(spark):
-    return scoring.score_claims(read_claims(spark, tables_dir("sf0.01"))).persist()
+    kept = scoring.score_claims(read_claims(spark, tables_dir("sf0.01"))).persist()
+    yield kept
+    kept.unpersist()
 
 
 @pytest.mark.parametrize(
