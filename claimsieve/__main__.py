@@ -15,6 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from claimsieve.functions.joins import release_statistics
 from claimsieve.plans import jobs, streams
 from claimsieve.plans.publish import publish
 
@@ -39,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     module = jobs if hasattr(jobs, args.job) else streams
     result = getattr(module, args.job)(spark, args.tables_dir)
     print(publish(spark, result, args.output))
+    release_statistics()
     return 0
 
 

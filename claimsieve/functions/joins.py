@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # A statistics row is well under 200 bytes, so this keeps a broadcast near 40 MB.
 BROADCAST_MAX_ROWS = 200_000
 
+# Statistics tables persisted for size checks, until release_statistics is called.
+_PERSISTED: list[DataFrame] = []
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
     """Return df hinted for broadcast when it holds at most max_rows rows.
@@ -25,11 +28,25 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS)
     if max_rows is None:
         return df
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _PERSISTED.append(kept)
     if kept.count() <= max_rows:
         return F.broadcast(kept)
     return kept
 
 
+def release_statistics() -> int:
+    """Unpersist every statistics table persisted by the size checks; returns how many.
+
+    Call it once the actions that use those tables have run, for example
+    between jobs of a long-running session; later actions on DataFrames built
+    before the call recompute the tables.
+    """
+    released = len(_PERSISTED)
+    while _PERSISTED:
+        _PERSISTED.pop().unpersist()
+    return released
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,

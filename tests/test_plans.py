@@ -54,3 +54,13 @@ def test_scoring_without_broadcasts_gives_the_same_rows(spark):
         assert broadcast.exceptAll(shuffled).count() == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_released_statistics_are_recomputed(spark):
+    from claimsieve.functions.joins import release_statistics
+
+    claims = read_claims(spark, tables_dir("sf0.001"))
+    scored = scoring.score_claims(claims)
+    before = scored.where("is_flagged").count()
+    assert release_statistics() >= 3
+    assert scored.where("is_flagged").count() == before
