@@ -37,3 +37,41 @@ def test_two_pass_path_gives_the_same_fences_and_flags(spark):
     assert_same_rows(dist.toPandas(), duckdb_result(d, reports.AMOUNT_DISTRIBUTION_SQL))
     fences = amount_rule.flag_against_bounds(claims, bounded)
     assert fences.where("flagged_amount").count() == scored.where(F.col("flagged_amount")).count()
+
+
+def test_approx_flags_respect_the_allowed_band(spark):
+    claims = read_claims(spark, tables_dir("odd"))
+    eps, k = 0.001, 1.5
+    values = {}
+    for r in claims.where("diagnosis_category is not null").select(
+        "diagnosis_category", amount_value("claim_amount").alias("a")
+    ).collect():
+        if r["a"] is not None:
+            values.setdefault(r["diagnosis_category"], []).append(r["a"])
+    ranges = {}
+    for cat, xs in values.items():
+        xs.sort()
+        n = len(xs)
+
+        def allowed(p):
+            ok = [xs[r - 1] for r in range(1, n + 1) if abs(r - p * n) <= eps * n + 1]
+            return min(ok), max(ok)
+
+        ranges[cat] = (allowed(0.25), allowed(0.75))
+    flagged = amount_rule.approx_flag_amount_outliers(claims).select(
+        "diagnosis_category", amount_value("claim_amount").alias("a"), "flagged_amount"
+    )
+    checked = 0
+    for r in flagged.collect():
+        cat, a = r["diagnosis_category"], r["a"]
+        if cat is None or a is None:
+            assert r["flagged_amount"] is False
+            continue
+        (a1, b1), (a3, b3) = ranges[cat]
+        if a > b3 + k * (b3 - a1) or a < a1 - k * (b3 - a1):
+            assert r["flagged_amount"] is True
+            checked += 1
+        elif b1 - k * (a3 - b1) <= a <= a3 + k * (a3 - b1):
+            assert r["flagged_amount"] is False
+            checked += 1
+    assert checked > 0
