@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.llm import linear_text_model, near_duplicates, quality_rules, site_quality
+from claimsieve.llm import (
+    decontamination,
+    language,
+    licenses,
+    linear_text_model,
+    near_duplicates,
+    personal_data,
+    quality_rules,
+    site_quality,
+)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,3 +44,29 @@ def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class and number of links of every document."""
     return near_duplicates.link_near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document and benchmark item that it repeats, also with some words replaced."""
+    docs, benchmark = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return decontamination.find_benchmark_overlaps(docs, benchmark)
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(True))
+    model = language.train(docs.filter(~held_out))
+    return language.identify_language(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind and all spans."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return personal_data.summarize_spans(personal_data.find_personal_data(docs).drop("text"))
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return licenses.summarize_licenses(licenses.scan_licenses(docs).drop("text"))
