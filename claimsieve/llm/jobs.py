@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,16 @@ from claimsieve.llm import (
     language,
     licenses,
     linear_text_model,
+    mixing,
     near_duplicates,
     personal_data,
     quality_rules,
+    sharding,
     site_quality,
+    warc,
 )
+from claimsieve.llm.stored import store
+from claimsieve.plans.workspace import shared_root
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +77,38 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return licenses.summarize_licenses(licenses.scan_licenses(docs).drop("text"))
+
+
+def with_label_weight(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add _weight: 1 for documents labelled good, 0.25 for poor ones and 0.75 for the others."""
+    known = labels.groupBy("doc_id").agg((F.avg("quality") * 0.75 + 0.25).alias("_weight"))
+    return docs.join(known, "doc_id", "left").withColumn("_weight", F.coalesce("_weight", F.lit(0.75)))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words the mix takes from every document, for one and a half times the corpus."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
+    drawn = mixing.with_draws(with_label_weight(docs, read_table(spark, tables_dir, "labels")), F.col("size"), F.col("_weight"))
+    drawn = store(drawn, "mix-draws")
+    mixed = mixing.count_uses(drawn, mixing.plan_mix(drawn))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("uses")).alias("taken"))
+
+
+def assign_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight shards of near equal bytes, with each document's shard and place in it."""
+    shards = sharding.assign_shards(read_table(spark, tables_dir, "documents"), shards=8)
+    return shards.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages as WARC files and list the records as read back from the files."""
+    path = f"{shared_root(spark)}/claimsieve/archives/{uuid.uuid4().hex}"
+    warc.write_archives(read_table(spark, tables_dir, "pages"), path)
+    page = lambda column: F.regexp_extract(column, "^urn:page:(.+)$", 1).cast("long")
+    return warc.read_archives(spark, path, with_payload=False).filter("problem is null").select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"),
+    )
