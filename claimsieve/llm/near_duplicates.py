@@ -203,7 +203,10 @@ def link_near_duplicates(
         .withColumn("leaders", F.col("groups.leader"))
         .join(sets.select("id", "copies"), "id")
     )
-    candidates = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(store(in_groups, "groups"), "id")
+    # The candidates grow with the corpus, so the join is a shuffle join at every size.
+    candidates = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
+        store(in_groups, "groups").hint("merge"), "id"
+    )
     compared = (
         candidates.withColumn("ngrams", _ngram_set("text"))
         .select("id", "copies", "leaders", "ngrams", F.explode("groups").alias("g"))
