@@ -46,7 +46,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     if not classes.groupBy("doc_id").count().filter("doc_id is not null and count > 1").isEmpty():
         docs = docs.filter("doc_id is null").unionByName(docs.filter("doc_id is not null").dropDuplicates(["doc_id"]))
     others = classes.filter("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(store(others, "near-copies"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    others = store(others, "near-copies").hint("merge")  # they grow with the corpus
+    return docs.join(others, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
