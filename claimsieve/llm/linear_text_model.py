@@ -197,5 +197,5 @@ def train(
         .toArrow()
     )
     y = rows["label"].to_numpy()
-    x = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float16).astype(np.float32).reshape(len(y), -1)
-    return fit(x, y, np.arange(len(y)) % 4 == 3)
+    x = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float16).astype(np.float32)
+    return fit(x.reshape(len(y), FAMILIES << BUCKET_BITS), y, np.arange(len(y)) % 4 == 3)
