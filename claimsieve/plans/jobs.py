@@ -244,8 +244,15 @@ def enrich_claims_from_patients(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def ingest_claim_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of the valid lines of every delivered claim file."""
-    return claim_files.ingest_claim_files(read_claim_file_lines(spark, tables_dir))
+    """Append the valid lines of every delivered claim file to the loaded claims, typed.
+
+    Rejected lines are quarantined with their reason. Lines handled before are
+    skipped, so a rerun adds nothing twice. Returns the loaded table.
+    """
+    folder = job_folder(spark, "ingest_claim_files", tables_dir)
+    return stored.append_claim_files(
+        spark, read_claim_file_lines(spark, tables_dir), f"{folder}/loaded", f"{folder}/quarantine"
+    )
 
 
 def claim_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,18 +265,6 @@ def claim_file_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return claim_files.claim_file_load_summary(read_claim_file_lines(spark, tables_dir))
 
 
-def load_claim_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the valid file rows to a loaded-claims table and quarantine the rest.
-
-    Lines already loaded or quarantined are skipped, so rerunning over the
-    same files adds nothing twice. Returns the loaded table.
-    """
-    folder = job_folder(spark, "load_claim_files", tables_dir)
-    return stored.append_claim_files(
-        spark, read_claim_file_lines(spark, tables_dir), f"{folder}/loaded", f"{folder}/quarantine"
-    )
-
-
 def upsert_claim_files_into_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The claims table merged with delivered files, latest version per claim."""
     return stored.upsert_claim_files_into_claims(

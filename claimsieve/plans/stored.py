@@ -104,47 +104,61 @@ def incremental_score_upsert(
 ) -> DataFrame:
     """Merge delivered files batch by batch and keep the published scores current.
 
-    batches lists the file names of each batch in arrival order. After each
-    batch the whole merged table is rescored, because every rule's statistics
-    are table-wide; the merged claims and the scores are published before the
-    batch's files are recorded as done. A restarted run skips recorded
-    batches; a batch interrupted before it was recorded is merged again,
-    which changes nothing because merging the same rows twice is idempotent.
+    batches lists the file names of each batch in arrival order. Of each batch
+    exactly the files not merged before are merged, together with the current
+    rows of claims, and the whole merged table is rescored, because every
+    rule's statistics are table-wide. Files are recorded as merged after the
+    results are published; a batch stopped before that is merged again, which
+    changes nothing. Rejected lines of all files are published as rejects.
     Returns the published scores.
     """
-    base = target.rstrip("/")
-    for batch in batches:
-        names = sorted(set(batch))
+    parts = (lines.where(F.col("file_name").isin(sorted(set(batch)))) for batch in batches)
+    return _merge_and_score(spark, claims, parts, target.rstrip("/"))
+
+
+def _merge_and_score(
+    spark: SparkSession, claims: DataFrame, parts: Iterable[DataFrame], base: str
+) -> DataFrame:
+    for lines in parts:
         done = _done_files(spark, base)
-        if done is not None and done.where(F.col("file_name").isin(names)).limit(1).count() > 0:
-            continue
-        batch_lines = lines.where(F.col("file_name").isin(names))
-        names_df = spark.createDataFrame([(n,) for n in names], _FILES_SCHEMA)
-        _merge_batch(spark, claims, batch_lines, names_df, base)
-    return _current_scores(spark, claims, base)
-
-
-def _merge_batch(
-    spark: SparkSession, claims: DataFrame, batch_lines: DataFrame, names: DataFrame, base: str
-) -> None:
-    file_rows = claim_files.ingest_claim_files(batch_lines)
+        fresh = lines if done is None else lines.join(done.distinct(), "file_name", "left_anti")
+        if not fresh.isEmpty():
+            _merge_batch(spark, claims, fresh, base)
     try:
-        prior = read_current(spark, f"{base}/claims")
+        stored_claims = read_current(spark, f"{base}/claims")
     except FileNotFoundError:
-        prior = claims
-    merged = versions.latest_versions(versions.as_versions(prior, file_rows))
-    stored_claims = spark.read.parquet(publish(spark, merged, f"{base}/claims"))
-    publish(spark, scoring.score_claims(stored_claims.select(*CLAIM_COLUMNS)), f"{base}/scored")
-    publish(spark, claim_files.claim_line_rejects(batch_lines), f"{base}/rejects")
-    names.select("file_name").write.mode("append").parquet(f"{base}/merged_files")
+        stored_claims = None
+    if stored_claims is None or _has_news(claims, stored_claims):
+        _merge_batch(spark, claims, None, base)
+    return read_current(spark, f"{base}/scored", SCORED_SCHEMA)
+
 
+def _has_news(claims: DataFrame, merged: DataFrame) -> bool:
+    """Whether the claims table holds a version that the merged table lacks."""
+    together = versions.latest_versions(versions.as_versions(claims).unionByName(versions.as_versions(merged)))
+    return not together.exceptAll(merged.select(*together.columns)).isEmpty()
 
-def _current_scores(spark: SparkSession, claims: DataFrame, base: str) -> DataFrame:
+
+def _merge_batch(spark: SparkSession, claims: DataFrame, lines: DataFrame | None, base: str) -> None:
+    """Merge the lines of new files, if any, and the current claims into the published tables."""
+    known = versions.as_versions(claims, None if lines is None else claim_files.ingest_claim_files(lines))
+    try:
+        known = known.unionByName(versions.as_versions(read_current(spark, f"{base}/claims")))
+    except FileNotFoundError:
+        pass
+    stored_claims = spark.read.parquet(publish(spark, versions.latest_versions(known), f"{base}/claims"))
+    publish(spark, scoring.score_claims(stored_claims.select(*CLAIM_COLUMNS)), f"{base}/scored")
+    if lines is None:
+        return
+    names = lines.select("file_name").distinct()
+    rejects = claim_files.claim_line_rejects(lines)
     try:
-        return read_current(spark, f"{base}/scored", SCORED_SCHEMA)
+        earlier = read_current(spark, f"{base}/rejects").join(names, "file_name", "left_anti")
+        rejects = rejects.unionByName(earlier)
     except FileNotFoundError:
-        folder = publish(spark, scoring.score_claims(claims), f"{base}/scored")
-        return spark.read.schema(SCORED_SCHEMA).parquet(folder)
+        pass
+    publish(spark, rejects, f"{base}/rejects")
+    names.write.mode("append").parquet(f"{base}/merged_files")
 
 
 def delivery_folder(file_name):
@@ -167,15 +181,8 @@ def incremental_score_upsert_by_folder(
         .orderBy("_folder")
         .collect()
     ]
-    base = target.rstrip("/")
-    for folder in folders:
-        done = _done_files(spark, base)
-        in_folder = lines.where(delivery_folder(F.col("file_name")) == F.lit(folder))
-        if done is not None and in_folder.join(done, "file_name", "left_semi").limit(1).count() > 0:
-            continue
-        names_df = in_folder.select("file_name").distinct()
-        _merge_batch(spark, claims, in_folder, names_df, base)
-    return _current_scores(spark, claims, base)
+    parts = (lines.where(delivery_folder(F.col("file_name")) == F.lit(folder)) for folder in folders)
+    return _merge_and_score(spark, claims, parts, target.rstrip("/"))
 
 
 def append_claim_files(

@@ -1,10 +1,9 @@
 """Loading delivered claim files continuously as their lines arrive.
 
-Each arriving Parquet file carries the lines of whole delivered files, as a
-file drop delivers them, so every micro-batch sees each file's header with
-its data lines. A batch writes its loaded rows and its rejected lines to
-its tables tagged with the batch; a batch replayed after a restart adds an
-identical attempt that readers skip, so each line is loaded or quarantined
+The lines of a delivered file may arrive in any order and over any number of
+micro-batches, its header last. Each batch stores its lines and then
+classifies every file it touched again, from all lines of that file so far.
+Readers take each file's newest result, so each line is loaded or quarantined
 exactly once.
 """
 
@@ -18,7 +17,7 @@ from claimsieve.schema import CLAIM_COLUMNS, CLAIMS_SCHEMA
 from claimsieve.sources.claim_files import classify_lines
 from claimsieve.streaming.sources import read_batches, write_batch
 
-
+_FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 LOADED_SCHEMA = T.StructType(
     list(CLAIMS_SCHEMA.fields)
     + [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
@@ -27,7 +26,11 @@ LOADED_SCHEMA = T.StructType(
 
 def _load_batch(loaded: str, quarantine: str):
     def load(lines: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(lines).persist()
+        spark = lines.sparkSession
+        write_batch(lines.select("file_name", "line_no", "line"), f"{loaded}-lines", batch_id)
+        touched = lines.select("file_name").distinct()
+        so_far = read_batches(spark, f"{loaded}-lines").join(touched, "file_name", "left_semi")
+        classified = classify_lines(so_far.select("file_name", "line_no", "line")).persist()
         write_batch(
             classified.where(F.col("reason").isNull()).select(*CLAIM_COLUMNS, "file_name", "line_no"),
             loaded,
@@ -40,15 +43,22 @@ def _load_batch(loaded: str, quarantine: str):
             quarantine,
             batch_id,
         )
+        write_batch(touched, f"{loaded}-files", batch_id)
         classified.unpersist()
 
     return load
 
 
+def read_newest(spark: SparkSession, folder: str, loaded: str) -> DataFrame:
+    """Rows of the loaded table or of its quarantine, from each file's newest result."""
+    files = read_batches(spark, f"{loaded}-files").groupBy("file_name").agg(F.max("_batch").alias("_batch"))
+    return read_batches(spark, folder).join(files, ["file_name", "_batch"]).drop("_batch", "_attempt")
+
+
 def run_stream_ingest(
     spark: SparkSession, lines_stream: DataFrame, loaded: str, quarantine: str, checkpoint: str
 ) -> DataFrame:
-    """Process all arrived lines; return the loaded rows of every batch so far."""
+    """Process all arrived lines; return the rows loaded so far."""
     query = (
         lines_stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(_load_batch(loaded, quarantine))
@@ -56,4 +66,6 @@ def run_stream_ingest(
         .start()
     )
     query.awaitTermination()
-    return read_batches(spark, loaded, schema=LOADED_SCHEMA).select(*LOADED_SCHEMA.fieldNames())
+    if read_batches(spark, f"{loaded}-files", schema=_FILES_SCHEMA).isEmpty():
+        return spark.createDataFrame([], LOADED_SCHEMA)
+    return read_newest(spark, loaded, loaded).select(*LOADED_SCHEMA.fieldNames())

@@ -28,39 +28,45 @@ def stream_parquet(
     return reader.parquet(path)
 
 
+_ATTEMPTS = "_attempts"
+_ATTEMPTS_SCHEMA = "_batch long, _attempt string"
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Append one micro-batch's rows to folder, tagged with the batch and this attempt.
 
-    Spark makes an append visible only when its job commits, so every
-    attempt found in the folder is complete. A batch replayed after a
-    restart appends a second, identical attempt, and read_batches keeps one
-    attempt per batch, so every row counts exactly once and nothing is
-    deleted.
+    The attempt is recorded only after all its rows are stored, and readers
+    take recorded attempts alone. An attempt that a stop cut short therefore
+    never shows, and a batch replayed after a restart counts once.
     """
     attempt = uuid.uuid4().hex
-    df.withColumns({"_batch": F.lit(int(batch_id)), "_attempt": F.lit(attempt)}).write.mode(
-        "append"
-    ).parquet(folder)
+    tagged = df.withColumns({"_batch": F.lit(int(batch_id)).cast("long"), "_attempt": F.lit(attempt)})
+    tagged.write.mode("append").parquet(folder)
+    record = df.sparkSession.createDataFrame([(int(batch_id), attempt)], _ATTEMPTS_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(f"{folder}/{_ATTEMPTS}")
 
 
 def read_batches(
     spark: SparkSession, folder: str, latest_only: bool = False, schema: StructType | None = None
 ) -> DataFrame:
-    """Rows written by write_batch, one attempt per batch; only the last batch if latest_only.
+    """Rows written by write_batch, one recorded attempt per batch; only the last batch if latest_only.
 
-    The per-batch attempt table is small (one row per batch), so it is
-    broadcast to pick the rows. Before the first batch the folder does not
-    exist; given the schema of the rows, an empty table is returned then.
+    The table of attempts has one row per batch, so it is broadcast to pick the
+    rows. The last batch alone is picked by a filter that reaches the files'
+    statistics, so earlier batches are skipped. Before the first batch is
+    recorded, given the schema of the rows, an empty table is returned.
     """
     try:
-        stored = spark.read.parquet(folder)
+        recorded = spark.read.schema(_ATTEMPTS_SCHEMA).parquet(f"{folder}/{_ATTEMPTS}")
     except Exception as err:
         missing = "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
         if not missing or schema is None:
             raise
         empty = spark.createDataFrame([], schema)
         return empty.withColumns({"_batch": F.lit(0).cast("long"), "_attempt": F.lit("")})
-    attempts = stored.groupBy("_batch").agg(F.max("_attempt").alias("_attempt"))
+    stored = spark.read.parquet(folder)
+    attempts = recorded.groupBy("_batch").agg(F.min("_attempt").alias("_attempt"))
     if latest_only:
-        attempts = attempts.orderBy(F.desc("_batch")).limit(1)
+        last = attempts.orderBy(F.desc("_batch")).first()
+        return stored.where((F.col("_batch") == last["_batch"]) & (F.col("_attempt") == last["_attempt"]))
     return stored.join(F.broadcast(attempts), ["_batch", "_attempt"], "left_semi")

@@ -179,7 +179,8 @@ def test_stream_ingest_matches_batch(spark, scratch_dir):
     second = run()
     expected = claim_files.ingest_claim_files(lines)
     assert rows_of(first) == rows_of(second) == rows_of(expected)
-    rejects = read_batches(spark, f"{base}/quarantine").select("file_name", "line_no", "line", "reason")
+    rejects = stream_files.read_newest(spark, f"{base}/quarantine", f"{base}/loaded")
+    rejects = rejects.select("file_name", "line_no", "line", "reason")
     assert rows_of(rejects) == rows_of(claim_files.claim_line_rejects(lines))
 
 
@@ -226,3 +227,44 @@ def test_incremental_by_delivery_folder_equals_full_merge(spark, scratch_dir):
     assert_same_rows(first.toPandas(), scoring.score_claims(merged).toPandas())
     again = stored.incremental_score_upsert_by_folder(spark, claims, lines, target)
     assert again.count() == first.count()
+
+
+def test_new_file_in_a_merged_folder_is_merged(spark, scratch_dir):
+    d = tables_dir("sf0.001")
+    claims, lines = read_claims(spark, d), read_claim_file_lines(spark, d)
+    last = lines.agg(F.max("file_name")).first()[0]
+    target = os.path.join(scratch_dir, "grown_folder")
+    stored.incremental_score_upsert_by_folder(spark, claims.limit(0), lines.where(F.col("file_name") != last), target)
+    final = stored.incremental_score_upsert_by_folder(spark, claims, lines, target)
+    merged = versions.upsert_claims(claims, claim_files.ingest_claim_files(lines))
+    assert_same_rows(final.toPandas(), scoring.score_claims(merged).toPandas())
+    assert rows_of(read_current(spark, f"{target}/rejects")) == rows_of(claim_files.claim_line_rejects(lines))
+
+
+def test_file_split_over_batches_with_its_header_last(spark, scratch_dir):
+    lines = read_claim_file_lines(spark, tables_dir("sf0.001"))
+    inbox, base = os.path.join(scratch_dir, "split"), os.path.join(scratch_dir, "split_out")
+    part = F.when(F.col("line_no") == 1, 2).otherwise(F.col("line_no") % 2)
+
+    def run():
+        stream = stream_parquet(spark, inbox, CLAIM_FILE_LINES_SCHEMA, max_files_per_trigger=1)
+        return stream_files.run_stream_ingest(spark, stream, f"{base}/loaded", f"{base}/quarantine", f"{base}/ck")
+
+    for k in range(3):  # a stop and restart between any two parts
+        lines.where(part == k).coalesce(1).write.mode("append").parquet(inbox)
+        got = run()
+    assert rows_of(got) == rows_of(claim_files.ingest_claim_files(lines))
+    rejects = stream_files.read_newest(spark, f"{base}/quarantine", f"{base}/loaded")
+    assert rows_of(rejects.select("file_name", "line_no", "line", "reason")) == rows_of(claim_files.claim_line_rejects(lines))
+
+
+def test_partial_attempt_is_never_read(spark, scratch_dir):
+    from claimsieve.streaming.sources import write_batch
+
+    folder = os.path.join(scratch_dir, "partial")
+    for attempt in ("0", "f" * 32):  # rows of attempts that stopped before they were recorded
+        partial = spark.range(1).withColumns({"_batch": F.lit(0).cast("long"), "_attempt": F.lit(attempt)})
+        partial.write.mode("append").parquet(folder)
+    write_batch(spark.range(4), folder, 0)
+    assert read_batches(spark, folder).count() == 4
+    assert read_batches(spark, folder, latest_only=True).count() == 4
