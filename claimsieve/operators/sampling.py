@@ -1,12 +1,10 @@
 """Seeded samples of an exact size, the same for the same seed on any partitioning.
 
-Every row gets a 64-bit hash of the seed and its values. A sample of size n
-is the n rows first in (hash, values) order. Small samples take the top n
-directly; large ones count rows per hash bucket, keep the buckets wholly
-below the cut-off and rank only the one boundary bucket, so no task ever
-sorts the whole table. Identical rows share a hash and are split by a row
-id, which can only change which of several identical copies is chosen,
-never the sampled multiset.
+Copies of identical rows are numbered, and every row gets a 64-bit hash of the
+seed, its values and its number, so each copy is a candidate of its own. A
+sample of size n is the n rows first in hash order: rows are counted per hash
+bucket, buckets wholly below the cut-off are kept, and only the one boundary
+bucket is ranked, so no task ever sorts the whole table.
 """
 
 from __future__ import annotations
@@ -16,15 +14,25 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Samples up to this size are taken by a bounded top-n; larger ones by hash buckets.
-TOP_N_LIMIT = 100_000
-# The top bits of the row hash used as bucket number for large samples.
+# The top bits of the row hash used as bucket number.
 BUCKET_BITS = 20
 
 
-def row_hash(df: DataFrame, seed: int, salt: str = "sample") -> Column:
-    """A 64-bit hash of the seed, a salt and every column of the row."""
-    return F.xxhash64(F.lit(int(seed)), F.lit(salt), *[F.col(c) for c in df.columns])
+COPY = "_copy"
+
+
+def number_copies(df: DataFrame) -> DataFrame:
+    """df with a column _copy that numbers identical rows from 1.
+
+    Which copy gets which number makes no difference, so results that use the
+    number are the same on any partitioning.
+    """
+    return df.withColumn(COPY, F.row_number().over(Window.partitionBy(*df.columns).orderBy(F.lit(0))))
+
+
+def row_hash(numbered: DataFrame, seed: int, salt: str = "sample") -> Column:
+    """A 64-bit hash of the seed, a salt and every column of the row, its copy number included."""
+    return F.xxhash64(F.lit(int(seed)), F.lit(salt), *[F.col(c) for c in numbered.columns])
 
 
 def sample_size(df: DataFrame, n: int | None = None, fraction: float | None = None) -> int:
@@ -41,10 +49,11 @@ def mark_sample(
 ) -> DataFrame:
     """df with a boolean column flag that is true on exactly size rows, chosen by hash order."""
     cols = list(df.columns)
-    keyed = df.withColumns({"_h": row_hash(df, seed, salt), "_rid": F.monotonically_increasing_id()})
-    order = [F.col("_h"), *[F.col(c).asc_nulls_first() for c in cols], F.col("_rid")]
     if size <= 0:
         return df.withColumn(flag, F.lit(False))
+    numbered = number_copies(df)
+    keyed = numbered.withColumn("_h", row_hash(numbered, seed, salt))
+    order = [F.col("_h"), *[F.col(c).asc_nulls_first() for c in cols], F.col(COPY)]
     bucket = F.shiftright(F.col("_h"), 64 - BUCKET_BITS)
     keyed = keyed.withColumn("_bucket", bucket)
     counts = keyed.groupBy("_bucket").agg(F.count("*").alias("_n"))
@@ -72,12 +81,7 @@ def sample_exact(
 ) -> DataFrame:
     """Exactly n (or round(fraction * rows)) rows without replacement, columns unchanged."""
     size = sample_size(df, n, fraction)
-    cols = list(df.columns)
-    if size <= TOP_N_LIMIT:
-        keyed = df.withColumns({"_h": row_hash(df, seed), "_rid": F.monotonically_increasing_id()})
-        order = [F.col("_h"), *[F.col(c).asc_nulls_first() for c in cols], F.col("_rid")]
-        return keyed.orderBy(*order).limit(size).select(*cols)
-    return mark_sample(df, size, seed).where(F.col("_chosen")).select(*cols)
+    return mark_sample(df, size, seed).where(F.col("_chosen")).select(*df.columns)
 
 
 def audit_sample_flagged(scored: DataFrame, n: int = 50, seed: int = 42) -> DataFrame:
@@ -91,8 +95,9 @@ def audit_sample_flagged(scored: DataFrame, n: int = 50, seed: int = 42) -> Data
 
     cols = list(FLAGGED_CLAIM_COLUMNS)
     flagged = scored.where(F.col("is_flagged")).select(*cols)
-    keyed = flagged.withColumns({"_h": row_hash(flagged, seed, "audit"), "_rid": F.monotonically_increasing_id()})
+    numbered = number_copies(flagged)
+    keyed = numbered.withColumn("_h", row_hash(numbered, seed, "audit"))
     w = Window.partitionBy("flag_reasons").orderBy(
-        "_h", *[F.col(c).asc_nulls_first() for c in cols], "_rid"
+        "_h", *[F.col(c).asc_nulls_first() for c in cols], COPY
     )
     return keyed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= int(n)).select(*cols)

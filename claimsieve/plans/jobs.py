@@ -17,6 +17,7 @@ from claimsieve.operators import (
     evaluation,
     frequency_rule,
     labeling,
+    patterns,
     provider_rule,
     quality,
     reports,
@@ -379,3 +380,18 @@ def approx_distinct_patients_per_provider(spark: SparkSession, tables_dir: str)
 def learn_claim_fraud_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-fold learned fraud score for every claims row."""
     return classifier.learn_claim_fraud_classifier(read_claims(spark, tables_dir))
+
+
+def provider_peer_group_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provider scores among providers with the same main diagnosis category."""
+    return patterns.provider_peer_group_outliers(read_claims(spark, tables_dir))
+
+
+def patient_provider_hopping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients who see many providers for one diagnosis category within a short time."""
+    return patterns.patient_provider_hopping(read_claims(spark, tables_dir))
+
+
+def claim_resubmission_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed between the versions of each resubmitted claim."""
+    return patterns.claim_resubmission_changes(read_claims(spark, tables_dir))

@@ -14,7 +14,7 @@ from claimsieve.operators import (
     sampling,
     scoring,
 )
-from claimsieve.schema import CLAIM_COLUMNS
+from claimsieve.schema import CLAIM_COLUMNS, CLAIMS_SCHEMA
 from claimsieve.sources.tables import read_claims, read_diagnosis_costs, read_patients
 from tests.support import area_under_roc, tables_dir
 
@@ -85,13 +85,17 @@ def test_sample_exact_size_and_partition_independence(spark):
     assert marked.count() == total
 
 
-def test_sample_exact_bucketed_path_matches_its_top_n(spark, monkeypatch):
-    claims = read_claims(spark, tables_dir("sf0.001"))
-    small = sampling.sample_exact(claims, n=300, seed=5)
-    monkeypatch.setattr(sampling, "TOP_N_LIMIT", 10)
-    bucketed = sampling.sample_exact(claims, n=300, seed=5)
-    assert bucketed.count() == 300
-    assert rows_of(small) == rows_of(bucketed)
+def test_copies_of_a_row_are_separate_candidates(spark):
+    one = read_claims(spark, tables_dir("sf0.001")).where("claim_amount > 100000").limit(1)
+    copies = spark.createDataFrame(one.collect() * 400, CLAIMS_SCHEMA)
+    others = read_claims(spark, tables_dir("sf0.001"))
+    claim_id = one.first()["claim_id"]
+    taken = sampling.sample_exact(others.unionByName(copies), fraction=0.3, seed=1).where(F.col("claim_id") == claim_id)
+    assert 60 < taken.count() < 180
+    marked = labeling.inject_provider_markup(copies, [one.first()["provider_id"]], seed=1)
+    assert marked.select("claim_amount").distinct().count() > 20
+    spiked = labeling.inject_amount_spikes(copies, fraction=0.25, seed=1)
+    assert spiked.where(F.col("claim_amount") > 2 * one.first()["claim_amount"]).count() == 100
 
 
 def test_audit_sample_takes_min_n_per_reason(spark):
@@ -133,7 +137,7 @@ def test_spikes_choose_exact_count(spark):
     out = labeling.inject_amount_spikes(claims, fraction=0.015, seed=9)
     changed = claims.exceptAll(out).count()
     assert out.count() == claims.count()
-    assert changed <= int(0.015 * claims.count() + 0.5)
+    assert 0 < changed <= int(0.015 * claims.count() + 0.5)
     again = labeling.inject_amount_spikes(claims.repartition(4), fraction=0.015, seed=9)
     assert rows_of(out) == rows_of(again)
 
