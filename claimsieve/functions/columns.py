@@ -34,6 +34,12 @@ def month_start(col: str | Column) -> Column:
     return F.trunc(c, "month")
 
 
+def month_number(col: str | Column) -> Column:
+    """Months since year 0 of a date, for differences in calendar months."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.year(c) * 12 + F.month(c)
+
+
 def week_start(col: str | Column) -> Column:
     """Monday of the Monday-to-Sunday week holding a date."""
     c = F.col(col) if isinstance(col, str) else col

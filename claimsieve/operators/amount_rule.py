@@ -8,6 +8,8 @@ memory per category.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +34,9 @@ def category_bounds(
     category_col: str = "diagnosis_category",
     amount_col: str = "claim_amount",
     percentile_max_group: int = PERCENTILE_MAX_GROUP,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Per non-null category: exact q1, q3 and the lower and upper fences.
+    """Per non-null category (and by columns): exact q1, q3 and the lower and upper fences.
 
     Categories are compared exactly as stored. All four values are NULL when
     the category has no non-null amount. Quartiles come from grouped_quantiles:
@@ -42,14 +45,14 @@ def category_bounds(
     never has to fit in one task.
     """
     rows = claims.where(F.col(category_col).isNotNull()).select(
-        category_col, amount_value(amount_col).alias("_amount")
+        *by, category_col, amount_value(amount_col).alias("_amount")
     )
     quartiles = grouped_quantiles(
-        rows, [category_col], "_amount", [0.25, 0.75], ["q1", "q3"], percentile_max_group
+        rows, [*by, category_col], "_amount", [0.25, 0.75], ["q1", "q3"], percentile_max_group
     )
     lower, upper = _fences(F.col("q1"), F.col("q3"), iqr_multiplier)
     return quartiles.select(
-        category_col, "q1", "q3", lower.alias("lower_bound"), upper.alias("upper_bound")
+        *by, category_col, "q1", "q3", lower.alias("lower_bound"), upper.alias("upper_bound")
     )
 
 

@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.functions.columns import amount_value, ratio_or_zero, sum_or_zero
+from claimsieve.functions.columns import amount_value, month_start, ratio_or_zero, sum_or_zero
 from claimsieve.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from claimsieve.operators.amount_rule import category_bounds
-from claimsieve.operators.frequency_rule import daily_visits, visit_windows
-from claimsieve.operators.provider_rule import provider_stats
+from claimsieve.operators.frequency_rule import burst_known_dates, daily_visits, visit_windows
+from claimsieve.operators.provider_rule import provider_stats, standardise_within
 from claimsieve.operators.scoring import SCORE_CLAIMS_SQL, unscored
-from claimsieve.schema import WINDOW_DAYS
+from claimsieve.schema import IQR_MULTIPLIER, MIN_CLAIMS, WINDOW_DAYS, Z_THRESHOLD
 
 LABEL = "is_injected_fraud"
 
@@ -208,6 +208,63 @@ def threshold_sweep_evaluation(
     )
 
 
+def monthly_screening_backtest(
+    claims: DataFrame,
+    z_threshold: float = Z_THRESHOLD,
+    iqr_multiplier: float = IQR_MULTIPLIER,
+    window_days: int = WINDOW_DAYS,
+    min_claims: int = MIN_CLAIMS,
+    label: str = LABEL,
+) -> DataFrame:
+    """Per month of report: how well scoring the claims reported so far found that month's fraud.
+
+    Each month's claims are flagged by statistics over everything reported up
+    to the end of that month, and by nothing later. Claims without a report
+    date take no part.
+
+    All months are scored together. A provider's sums and a category's amounts
+    count in their own month and each later one, so they are repeated per month
+    ahead of a map-side combined aggregate. Bursts only need the month from
+    which they are known, since a burst once known stays one.
+    """
+    rows = claims.where(F.col("report_date").isNotNull()).select(
+        "patient_id", "provider_id", "diagnosis_category", "visit_date", "claim_amount",
+        F.col(label).alias("_label"), month_start("report_date").alias("report_month"),
+    )
+    last_month = rows.agg(F.max("report_month")).scalar()
+
+    def seen_from_then_on(df: DataFrame) -> DataFrame:
+        months = F.sequence("report_month", last_month, F.expr("interval 1 month"))
+        return df.withColumn("report_month", F.explode(months))
+
+    amount = amount_value("claim_amount")
+    sums = rows.groupBy("report_month", "provider_id").agg(F.sum(amount).alias("_sum"), F.count(amount).alias("_n"))
+    means = (
+        seen_from_then_on(sums.where(F.col("provider_id").isNotNull()))
+        .groupBy("report_month", "provider_id")
+        .agg(F.try_divide(F.sum("_sum"), F.sum("_n")).alias("_mean"))
+    )
+    providers = standardise_within(means, "report_month", "_mean").where(
+        F.col("provider_z_score") > F.lit(float(z_threshold))
+    ).select("report_month", "provider_id", F.lit(True).alias("_provider_flag"))
+    amounts = rows.select("report_month", "diagnosis_category", "claim_amount")
+    fences = category_bounds(seen_from_then_on(amounts), iqr_multiplier, by=["report_month"])
+    bursts = burst_known_dates(rows, "report_month", window_days, min_claims)
+
+    marked = (
+        rows.join(broadcast_if_small(providers), ["report_month", "provider_id"], "left")
+        .join(broadcast_if_small(fences), ["report_month", "diagnosis_category"], "left")
+        .join(broadcast_if_small(bursts), "patient_id", "left")
+    )
+    outside = (amount > F.col("upper_bound")) | (amount < F.col("lower_bound"))
+    rules = (F.col("_provider_flag"), outside, F.col("known_from") <= F.col("report_month"))
+    provider, amount_flag, frequency = (F.coalesce(rule, F.lit(False)) for rule in rules)
+    counts = marked.groupBy("report_month").agg(
+        F.count("*").alias("claim_count"), *_confusion(provider | amount_flag | frequency, F.col("_label"))
+    )
+    return _with_ratios(counts, "report_month", "claim_count")
+
+
 # DuckDB statements of the evaluations over a view named claims, used as test oracles.
 EVALUATE_FLAGS_SQL = f"""
 WITH s AS ({SCORE_CLAIMS_SQL}),

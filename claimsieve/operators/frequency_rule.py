@@ -13,7 +13,7 @@ claims the patient files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import amount_value, day_number, sum_or_zero
@@ -152,21 +152,48 @@ def shortest_visit_spans(
         "visit_date",
         F.array_sort(F.collect_list(F.struct("visit_date", "visits")).over(w)).alias("_ahead"),
     )
+    reached = _date_reaching("_ahead", "visit_date", min_claims)
+    spans = ahead.select(
+        "patient_id", F.datediff(reached, F.col("visit_date")).alias("_span")
+    ).where(F.col("_span").isNotNull())
+    return spans.groupBy("patient_id").agg(F.min("_span").alias("shortest_span_days"))
+
+
+def _date_reaching(entries: str, date_field: str, min_claims: int) -> Column:
+    """The date of the first entry at which the running total of visits is min_claims, else NULL."""
     start = F.struct(
         F.lit(0).cast("bigint").alias("total"), F.lit(None).cast("date").alias("reached")
     )
-    k = F.lit(int(min_claims))
 
     def step(acc, x):
         total = acc["total"] + x["visits"]
-        reached = F.coalesce(acc["reached"], F.when(total >= k, x["visit_date"]))
+        reached = F.coalesce(acc["reached"], F.when(total >= F.lit(int(min_claims)), x[date_field]))
         return F.struct(total.alias("total"), reached.alias("reached"))
 
-    reached = F.aggregate("_ahead", start, step, lambda acc: acc["reached"])
-    spans = ahead.select(
-        "patient_id", F.datediff(reached, F.col("visit_date")).alias("_span")
-    ).where(F.col("_span").isNotNull())
-    return spans.groupBy("patient_id").agg(F.min("_span").alias("shortest_span_days"))
+    return F.aggregate(entries, start, step, lambda acc: acc["reached"])
+
+
+def burst_known_dates(
+    claims: DataFrame, known_col: str, window_days: int = WINDOW_DAYS, min_claims: int = MIN_CLAIMS
+) -> DataFrame:
+    """Per bursting patient: the earliest date in known_col by which some burst was fully known.
+
+    Each claim is known from its date in known_col on, which must not be NULL.
+    Of the visits in a window, the burst is known once min_claims of them are.
+    """
+    bursting = broadcast_if_small(frequent_patients(claims, window_days, min_claims))
+    visits = (
+        claims.where(F.col("visit_date").isNotNull())
+        .join(bursting, "patient_id", "left_semi")
+        .groupBy("patient_id", "visit_date", F.col(known_col).alias("_known"))
+        .agg(F.count("*").alias("visits"))
+    )
+    w = Window.partitionBy("patient_id").orderBy(day_number("visit_date")).rangeBetween(0, int(window_days))
+    ahead = visits.select(
+        "patient_id", F.array_sort(F.collect_list(F.struct("_known", "visits")).over(w)).alias("_ahead")
+    )
+    known = ahead.select("patient_id", _date_reaching("_ahead", "_known", min_claims).alias("_known"))
+    return known.groupBy("patient_id").agg(F.min("_known").alias("known_from"))
 
 
 def patient_claim_profile(claims: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:

@@ -49,6 +49,22 @@ def standardise(means: DataFrame, value_col: str, z_col: str = "provider_z_score
     return means.withColumn(z_col, F.try_divide(F.col(value_col) - mu, sd))
 
 
+def standardise_within(
+    means: DataFrame,
+    group: str,
+    value_col: str,
+    z_col: str = "provider_z_score",
+    max_broadcast_rows: int | None = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """standardise with a baseline of its own for each value of the group column."""
+    baselines = means.groupBy(group).agg(
+        F.avg(value_col).alias("_mu"), F.stddev_samp(value_col).alias("_sd")
+    )
+    baselines = broadcast_if_small(baselines, max_broadcast_rows)
+    z = F.try_divide(F.col(value_col) - F.col("_mu"), F.col("_sd"))
+    return means.join(baselines, group, "left").withColumn(z_col, z).drop("_mu", "_sd")
+
+
 def provider_stats(
     claims: DataFrame,
     z_threshold: float = Z_THRESHOLD,
@@ -112,14 +128,8 @@ def monthly_provider_zscores(
             F.count(amount).alias("claim_count"),
         )
     )
-    baselines = means.groupBy("visit_month").agg(
-        F.avg("avg_claim_amount").alias("_mu"), F.stddev_samp("avg_claim_amount").alias("_sd")
-    )
-    baselines = broadcast_if_small(baselines, max_broadcast_rows)
-    z = F.try_divide(F.col("avg_claim_amount") - F.col("_mu"), F.col("_sd"))
     return (
-        means.join(baselines, "visit_month", "left")
-        .withColumn("provider_z_score", z)
+        standardise_within(means, "visit_month", "avg_claim_amount", max_broadcast_rows=max_broadcast_rows)
         .select(
             "visit_month",
             "provider_id",

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsieve.functions.columns import amount_value, month_start, ratio_or_zero, sum_or_zero
+from claimsieve.functions.columns import amount_value, month_number, month_start, ratio_or_zero, sum_or_zero
 from claimsieve.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from claimsieve.functions.quantiles import PERCENTILE_MAX_GROUP, grouped_quantiles
 from claimsieve.operators.scoring import SCORE_CLAIMS_SQL
@@ -54,16 +54,17 @@ def employer_options(claims: DataFrame) -> DataFrame:
     )
 
 
-def kpi_summary(filtered: DataFrame) -> DataFrame:
-    """One row of headline figures; zeros on empty input."""
+def kpi_summary(filtered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Headline figures in one row, zeros on empty input; or one row per group of the by columns."""
     amount = amount_value("claim_amount")
     flagged = F.col("is_flagged")
-    return filtered.agg(
+    return filtered.groupBy(*by).agg(
         F.count("*").alias("claim_count"),
         sum_or_zero(amount).alias("total_amount"),
         F.count_if(flagged).alias("flagged_count"),
         F.sum(F.when(flagged, amount)).alias("_flagged_amount"),
     ).select(
+        *by,
         "claim_count",
         "total_amount",
         "flagged_count",
@@ -74,28 +75,34 @@ def kpi_summary(filtered: DataFrame) -> DataFrame:
     )
 
 
-def category_summary(filtered: DataFrame) -> DataFrame:
-    """Total amount and count of flagged claims per category, largest total first."""
+def category_summary(filtered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Total amount and count of flagged claims per category (and by columns), largest total first."""
     return (
         filtered.where(F.col("diagnosis_category").isNotNull())
-        .groupBy("diagnosis_category")
+        .groupBy(*by, "diagnosis_category")
         .agg(
             sum_or_zero(amount_value("claim_amount")).alias("total_amount"),
             F.count_if(F.col("is_flagged")).alias("flagged"),
         )
-        .orderBy(F.desc("total_amount"), F.asc("diagnosis_category"))
+        .orderBy(*by, F.desc("total_amount"), F.asc("diagnosis_category"))
     )
 
 
-def top_providers(filtered: DataFrame, k: int = 10) -> DataFrame:
-    """The k providers present with the highest whole-table z-score, ties by provider_id."""
-    return (
+def top_providers(filtered: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """The k providers present with the highest whole-table z-score, ties by provider_id.
+
+    With by columns, the k highest of each of their groups.
+    """
+    present = (
         filtered.where(F.col("provider_id").isNotNull() & F.col("provider_z_score").isNotNull())
-        .groupBy("provider_id")
+        .groupBy(*by, "provider_id")
         .agg(F.max("provider_z_score").alias("provider_z_score"))
-        .orderBy(F.desc("provider_z_score"), F.asc("provider_id"))
-        .limit(int(k))
     )
+    order = [F.desc("provider_z_score"), F.asc("provider_id")]
+    if not by:
+        return present.orderBy(*order).limit(int(k))
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return present.select("*", rank.alias("_rank")).where(F.col("_rank") <= int(k)).drop("_rank")
 
 
 def amount_distribution(
@@ -103,8 +110,9 @@ def amount_distribution(
     whisker: float = 1.5,
     max_broadcast_rows: int | None = BROADCAST_MAX_ROWS,
     percentile_max_group: int = PERCENTILE_MAX_GROUP,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Box statistics of amounts per (category, flagged_amount) over the filtered rows.
+    """Box statistics of amounts per (by columns, category, flagged_amount) over the filtered rows.
 
     Quartiles are exact and interpolated as in the amount rule. Whiskers are
     the most extreme amounts within whisker * IQR of the quartiles, found by a
@@ -112,9 +120,9 @@ def amount_distribution(
     """
     amount = amount_value("claim_amount")
     rows = filtered.where(F.col("diagnosis_category").isNotNull()).select(
-        "diagnosis_category", "flagged_amount", amount.alias("_amount")
+        *by, "diagnosis_category", "flagged_amount", amount.alias("_amount")
     ).where(F.col("_amount").isNotNull())
-    keys = ["diagnosis_category", "flagged_amount"]
+    keys = [*by, "diagnosis_category", "flagged_amount"]
     quartiles = grouped_quantiles(
         rows, keys, "_amount", [0.25, 0.5, 0.75], ["q1", "median", "q3"], percentile_max_group,
         max_broadcast_rows,
@@ -134,8 +142,7 @@ def amount_distribution(
         )
     )
     return stats.join(whiskers, keys, "inner").select(
-        "diagnosis_category",
-        "flagged_amount",
+        *keys,
         "n",
         "min",
         "q1",
@@ -234,7 +241,7 @@ def report_lag_triangle(claims: DataFrame) -> DataFrame:
     dated = claims.where(F.col("visit_date").isNotNull() & F.col("report_date").isNotNull())
     cells = dated.groupBy(
         month_start("visit_date").alias("visit_month"),
-        (_month_number("report_date") - _month_number("visit_date")).cast("int").alias("lag_months"),
+        (month_number("report_date") - month_number("visit_date")).cast("int").alias("lag_months"),
     ).agg(
         F.count("*").alias("claim_count"),
         sum_or_zero(amount_value("claim_amount")).alias("total_amount"),
@@ -253,10 +260,6 @@ def report_lag_triangle(claims: DataFrame) -> DataFrame:
     )
 
 
-def _month_number(col: str):
-    return F.year(col) * 12 + F.month(col)
-
-
 def category_cost_drift(
     claims: DataFrame, costs: DataFrame, max_broadcast_rows: int | None = BROADCAST_MAX_ROWS
 ) -> DataFrame:

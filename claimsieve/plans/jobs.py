@@ -2,8 +2,8 @@
 
 Each job takes a SparkSession and the folder holding the tables, reads the
 tables it needs with their declared schemas, and returns a lazy DataFrame.
-Reports that the dashboard filters run here unfiltered; the operators take
-the employer list and flag filter as parameters.
+Jobs that score claims and filter them also take a Screening: thresholds, an
+employer list, a flag filter, and a claims CSV to read instead of the table.
 """
 
 from __future__ import annotations
@@ -21,11 +21,13 @@ from claimsieve.operators import (
     provider_rule,
     quality,
     reports,
+    reserving,
     sampling,
     scoring,
 )
-from claimsieve.plans import stored
+from claimsieve.plans import report_packs, stored
 from claimsieve.plans.publish import publish
+from claimsieve.plans.screening import DEFAULT, Screening
 from claimsieve.plans.workspace import job_folder
 from claimsieve.schema import CLAIMS_SCHEMA, SCORED_SCHEMA
 from claimsieve.sources import claim_files
@@ -37,8 +39,12 @@ from claimsieve.sources.tables import (
 )
 
 
-def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scoring.score_claims(read_claims(spark, tables_dir))
+def _scored(spark: SparkSession, tables_dir: str, screening: Screening = DEFAULT) -> DataFrame:
+    return screening.score(screening.claims(spark, tables_dir))
+
+
+def _view(spark: SparkSession, tables_dir: str, screening: Screening) -> DataFrame:
+    return screening.narrow(_scored(spark, tables_dir, screening))
 
 
 def provider_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,9 +97,9 @@ def patient_claim_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frequency_rule.patient_claim_profile(read_claims(spark, tables_dir))
 
 
-def score_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_claims(spark: SparkSession, tables_dir: str, screening: Screening = DEFAULT) -> DataFrame:
     """Every claim scored by the three rules, with reasons and the combined flag."""
-    return _scored(spark, tables_dir)
+    return _scored(spark, tables_dir, screening)
 
 
 def claim_flag_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,9 +117,9 @@ def robust_provider_outliers_iterative(spark: SparkSession, tables_dir: str) ->
     return provider_rule.robust_provider_outliers(read_claims(spark, tables_dir))
 
 
-def filter_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scored claims under the default filters (all employers, flagged or not)."""
-    return reports.filter_claims(_scored(spark, tables_dir))
+def filter_claims(spark: SparkSession, tables_dir: str, screening: Screening = DEFAULT) -> DataFrame:
+    """Scored claims that the filters keep; by default all."""
+    return _view(spark, tables_dir, screening)
 
 
 def employer_options(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,29 +127,29 @@ def employer_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.employer_options(read_claims(spark, tables_dir))
 
 
-def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, tables_dir: str, screening: Screening = DEFAULT) -> DataFrame:
     """Headline figures over the scored claims."""
-    return reports.kpi_summary(reports.filter_claims(_scored(spark, tables_dir)))
+    return reports.kpi_summary(_view(spark, tables_dir, screening))
 
 
-def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_summary(spark: SparkSession, tables_dir: str, screening: Screening = DEFAULT) -> DataFrame:
     """Amount and flagged claims per category."""
-    return reports.category_summary(reports.filter_claims(_scored(spark, tables_dir)))
+    return reports.category_summary(_view(spark, tables_dir, screening))
 
 
-def top_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_providers(spark: SparkSession, tables_dir: str, screening: Screening = DEFAULT) -> DataFrame:
     """The ten providers with the highest z-score."""
-    return reports.top_providers(reports.filter_claims(_scored(spark, tables_dir)))
+    return reports.top_providers(_view(spark, tables_dir, screening))
 
 
-def amount_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+def amount_distribution(spark: SparkSession, tables_dir: str, screening: Screening = DEFAULT) -> DataFrame:
     """Box statistics per category and amount flag."""
-    return reports.amount_distribution(reports.filter_claims(_scored(spark, tables_dir)))
+    return reports.amount_distribution(_view(spark, tables_dir, screening))
 
 
-def flagged_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+def flagged_claims(spark: SparkSession, tables_dir: str, screening: Screening = DEFAULT) -> DataFrame:
     """Audit list of flagged claims, largest first."""
-    return reports.flagged_claims(reports.filter_claims(_scored(spark, tables_dir)))
+    return reports.flagged_claims(_view(spark, tables_dir, screening))
 
 
 def flag_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,9 +184,9 @@ def category_cost_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def evaluate_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+def evaluate_flags(spark: SparkSession, tables_dir: str, screening: Screening = DEFAULT) -> DataFrame:
     """Combined flag against the planted label."""
-    return evaluation.evaluate_flags(_scored(spark, tables_dir))
+    return evaluation.evaluate_flags(_scored(spark, tables_dir, screening))
 
 
 def label_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -395,3 +401,46 @@ def patient_provider_hopping(spark: SparkSession, tables_dir: str) -> DataFrame:
 def claim_resubmission_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What changed between the versions of each resubmitted claim."""
     return patterns.claim_resubmission_changes(read_claims(spark, tables_dir))
+
+
+def publish_employer_report_packs(
+    spark: SparkSession, tables_dir: str, screening: Screening = DEFAULT, target: str | None = None
+) -> DataFrame:
+    """The dashboard's five reports for each chosen employer; returns all category summaries."""
+    return report_packs.publish_employer_report_packs(
+        spark,
+        screening.claims(spark, tables_dir),
+        target or job_folder(spark, "publish_employer_report_packs", tables_dir),
+        screening,
+    )
+
+
+def score_cleaned_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims freed of repeats, gaps and misspelt categories, then scored."""
+    return stored.score_cleaned_claims(
+        spark,
+        read_claims(spark, tables_dir),
+        read_patients(spark, tables_dir),
+        read_diagnosis_costs(spark, tables_dir),
+        job_folder(spark, "score_cleaned_claims", tables_dir),
+    )
+
+
+def flag_changes_after_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims whose flags changed once the delivered files were merged."""
+    return stored.flag_changes_after_delivery(
+        spark,
+        read_claims(spark, tables_dir),
+        read_claim_file_lines(spark, tables_dir),
+        job_folder(spark, "flag_changes_after_delivery", tables_dir),
+    )
+
+
+def monthly_screening_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the rules found each month's fraud from the claims reported until then."""
+    return evaluation.monthly_screening_backtest(read_claims(spark, tables_dir))
+
+
+def estimate_unreported_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported and expected claims per visit month."""
+    return reserving.estimate_unreported_claims(read_claims(spark, tables_dir))

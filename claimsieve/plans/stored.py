@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimsieve.operators import evaluation, reports, scoring, versions
+from claimsieve.operators import changes, cleaning, evaluation, quality, reports, scoring, versions
 from claimsieve.plans.publish import publish, read_current
-from claimsieve.schema import CLAIM_COLUMNS, SCORED_SCHEMA
+from claimsieve.schema import CLAIM_COLUMNS, CLAIMS_SCHEMA, SCORED_SCHEMA
 from claimsieve.sources import claim_files, csv_files
 
 
@@ -68,6 +68,35 @@ def export_claims_csv(spark: SparkSession, claims: DataFrame, target: str) -> Da
     return csv_files.read_claims_csv(spark, folder)
 
 
+def score_cleaned_claims(
+    spark: SparkSession, claims: DataFrame, patients: DataFrame, costs: DataFrame, target: str
+) -> DataFrame:
+    """Publish the cleaned claims and score them, with all statistics over the cleaned table.
+
+    They are stored first because scoring reads its input several times.
+    """
+    cleaned = cleaning.clean_claims(claims, patients, costs)
+    return scoring.score_claims(_stored_claims(spark, cleaned, f"{target.rstrip('/')}/claims"))
+
+
+def flag_changes_after_delivery(
+    spark: SparkSession, claims: DataFrame, lines: DataFrame, target: str
+) -> DataFrame:
+    """Claims flagged differently once the valid lines of delivered files are merged.
+
+    New claims move averages, fences and visit counts, so claims that no file
+    mentions can change too. Both tables hold the latest version of each claim.
+    """
+    base = target.rstrip("/")
+    before = _stored_claims(spark, quality.dedupe_claims(claims), f"{base}/before")
+    after = upsert_claim_files_into_claims(spark, claims, lines, f"{base}/after")
+    return changes.flag_changes(scoring.score_claims(before), scoring.score_claims(after))
+
+
+def _stored_claims(spark: SparkSession, claims: DataFrame, target: str) -> DataFrame:
+    return spark.read.schema(CLAIMS_SCHEMA).parquet(publish(spark, claims, target))
+
+
 _FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 
 
