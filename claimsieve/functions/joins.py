@@ -5,35 +5,49 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A statistics row is well under 200 bytes, so this keeps a broadcast near 40 MB.
 BROADCAST_MAX_ROWS = 200_000
+# Rows can hold free text of any length, so their bytes are bounded too.
+BROADCAST_MAX_BYTES = 64 << 20
 
 # Statistics tables persisted for size checks, until release_statistics is called.
 _PERSISTED: list[DataFrame] = []
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Return df hinted for broadcast when it holds at most max_rows rows.
+    """Return df hinted for broadcast when it holds at most max_rows rows and BROADCAST_MAX_BYTES.
 
     The table is persisted before it is counted, so the join reads the same
     computed rows instead of recomputing them. Beyond the limit no hint is
     given: Spark still broadcasts when the persisted table's measured size is
     under spark.sql.autoBroadcastJoinThreshold, and otherwise plans a shuffle
     join, where adaptive execution splits skewed keys. max_rows=None skips the
-    check and the persisting.
+    check and the persisting. Use it for tables of statistics, not for ones as
+    large as a registry.
     """
     if max_rows is None:
         return df
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     _PERSISTED.append(kept)
-    if kept.count() <= max_rows:
+    texts = [F.octet_length(name) for name, kind in kept.dtypes if kind == "string"]
+    row_bytes = sum((F.coalesce(size, F.lit(0)) for size in texts), F.lit(8 * len(kept.columns)))
+    rows, size = kept.agg(F.count("*"), F.sum(row_bytes)).first()
+    if rows <= max_rows and (size or 0) <= BROADCAST_MAX_BYTES:
         return F.broadcast(kept)
     return kept
 
 
+def spread_nulls(key: str, *others: str) -> Column:
+    """A text join key whose NULLs become values that match nothing and differ by the other columns.
+
+    An outer join by shuffle sends all NULL keys to one task; these it spreads.
+    """
+    unmatched = F.concat(F.lit("\u0000"), F.xxhash64(*others).cast("string"))
+    return F.coalesce(F.col(key), unmatched)
+
+
 def release_statistics() -> int:
     """Unpersist every statistics table persisted by the size checks; returns how many.
 

@@ -119,7 +119,8 @@ def exact_quantiles(
         value = F.when(F.col(f"_hi{i}") == F.col(f"_lo{i}"), lo_v).otherwise(
             (hi_r - pos) * lo_v + (pos - lo_r) * hi_v
         )
-        results.append(F.when(F.col("_n") > 0, value).alias(alias))
+        missed = F.raise_error(F.lit("a quantile lies outside its sketched bracket")).cast("double")
+        results.append(F.when(F.col("_n") > 0, F.coalesce(value, missed)).alias(alias))
     return out.select(*keys, *results)
 
 

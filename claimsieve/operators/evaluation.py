@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import amount_value, month_start, ratio_or_zero, sum_or_zero
-from claimsieve.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+from claimsieve.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small, spread_nulls
 from claimsieve.operators.amount_rule import category_bounds
 from claimsieve.operators.frequency_rule import burst_known_dates, daily_visits, visit_windows
 from claimsieve.operators.provider_rule import provider_stats, standardise_within
@@ -121,7 +121,8 @@ def threshold_sweep_evaluation(
 
     A rule's statistics do not depend on its threshold: the provider z-score,
     the category quartiles and each patient's densest window are computed
-    once, and the sweep reads the claims as often as a single scoring.
+    once, and the sweep reads the claims as often as a single scoring. Patients
+    whose densest window passes no threshold are left out of the join.
     """
     if any(int(m) < 1 for m in min_claims_list):
         raise ValueError("min_claims must be at least 1")
@@ -138,13 +139,14 @@ def threshold_sweep_evaluation(
         visit_windows(daily_visits(base), window_days)
         .groupBy("patient_id")
         .agg(F.max("in_window").alias("_densest"))
+        .where(F.col("_densest") >= min(int(m) for m in min_claims_list))
         .select(F.col("patient_id").alias("_patient"), "_densest"),
         max_broadcast_rows,
     )
     measured = (
         base.join(providers, F.col("provider_id") == F.col("_provider"), "left")
         .join(quartiles, F.col("diagnosis_category") == F.col("_category"), "left")
-        .join(densest, F.col("patient_id") == F.col("_patient"), "left")
+        .join(densest, spread_nulls("patient_id", "provider_id", "claim_amount") == F.col("_patient"), "left")
         .select(
             "provider_z_score", "q1", "q3", "_densest",
             amount_value("claim_amount").alias("_amount"), F.col(label).alias("_label"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+from claimsieve.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small, spread_nulls
 from claimsieve.schema import CLAIM_COLUMNS
 
 # Columns that decide which version of a claim is current, after the report date.
@@ -124,22 +124,18 @@ def patient_attribute_conflicts(claims: DataFrame) -> DataFrame:
     )
 
 
-def claims_without_patient(
-    claims: DataFrame, patients: DataFrame, max_broadcast_rows: int | None = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Claims rows whose non-null patient_id is absent from the registry."""
-    known = broadcast_if_small(
-        patients.where(F.col("patient_id").isNotNull()).select("patient_id").distinct(),
-        max_broadcast_rows,
-    )
+def claims_without_patient(claims: DataFrame, patients: DataFrame) -> DataFrame:
+    """Claims rows whose non-null patient_id is absent from the registry.
+
+    The registry grows with the claims, so Spark chooses the join.
+    """
+    known = patients.where(F.col("patient_id").isNotNull()).select("patient_id")
     return claims.where(F.col("patient_id").isNotNull()).join(known, "patient_id", "left_anti").select(
         *CLAIM_COLUMNS
     )
 
 
-def enrich_claims_from_patients(
-    claims: DataFrame, patients: DataFrame, max_broadcast_rows: int | None = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def enrich_claims_from_patients(claims: DataFrame, patients: DataFrame) -> DataFrame:
     """Fill NULL employer_id, age and gender from the registry where it is unambiguous.
 
     The registry is unambiguous for an attribute when the patient's rows hold
@@ -159,8 +155,7 @@ def enrich_claims_from_patients(
             ],
         )
     )
-    registry = broadcast_if_small(registry, max_broadcast_rows)
-    joined = claims.join(registry, F.col("patient_id") == F.col("_patient"), "left")
+    joined = claims.join(registry, spread_nulls("patient_id", "claim_id") == F.col("_patient"), "left")
     return joined.select(
         *[F.coalesce(F.col(c), F.col(f"_reg_{c}")).alias(c) if c in attrs else F.col(c) for c in CLAIM_COLUMNS]
     )

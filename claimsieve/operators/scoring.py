@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import amount_value
-from claimsieve.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+from claimsieve.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small, spread_nulls
 from claimsieve.operators.amount_rule import category_bounds
 from claimsieve.operators.frequency_rule import frequent_patients, shortest_visit_spans
 from claimsieve.operators.provider_rule import provider_stats
@@ -67,7 +67,7 @@ def score_claims(
     joined = (
         base.join(providers, F.col("provider_id") == F.col("_provider"), "left")
         .join(fences, F.col("diagnosis_category") == F.col("_category"), "left")
-        .join(bursts, F.col("patient_id") == F.col("_burst_patient"), "left")
+        .join(bursts, spread_nulls("patient_id", "provider_id", "claim_amount") == F.col("_burst_patient"), "left")
     )
     amount = amount_value("claim_amount")
     flagged_provider = F.coalesce(F.col("flagged_provider"), F.lit(False))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsieve.plans.publish import publish, read_current
 from claimsieve.plans.workspace import job_folder
 from claimsieve.schema import CLAIM_FILE_LINES_SCHEMA, CLAIMS_SCHEMA
 from claimsieve.sources.tables import read_claims, table_path
@@ -57,7 +58,11 @@ def stream_burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_score_against_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims visited from the cutoff on, scored against fences from the claims before it."""
     folder = job_folder(spark, "stream_score_against_fences", tables_dir)
-    fixed = fences.history_fences(read_claims(spark, tables_dir))
+    try:  # a restart goes on with the fences it began with, though history may have grown
+        fixed = read_current(spark, f"{folder}/fences")
+    except FileNotFoundError:
+        publish(spark, fences.history_fences(read_claims(spark, tables_dir)), f"{folder}/fences")
+        fixed = read_current(spark, f"{folder}/fences")
     return fences.run_score_against_fences(
         spark, _claims_stream(spark, tables_dir), fixed, f"{folder}/result", f"{folder}/checkpoint"
     )

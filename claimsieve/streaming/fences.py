@@ -49,9 +49,9 @@ def run_score_against_fences(
     cutoff: dt.date = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Append scored arriving rows to a Parquet table with exactly-once file commits."""
+    scored = score_against_fences(claims_stream, fences, cutoff)
     query = (
-        score_against_fences(claims_stream, fences, cutoff)
-        .writeStream.outputMode("append")
+        scored.writeStream.outputMode("append")
         .format("parquet")
         .option("path", target)
         .option("checkpointLocation", checkpoint)
@@ -59,7 +59,7 @@ def run_score_against_fences(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(target)
+    return spark.read.schema(scored.schema).parquet(target)
 
 
 # DuckDB statement of the scored stream over a view named claims, used as a test oracle.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from claimsieve.functions import joins
 from claimsieve.operators import frequency_rule, reports, scoring
 from claimsieve.sources.tables import read_claims
 from tests.support import tables_dir
@@ -64,3 +65,14 @@ def test_released_statistics_are_recomputed(spark):
     before = scored.where("is_flagged").count()
     assert release_statistics() >= 3
     assert scored.where("is_flagged").count() == before
+
+
+def test_missing_keys_spread_and_wide_rows_are_not_broadcast(spark):
+    rows = spark.range(1000).selectExpr("if(id % 2 = 0, null, 'p') as k", "id")
+    assert rows.select(joins.spread_nulls("k", "id").alias("k")).distinct().count() == 501
+    wide = spark.range(100).selectExpr("repeat('x', 1000000) as t")
+    try:
+        assert "hint" in joins.broadcast_if_small(rows)._jdf.queryExecution().logical().toString().lower()
+        assert "hint" not in joins.broadcast_if_small(wide)._jdf.queryExecution().logical().toString().lower()
+    finally:
+        joins.release_statistics()
