@@ -12,10 +12,17 @@ BROADCAST_MAX_ROWS = 200_000
 # Rows can hold free text of any length, so their bytes are bounded too.
 BROADCAST_MAX_BYTES = 64 << 20
 
-# Statistics tables persisted for size checks, until release_statistics is called.
+# Tables persisted for later steps, until release_statistics is called.
 _PERSISTED: list[DataFrame] = []
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a table that several later steps read, until release_statistics is called."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _PERSISTED.append(kept)
+    return kept
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
     """Return df hinted for broadcast when it holds at most max_rows rows and BROADCAST_MAX_BYTES.
 
@@ -29,8 +36,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS)
     """
     if max_rows is None:
         return df
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _PERSISTED.append(kept)
+    kept = keep(df)
     texts = [F.octet_length(name) for name, kind in kept.dtypes if kind == "string"]
     row_bytes = sum((F.coalesce(size, F.lit(0)) for size in texts), F.lit(8 * len(kept.columns)))
     rows, size = kept.agg(F.count("*"), F.sum(row_bytes)).first()
@@ -43,13 +49,14 @@ def spread_nulls(key: str, *others: str) -> Column:
     """A text join key whose NULLs become values that match nothing and differ by the other columns.
 
     An outer join by shuffle sends all NULL keys to one task; these it spreads.
+    Keys of other types are compared as text.
     """
     unmatched = F.concat(F.lit("\u0000"), F.xxhash64(*others).cast("string"))
-    return F.coalesce(F.col(key), unmatched)
+    return F.coalesce(F.col(key).cast("string"), unmatched)
 
 
 def release_statistics() -> int:
-    """Unpersist every statistics table persisted by the size checks; returns how many.
+    """Unpersist every table that keep or the size checks persisted; returns how many.
 
     Call it once the actions that use those tables have run, for example
     between jobs of a long-running session; later actions on DataFrames built

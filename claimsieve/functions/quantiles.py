@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsieve.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+from claimsieve.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small, keep
 
 # Sketch accuracy; its rank error is at most n / accuracy.
 SKETCH_ACCURACY = 10_000
@@ -24,7 +24,7 @@ SKETCH_ACCURACY = 10_000
 BRACKET_FACTOR = 3.0
 # Groups under this many sketch-error units are ranked whole.
 SMALL_GROUP_FACTOR = 2
-# percentile keeps a count per distinct value of a group; it is used when no group is larger.
+# percentile keeps a count per distinct value of a group; it is used when no group has more of them.
 PERCENTILE_MAX_GROUP = 5_000_000
 
 
@@ -124,6 +124,11 @@ def exact_quantiles(
     return out.select(*keys, *results)
 
 
+def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Rows per group and distinct value, as _count; persisted, since it is far smaller than df."""
+    return keep(df.groupBy(*group_cols, value_col).agg(F.count("*").alias("_count")))
+
+
 def grouped_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -132,29 +137,21 @@ def grouped_quantiles(
     names: Sequence[str],
     percentile_max_group: int = PERCENTILE_MAX_GROUP,
     max_broadcast_rows: int | None = BROADCAST_MAX_ROWS,
-    extra_aggs: Sequence = (),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Exact grouped quantiles, by percentile when every group is provably small, else in two passes.
+    """Exact grouped quantiles, by percentile when every group provably fits a task, else in two passes.
 
-    One small aggregate measures the largest group. percentile's buffer holds
-    at most that many values per group, so below percentile_max_group it is
-    safe and fastest; above it, exact_quantiles keeps memory per group bounded.
-    extra_aggs are further aggregate columns computed per group alongside.
+    The rows are counted per distinct value first, so df is read once.
+    percentile then holds one entry per distinct value of a group, however many
+    rows share it: up to percentile_max_group entries that is safe and fastest.
+    Above it, exact_quantiles keeps memory per group bounded. counts is the
+    value_counts of the same rows, where the caller has them already.
     """
     keys = list(group_cols)
-    largest = df.groupBy(*keys).agg(F.count(value_col).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    extra = list(extra_aggs)
-    if largest <= percentile_max_group:
-        q = F.percentile(value_col, F.array(*[F.lit(float(p)) for p in probabilities]))
-        grouped = df.groupBy(*keys).agg(q.alias("_q"), *extra)
-        return grouped.select(
-            *keys,
-            *[F.col("_q")[i].alias(n) for i, n in enumerate(names)],
-            *[c for c in grouped.columns if c not in keys and c != "_q"],
-        )
-    exact = exact_quantiles(
-        df, keys, value_col, probabilities, names, max_broadcast_rows=max_broadcast_rows
-    )
-    if not extra:
-        return exact
-    return exact.join(df.groupBy(*keys).agg(*extra), keys, "inner")
+    if counts is None:
+        counts = value_counts(df, keys, value_col)
+    largest = counts.groupBy(*keys).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if largest > percentile_max_group:
+        return exact_quantiles(df, keys, value_col, probabilities, names, max_broadcast_rows=max_broadcast_rows)
+    q = F.percentile(value_col, F.array(*[F.lit(float(p)) for p in probabilities]), F.col("_count"))
+    return counts.groupBy(*keys).agg(q.alias("_q")).select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import amount_value, day_number, sum_or_zero
-from claimsieve.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+from claimsieve.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small, spread_nulls
 from claimsieve.schema import MIN_CLAIMS, WINDOW_DAYS
 
 
@@ -84,13 +84,14 @@ def flag_frequency_outliers(
 
     The set of bursting patients is broadcast when its size check passes;
     otherwise it is a shuffle join on the patient, where adaptive execution
-    splits a patient with very many claims.
+    splits a patient with very many claims, and claims without a patient are
+    spread by their dates.
     """
     hits = frequent_patients(claims, window_days, min_claims, patient_col, date_col).select(
-        F.col("patient_id").alias("_burst_patient")
+        F.col("patient_id").cast("string").alias("_burst_patient")
     )
     hits = broadcast_if_small(hits, max_broadcast_rows)
-    joined = claims.join(hits, F.col(patient_col) == F.col("_burst_patient"), "left")
+    joined = claims.join(hits, spread_nulls(patient_col, date_col) == F.col("_burst_patient"), "left")
     return joined.select(
         *[F.col(c) for c in claims.columns],
         F.col("_burst_patient").isNotNull().alias("flagged_frequency"),
@@ -130,8 +131,7 @@ def shortest_visit_spans(
     [d, d + window_days] is walked in date order until min_claims visits are
     reached. Every bursting patient reaches it within some window, so the
     minimum over all days is the shortest span. The walk uses an array of at
-    most window_days + 1 entries per day, and only bursting patients' days
-    are walked.
+    most window_days + 1 entries per day.
     """
     _check(window_days, min_claims)
     w = (
@@ -139,15 +139,7 @@ def shortest_visit_spans(
         .orderBy(day_number("visit_date"))
         .rangeBetween(0, int(window_days))
     )
-    daily = daily_visits(claims)
-    bursting = broadcast_if_small(
-        visit_windows(daily, window_days)
-        .where(F.col("in_window") >= F.lit(int(min_claims)))
-        .select("patient_id")
-        .distinct()
-    )
-    daily = daily.join(bursting, "patient_id", "left_semi")
-    ahead = daily.select(
+    ahead = daily_visits(claims).select(
         "patient_id",
         "visit_date",
         F.array_sort(F.collect_list(F.struct("visit_date", "visits")).over(w)).alias("_ahead"),

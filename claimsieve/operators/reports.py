@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import amount_value, month_number, month_start, ratio_or_zero, sum_or_zero
 from claimsieve.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small
-from claimsieve.functions.quantiles import PERCENTILE_MAX_GROUP, grouped_quantiles
+from claimsieve.functions.quantiles import PERCENTILE_MAX_GROUP, grouped_quantiles, value_counts
 from claimsieve.operators.scoring import SCORE_CLAIMS_SQL
 
 FLAGGED_CLAIM_COLUMNS = (
@@ -115,42 +115,30 @@ def amount_distribution(
     """Box statistics of amounts per (by columns, category, flagged_amount) over the filtered rows.
 
     Quartiles are exact and interpolated as in the amount rule. Whiskers are
-    the most extreme amounts within whisker * IQR of the quartiles, found by a
-    second pass that joins each row to its group's quartiles.
+    the most extreme amounts within whisker * IQR of the quartiles. The rows are
+    counted once per distinct amount, and everything is taken from these counts.
     """
     amount = amount_value("claim_amount")
-    rows = filtered.where(F.col("diagnosis_category").isNotNull()).select(
-        *by, "diagnosis_category", "flagged_amount", amount.alias("_amount")
-    ).where(F.col("_amount").isNotNull())
     keys = [*by, "diagnosis_category", "flagged_amount"]
+    rows = filtered.where(F.col("diagnosis_category").isNotNull()).select(*keys, amount.alias("_amount")).where(
+        F.col("_amount").isNotNull()
+    )
+    counts = value_counts(rows, keys, "_amount")
     quartiles = grouped_quantiles(
-        rows, keys, "_amount", [0.25, 0.5, 0.75], ["q1", "median", "q3"], percentile_max_group,
-        max_broadcast_rows,
-        extra_aggs=[F.count("*").alias("n"), F.min("_amount").alias("min"), F.max("_amount").alias("max")],
+        rows, keys, "_amount", [0.25, 0.5, 0.75], ["q1", "median", "q3"], percentile_max_group, max_broadcast_rows, counts
     )
-    stats = quartiles.select(*keys, "n", "min", "q1", "median", "q3", "max")
-    stats = broadcast_if_small(stats, max_broadcast_rows)
-    k = F.lit(float(whisker))
-    low_fence = F.col("q1") - k * (F.col("q3") - F.col("q1"))
-    high_fence = F.col("q3") + k * (F.col("q3") - F.col("q1"))
-    whiskers = (
-        rows.join(stats.select(*keys, "q1", "q3"), keys, "inner")
-        .groupBy(*keys)
+    reach = F.lit(float(whisker)) * (F.col("q3") - F.col("q1"))
+    return (
+        counts.join(quartiles, keys)
+        .groupBy(*keys, "q1", "median", "q3")
         .agg(
-            F.min(F.when(F.col("_amount") >= low_fence, F.col("_amount"))).alias("whisker_low"),
-            F.max(F.when(F.col("_amount") <= high_fence, F.col("_amount"))).alias("whisker_high"),
+            F.sum("_count").alias("n"),
+            F.min("_amount").alias("min"),
+            F.max("_amount").alias("max"),
+            F.min(F.when(F.col("_amount") >= F.col("q1") - reach, F.col("_amount"))).alias("whisker_low"),
+            F.max(F.when(F.col("_amount") <= F.col("q3") + reach, F.col("_amount"))).alias("whisker_high"),
         )
-    )
-    return stats.join(whiskers, keys, "inner").select(
-        *keys,
-        "n",
-        "min",
-        "q1",
-        "median",
-        "q3",
-        "max",
-        "whisker_low",
-        "whisker_high",
+        .select(*keys, "n", "min", "q1", "median", "q3", "max", "whisker_low", "whisker_high")
     )
 
 

@@ -45,7 +45,21 @@ def score_claims(
     read the claims once and join back to the main path. Scoring a scored
     table replaces its score columns, so scoring is idempotent.
     """
+    bursts = frequent_patients(claims, window_days, min_claims)
+    return _score(claims, z_threshold, iqr_multiplier, bursts, labels, max_broadcast_rows)
+
+
+def _score(
+    claims: DataFrame,
+    z_threshold: float,
+    iqr_multiplier: float,
+    bursts: DataFrame,
+    labels: tuple[str, str, str],
+    max_broadcast_rows: int | None,
+) -> DataFrame:
+    """Score with a given table of bursting patients; its columns other than patient_id come last."""
     base = unscored(claims)
+    measured = [c for c in bursts.columns if c != "patient_id"]
     providers = broadcast_if_small(
         provider_stats(base, z_threshold).select(
             F.col("provider_id").alias("_provider"), "provider_z_score", "flagged_provider"
@@ -59,10 +73,7 @@ def score_claims(
         max_broadcast_rows,
     )
     bursts = broadcast_if_small(
-        frequent_patients(base, window_days, min_claims).select(
-            F.col("patient_id").alias("_burst_patient")
-        ),
-        max_broadcast_rows,
+        bursts.select(F.col("patient_id").alias("_burst_patient"), *measured), max_broadcast_rows
     )
     joined = (
         base.join(providers, F.col("provider_id") == F.col("_provider"), "left")
@@ -83,13 +94,15 @@ def score_claims(
         F.col("lower_bound"),
         flagged_amount.alias("flagged_amount"),
         flagged_frequency.alias("flagged_frequency"),
+        *measured,
     )
     return with_flags.select(
-        "*",
+        *[c for c in with_flags.columns if c not in measured],
         reasons(labels).alias("flag_reasons"),
         (F.col("flagged_provider") | F.col("flagged_amount") | F.col("flagged_frequency")).alias(
             "is_flagged"
         ),
+        *measured,
     )
 
 
@@ -120,17 +133,9 @@ def claim_flag_explanations(
     against the fence it crossed. frequency: the fewest days spanned by any
     min_claims consecutive visits of the patient, against window_days.
     """
-    scored = score_claims(
-        claims, z_threshold, iqr_multiplier, window_days, min_claims,
-        max_broadcast_rows=max_broadcast_rows,
-    ).where(F.col("is_flagged"))
-    spans = broadcast_if_small(
-        shortest_visit_spans(claims, window_days, min_claims).select(
-            F.col("patient_id").alias("_span_patient"), "shortest_span_days"
-        ),
-        max_broadcast_rows,
-    )
-    with_spans = scored.join(spans, F.col("patient_id") == F.col("_span_patient"), "left")
+    spans = shortest_visit_spans(claims, window_days, min_claims).withColumnRenamed("shortest_span_days", "_span_days")
+    labels = (PROVIDER_REASON, AMOUNT_REASON, FREQUENCY_REASON)
+    scored = _score(claims, z_threshold, iqr_multiplier, spans, labels, max_broadcast_rows)
     amount = amount_value("claim_amount")
     fired = F.array(
         F.when(
@@ -155,12 +160,12 @@ def claim_flag_explanations(
             F.col("flagged_frequency"),
             F.struct(
                 F.lit("frequency").alias("rule"),
-                F.col("shortest_span_days").cast("double").alias("observed"),
+                F.col("_span_days").cast("double").alias("observed"),
                 F.lit(float(window_days)).alias("threshold"),
             ),
         ),
     )
-    return with_spans.select(
+    return scored.where(F.col("is_flagged")).select(
         "claim_id", F.inline(F.filter(fired, lambda x: x.isNotNull()))
     ).select("claim_id", "rule", "observed", "threshold")
 

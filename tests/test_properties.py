@@ -167,6 +167,28 @@ def test_build_labeled_claims_plants_every_pattern(spark):
     assert r["recall"] > 0.5
 
 
+def test_planting_labels_exactly_the_claims_it_changes(spark):
+    d = tables_dir("sf0.001")
+    claims = quality.dedupe_claims(read_claims(spark, d)).withColumn("is_injected_fraud", F.lit(False))
+    costs = read_diagnosis_costs(spark, d)
+    out = labeling.plant_labels_in_claims(claims, costs, n_markup_providers=3, seed=5)
+    assert out.columns == list(CLAIM_COLUMNS)
+    added = out.join(claims.select("claim_id"), "claim_id", "left_anti")
+    assert 15 * 6 <= added.count() <= 15 * 10
+    assert added.join(claims.select("patient_id"), "patient_id", "left_anti").isEmpty()
+    assert out.count() == claims.count() + added.count()
+    untouched = out.where(~F.col("is_injected_fraud"))
+    assert untouched.exceptAll(claims).isEmpty()
+    providers = labeling.seeded_providers(claims, 3, seed=5)
+    kept = out.join(claims.select("claim_id"), "claim_id", "left_semi").where("is_injected_fraud")
+    from_markup = kept.where(F.col("provider_id").isin(providers)).count()
+    assert from_markup == claims.where(F.col("provider_id").isin(providers)).count()
+    spikes = int(0.015 * claims.count() + 0.5)
+    assert spikes - from_markup <= kept.count() - from_markup <= spikes
+    again = labeling.plant_labels_in_claims(claims.repartition(5), costs, n_markup_providers=3, seed=5)
+    assert rows_of(out) == rows_of(again)
+
+
 def test_approx_quartiles_within_rank_error(spark):
     claims = read_claims(spark, tables_dir("odd"))
     approx = {r["diagnosis_category"]: r for r in amount_rule.approx_category_bounds(claims).collect()}
