@@ -150,7 +150,9 @@ def grouped_quantiles(
     keys = list(group_cols)
     if counts is None:
         counts = value_counts(df, keys, value_col)
-    largest = counts.groupBy(*keys).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0] or 0
+    largest = counts.count()  # no group has more values than all groups together
+    if largest > percentile_max_group:
+        largest = counts.groupBy(*keys).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0]
     if largest > percentile_max_group:
         return exact_quantiles(df, keys, value_col, probabilities, names, max_broadcast_rows=max_broadcast_rows)
     q = F.percentile(value_col, F.array(*[F.lit(float(p)) for p in probabilities]), F.col("_count"))

@@ -17,7 +17,8 @@ def spark():
     )
     session = builder.getOrCreate()
     if session.conf.get("spark.checkpoint.dir", None) is None:
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="claimsieve-ckpt-"))
+        session.stop()  # a running session does not take this setting
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="claimsieve-ckpt-")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
