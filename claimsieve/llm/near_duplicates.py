@@ -3,7 +3,7 @@
 Two texts are linked when the Jaccard similarity of their sets of five-word
 n-grams is 0.8 or more. Texts with equal sets are collapsed first. Each
 remaining set gets bands of MinHash values; sets that agree in any band share a
-bucket. The smallest id in a bucket is its leader, and all sets that share a
+bucket. The first set in a bucket, by the ids of its texts, is its leader, and all sets that share a
 leader are compared on their full n-gram sets, so every pair that shares a
 bucket is verified. Pairs are counted where they are found and never written
 out, so a group of thousands of near copies costs rows in proportion to its size.
@@ -15,7 +15,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BinaryType
@@ -136,7 +136,7 @@ def _compare_udf(similarity: float):
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         """Count the links of each set within a leader's group, or between two blocks of it."""
         leader, block_a, block_b = (value.as_py() for value in key)
-        ids, first = np.unique(table["id"].to_numpy(), return_index=True)  # ids in order, repeated rows once
+        numbers, first = np.unique(table["number"].to_numpy(), return_index=True)  # in order, repeated rows once
         grams = [np.frombuffer(value.as_py(), np.uint64) for value in table["ngrams"].take(pa.array(first))]
         blocks, copies = table["block"].to_numpy()[first], table["copies"].to_numpy()[first]
         left, right = np.flatnonzero(blocks == block_a), np.flatnonzero(blocks == block_b)
@@ -147,92 +147,146 @@ def _compare_udf(similarity: float):
         union = sizes[left][:, None] + sizes[right][None, :] - common
         linked = common >= np.float32(similarity) * union - 1e-3
         linked &= left[:, None] != right[None, :]
-        label = _smallest_connected(linked, left, right, len(ids))
+        label = _smallest_connected(linked, left, right, len(numbers))
         # A pair that also meets under a smaller leader is counted there.
         others = [np.array([x for x in value.as_py() if x < leader], np.int64) for value in table["leaders"].take(pa.array(first))]
         for matrix in _incidence(others):
             linked &= (matrix[left] @ matrix[right].T) == 0
-        links = np.zeros(len(ids), np.int64)
+        links = np.zeros(len(numbers), np.int64)
         links[left] += linked @ copies[right]
         if block_a != block_b:
             links[right] += copies[left] @ linked
-        return pa.table({"id": ids, "links": links, "connected": ids[label]})
+        return pa.table({"number": numbers, "links": links, "connected": numbers[label]})
 
     return compare
 
 
-def link_near_duplicates(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    similarity: float = SIMILARITY,
-    recall: float = RECALL,
-) -> DataFrame:
-    """One row per document: its id, class_id, copy_of and n_links.
+def _row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
+    """Tells rows apart by id and text, so ids may repeat or be null; only rows that agree in both share a key."""
+    return F.xxhash64(docs[f"`{id_col}`"], docs[f"`{text_col}`"])
 
-    class_id is the smallest id among the documents connected to it by links;
-    copy_of the smallest id with the same set of n-grams; n_links the number of
-    other documents it is linked to, copies included. Words are runs of
-    characters other than ASCII white space. A text of fewer than five words
-    counts as one n-gram. Null texts and texts without a word have no links and
-    are classes of their own, and so are documents with a null id. Ids must be
-    integers. Rows that repeat an id are copies if their texts agree.
+
+def _link_rows(docs: DataFrame, id_col: str, text_col: str, similarity: float, recall: float) -> DataFrame:
+    """One row per document: id, row (its key), n, copy_of, copies, links, class_id and class_row.
+
+    class_row is the key of the row that stands for the class. All but id, row
+    and n mean nothing for texts without a word, where n is 0.
     """
     bands, rows = choose_bands(similarity, recall)
     signature = _signature_udf(bands, rows)
-    signed = store(docs.select(F.col(id_col).alias("id"), signature(F.col(text_col)).alias("s")).select("id", "s.*"), "signatures")
-    real = signed.filter("n > 0 and id is not null")
+    keyed = docs.select(F.col(f"`{id_col}`").alias("id"), _row_key(docs, id_col, text_col).alias("row"), F.col(f"`{text_col}`").alias("text"))
+    signed = store(keyed.select("id", "row", signature("text").alias("s")).select("id", "row", "s.*"), "signatures")
+    # Sets are numbered in the order of their smallest ids, null last, so a smaller number never has a larger id.
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")
     sets = store(
-        real.groupBy("set_a", "set_b").agg(
-            F.min("id").alias("id"), F.count("*").alias("copies"), F.min("n").alias("n"), F.min("bands").alias("bands")
-        ),
+        signed.filter("n > 0")
+        .groupBy("set_a", "set_b")
+        .agg(first, F.count("*").alias("copies"), F.min("n").alias("n"), F.min("bands").alias("bands"))
+        .orderBy("first", "set_a", "set_b")
+        .select(F.monotonically_increasing_id().alias("number"), "set_a", "set_b", "first.id", "first.row", "copies", "n", "bands"),
         "ngram-sets",
     )
-    in_band = sets.select("id", "n", F.posexplode("bands").alias("band", "bucket"))
+    in_band = sets.select("number", "n", F.posexplode("bands").alias("band", "bucket"))
     leaders = store(
-        in_band.groupBy("band", "bucket").agg(F.min("id").alias("leader"), F.count("*").alias("members")).filter("members > 1"),
+        in_band.groupBy("band", "bucket").agg(F.min("number").alias("leader"), F.count("*").alias("members")).filter("members > 1"),
         "leaders",
     )
-    members = store(in_band.join(leaders, ["band", "bucket"]).select("leader", "id", "n").distinct(), "members")
+    members = store(in_band.join(leaders, ["band", "bucket"]).select("leader", "number", "n").distinct(), "members")
     weight = F.greatest(F.sum("n") / F.lit(BLOCK_NGRAMS), F.count("*") / F.lit(BLOCK_SETS))
     blocks = members.groupBy("leader").agg(F.ceil(weight).cast("int").alias("blocks"))
     in_groups = (
         members.join(blocks, "leader")
-        .groupBy("id")
+        .groupBy("number")
         .agg(F.collect_list(F.struct("leader", "blocks")).alias("groups"))  # at most one per band
         .withColumn("leaders", F.col("groups.leader"))
-        .join(sets.select("id", "copies"), "id")
+        .join(sets.select("number", "row", "copies"), "number")
     )
+    texts = keyed.select("row", "text")
+    if not signed.groupBy("row").count().filter("count > 1").isEmpty():
+        texts = texts.dropDuplicates(["row"])  # sorts all texts, so it is left out where no row repeats
     # The candidates grow with the corpus, so the join is a shuffle join at every size.
-    candidates = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        store(in_groups, "groups").hint("merge"), "id"
-    )
+    candidates = texts.join(store(in_groups, "groups").hint("merge"), "row")
     compared = (
         candidates.withColumn("ngrams", _ngram_set("text"))
-        .select("id", "copies", "leaders", "ngrams", F.explode("groups").alias("g"))
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("g.blocks")).cast("int"))
+        .select("number", "copies", "leaders", "ngrams", F.explode("groups").alias("g"))
+        .withColumn("block", F.pmod(F.xxhash64("number"), F.col("g.blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("g.blocks") - 1)))
         .withColumns({"a": F.least("block", "other"), "b": F.greatest("block", "other"), "leader": F.col("g.leader")})
-        .select("leader", "a", "b", "id", "copies", "leaders", "ngrams", "block")
+        .select("leader", "a", "b", "number", "copies", "leaders", "ngrams", "block")
         .groupBy("leader", "a", "b")
-        .applyInArrow(_compare_udf(similarity), "id long, links long, connected long")
+        .applyInArrow(_compare_udf(similarity), "number long, links long, connected long")
     )
-    compared = store(compared.filter("links > 0 or connected != id"), "links-found")
-    classes = connected_components(compared.select(F.col("id").alias("a"), F.col("connected").alias("b")))
-    links = compared.groupBy("id").agg(F.sum("links").alias("links"))
+    compared = store(compared.filter("links > 0 or connected != number"), "links-found")
+    classes = connected_components(compared.select(F.col("number").alias("a"), F.col("connected").alias("b")))
+    smallest = sets.select(F.col("number").alias("component"), F.col("id").alias("class_id"), F.col("row").alias("class_row"))
+    classes = classes.join(smallest, "component").select(F.col("node").alias("number"), "component", "class_id", "class_row")
+    links = compared.groupBy("number").agg(F.sum("links").alias("links"))
+    own = F.col("component").isNull()
     result = store(
-        sets.join(links, "id", "left")
-        .join(classes.withColumnRenamed("node", "id"), "id", "left")
-        .select("set_a", "set_b", F.col("id").alias("copy_of"), "copies", "links", "component"),
+        sets.join(links, "number", "left")
+        .join(classes, "number", "left")
+        .select(
+            "set_a",
+            "set_b",
+            F.col("id").alias("copy_of"),
+            "copies",
+            F.coalesce("links", F.lit(0)).alias("links"),
+            F.when(own, F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
+            F.when(own, F.col("row")).otherwise(F.col("class_row")).alias("class_row"),
+        ),
         "classes",
     )
-    own = F.col("n") > 0
-    return signed.join(result, ["set_a", "set_b"], "left").select(
+    return signed.drop("bands").join(result, ["set_a", "set_b"], "left").drop("set_a", "set_b")
+
+
+def link_near_duplicates(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    similarity: float = SIMILARITY,
+    recall: float = RECALL,
+) -> DataFrame:
+    """One row per document: its id, class_id, copy_of and n_links.
+
+    class_id is the smallest id among the documents connected to it by links;
+    copy_of the smallest id with the same set of n-grams; n_links the number of
+    other documents it is linked to, copies included. Words are runs of
+    characters other than ASCII white space. A text of fewer than five words
+    counts as one n-gram. Null texts and texts without a word have no links and
+    are classes of their own. Ids must be integers. They may repeat or be null:
+    every row is compared by its own text. class_id and copy_of are null where
+    all ids they are chosen from are null.
+    """
+    linked = _link_rows(docs, id_col, text_col, similarity, recall)
+    real = F.col("n") > 0
+    return linked.select(
         F.col("id").alias(id_col),
-        F.when(own, F.coalesce("component", "copy_of")).otherwise(F.col("id")).alias("class_id"),
-        F.when(own, F.col("copy_of")).otherwise(F.col("id")).alias("copy_of"),
-        F.when(own & F.col("id").isNotNull(), F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
-        .otherwise(0)
-        .cast("long")
-        .alias("n_links"),
+        F.when(real, F.col("class_id")).otherwise(F.col("id")).alias("class_id"),
+        F.when(real, F.col("copy_of")).otherwise(F.col("id")).alias("copy_of"),
+        F.when(real, F.col("links") + F.col("copies") - 1).otherwise(0).cast("long").alias("n_links"),
     )
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    similarity: float = SIMILARITY,
+    recall: float = RECALL,
+) -> DataFrame:
+    """One document of each class of near duplicates, the one with the smallest id, with its columns unchanged.
+
+    Only texts decide what is a copy: ids may repeat or be null. Documents
+    without a word all stay.
+    """
+    linked = _link_rows(docs, id_col, text_col, similarity, recall).filter("n > 0")
+    rows = linked.groupBy("row").agg(F.first(F.col("row") != F.col("class_row")).alias("copy"), F.count("*").alias("times"))
+    rows = store(rows.filter("copy or times > 1"), "near-copies")
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    keyed = docs.select(_row_key(docs, id_col, text_col).alias("row"), whole)
+    # The rows to drop grow with the corpus, so the joins are shuffle joins at every size.
+    kept = keyed.join(rows.select("row").hint("merge"), "row", "left_anti")
+    repeated = rows.filter("not copy").select("row")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated.hint("merge"), "row", "left_semi").dropDuplicates(["row"]))
+    return kept.select("doc.*")

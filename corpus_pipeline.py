@@ -42,12 +42,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near duplicates."""
-    classes = store(near_duplicates.link_near_duplicates(docs).select("doc_id", "class_id"), "near-duplicates")
-    if not classes.groupBy("doc_id").count().filter("doc_id is not null and count > 1").isEmpty():
-        docs = docs.filter("doc_id is null").unionByName(docs.filter("doc_id is not null").dropDuplicates(["doc_id"]))
-    others = classes.filter("doc_id != class_id").select("doc_id").distinct()
-    others = store(others, "near-copies").hint("merge")  # they grow with the corpus
-    return docs.join(others, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -56,6 +56,17 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block_sets):
     assert near_duplicates.link_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_and_null_ids_are_compared_by_text(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(40)) for name in "abc")
+    near = one.replace("a39", "other")
+    rows = [(1, one), (1, two), (1, two), (2, near), (None, two), (None, three), (None, three), (3, one), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((row.doc_id or 0, row.class_id or 0, row.n_links) for row in near_duplicates.link_near_duplicates(docs).collect())
+    assert found == [(0, 0, 0), (0, 0, 0), (0, 0, 1), (0, 0, 1), (0, 1, 2), (1, 1, 2), (1, 1, 2), (1, 1, 2), (2, 1, 2), (3, 1, 2)]
+    kept = [tuple(row) for row in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (1, two), (None, three), (None, None), (None, None)], key=str)
+
+
 def test_bands_reach_the_recall():
     bands, rows = near_duplicates.choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999 and bands * rows <= near_duplicates.MAX_HASHES
