@@ -5,7 +5,8 @@ each out of eight or nine neighbours and ignore the rest. Equal masked words in
 a text and in a benchmark item give a hit; around it the text and the item are
 compared word by word. A passage counts as leaked when some run of 13 words
 agrees in at least 11. The masks miss no such run: whichever two words of 13
-are replaced, one of the masks fits between them.
+are replaced, one of the masks fits between them. Items of under 13 words leak
+only as a whole: all their words must stand in the text in the same order.
 """
 
 from __future__ import annotations
@@ -42,6 +43,13 @@ def _words(chunk: TextChunk) -> Words:
     return find_words(TextChunk(chunk.first_row, lower_ascii(chunk.data), chunk.offsets), LOWER_ALPHANUMERIC)
 
 
+def _masks(item_words: int) -> list[tuple[int, tuple[int, ...]]]:
+    """The masks for an item of so many words, each with a salt: a short item has one that takes all its words."""
+    if item_words < WINDOW_WORDS:
+        return [(len(MASKS) + item_words, tuple(range(item_words)))]
+    return list(enumerate(MASKS))
+
+
 def _masked(hashes: np.ndarray, mask: tuple[int, ...], salt: int) -> np.ndarray:
     size = max(len(hashes) - mask[-1], 0)
     total = np.full(size, salt + 1, np.uint64)
@@ -61,20 +69,21 @@ class BenchmarkIndex:
     keys: np.ndarray
     places: np.ndarray
     present: np.ndarray
+    masks: list[tuple[int, tuple[int, ...]]]
 
     @staticmethod
     def build(items: pa.Table) -> BenchmarkIndex:
-        """Index the columns item_id and text. Items under 13 words can't be told from common phrases: left out."""
+        """Index the columns item_id and text. Items without a word are left out."""
         hashes, ids = [], []
         for chunk in text_chunks(items["text"]):
             words = _words(chunk)
-            for row in np.flatnonzero(words.counts() >= WINDOW_WORDS):
+            for row in np.flatnonzero(words.counts()):
                 hashes.append(words.hashes[words.row_first[row] : words.row_first[row + 1]])
                 ids.append(items["item_id"][chunk.first_row + int(row)].as_py())
         first = np.concatenate([[0], np.cumsum([len(h) for h in hashes], dtype=np.int64)])
         keys, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for k, item in enumerate(hashes):
-            for salt, mask in enumerate(MASKS):
+            for salt, mask in _masks(len(item)):
                 masked = _masked(item, mask, salt)
                 keys.append(masked)
                 places.append(first[k] + np.arange(len(masked)))
@@ -82,14 +91,14 @@ class BenchmarkIndex:
         order = np.argsort(keys, kind="stable")
         present = np.zeros(1 << _FILTER_BITS, bool)
         present[keys >> np.uint64(64 - _FILTER_BITS)] = True
-        return BenchmarkIndex(
-            np.array(ids, object), np.concatenate([np.zeros(0, np.uint64), *hashes]), first, keys[order], places[order], present
-        )
+        masks = sorted({mask for size in {len(h) for h in hashes} for mask in _masks(size)})
+        words = np.concatenate([np.zeros(0, np.uint64), *hashes])
+        return BenchmarkIndex(np.array(ids, object), words, first, keys[order], places[order], present, masks)
 
     def alignments(self, words: Words) -> np.ndarray:
-        """Distinct rows (text row, item, word of the text where the item would start)."""
-        found = []
-        for salt, mask in enumerate(MASKS):
+        """Distinct rows (text row, item, word of the text where the item would start); the first of a short item."""
+        found = [np.zeros((0, 3), np.int64)]
+        for salt, mask in self.masks:
             masked = _masked(words.hashes, mask, salt)
             at = np.flatnonzero(self.present[masked >> np.uint64(64 - _FILTER_BITS)])
             low, high = np.searchsorted(self.keys, masked[at], "left"), np.searchsorted(self.keys, masked[at], "right")
@@ -101,7 +110,10 @@ class BenchmarkIndex:
             item = np.searchsorted(self.item_first, place, "right") - 1
             row = np.searchsorted(words.row_first, at, "right") - 1
             inside = at + mask[-1] < words.row_first[row + 1]
-            found.append(np.stack([row, item, at - (place - self.item_first[item])], axis=1)[inside])
+            aligned = np.stack([row, item, at - (place - self.item_first[item])], axis=1)[inside]
+            if salt >= len(MASKS):
+                aligned = aligned[np.unique(aligned[:, 0] * len(self.item_ids) + aligned[:, 1], return_index=True)[1]]
+            found.append(aligned)
         return np.unique(np.concatenate(found), axis=0)
 
     def overlaps(self, chunk: TextChunk) -> list[list[dict]]:
@@ -109,16 +121,18 @@ class BenchmarkIndex:
         words = _words(chunk)
         best: dict[tuple[int, int], dict] = {}
         for row, item, start in self.alignments(words):
+            size = self.item_first[item + 1] - self.item_first[item]
+            window, needed = (WINDOW_WORDS, EQUAL_WORDS) if size >= WINDOW_WORDS else (size, size)
             begin = max(start, words.row_first[row])
-            end = min(start + self.item_first[item + 1] - self.item_first[item], words.row_first[row + 1])
-            if end - begin < WINDOW_WORDS:
+            end = min(start + size, words.row_first[row + 1])
+            if end - begin < window:
                 continue
             offset = self.item_first[item] - start
             same = words.hashes[begin:end] == self.words[begin + offset : end + offset]
             total = np.concatenate([[0], np.cumsum(same)])
-            close = np.flatnonzero(total[WINDOW_WORDS:] - total[:-WINDOW_WORDS] >= EQUAL_WORDS)
+            close = np.flatnonzero(total[window:] - total[:-window] >= needed)
             if len(close):
-                a, b = int(close[0]), int(close[-1]) + WINDOW_WORDS
+                a, b = int(close[0]), int(close[-1] + window)
                 known = best.get((row, item))
                 if known is None or known["equal_words"] < total[b] - total[a]:
                     best[row, item] = {
@@ -166,8 +180,8 @@ def find_benchmark_overlaps(
     start and item_start are the first leaked word in the text and in the item,
     words the length of the leaked stretch and equal_words how many of its words
     agree. Words are runs of letters, digits and non-ASCII characters. Null and
-    empty texts contain nothing; items with a null text or under 13 words are
-    not searched for. An item that a text repeats is reported once, where most
+    empty texts contain nothing; items without a word are not searched for.
+    Items of under 13 words are found where all their words agree. An item that a text repeats is reported once, where most
     words agree.
     """
     found = None

@@ -161,6 +161,16 @@ def test_leaks_with_replaced_words(spark):
     assert decontamination.find_benchmark_overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_a_whole(spark):
+    texts = ["So: what is the capital of France? What is the capital of France?", "what is the capital of Spain", "the capital", "w " * 12, "w " * 11]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(1, "What is the capital of France?"), (2, "w " * 12), (3, "Spain"), (4, "?"), (5, " ".join(f"long{k}" for k in range(20)))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_benchmark_overlaps(docs, benchmark).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 0, 6, 6), (1, 3, 5, 0, 1, 1), (3, 2, 0, 0, 12, 12)]
+    assert {row.doc_id for row in decontamination.remove_leaked_documents(docs, benchmark).collect()} == {2, 4}
+
+
 def test_languages_on_held_out_documents(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = jobs.identify_languages(spark, tables).join(jobs.read_table(spark, tables, "documents"), "doc_id")
