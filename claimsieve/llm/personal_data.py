@@ -45,6 +45,17 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Characters of an IBAN by country.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _DIGITS = re.compile("[^0-9]")
 
@@ -86,6 +97,21 @@ def _emails(text: str):
         at = text.find("@", free)
 
 
+def _ibans(text: str):
+    """Each run of groups is cut at its spaces until it is an IBAN, as other words may follow one."""
+    match = _IBAN.search(text)
+    while match:
+        account, free = match[0], match.start() + 1
+        while account:
+            size = len(account.replace(" ", ""))
+            if size == _IBAN_LENGTHS.get(account[:2], size) and passes_mod97(account):
+                free = match.start() + len(account)
+                yield match.start(), free
+                break
+            account = account.rpartition(" ")[0]
+        match = _IBAN.search(text, free)
+
+
 def _proposals(text: str):
     yield from (("email", *span) for span in _emails(text))
     for match in _IP.finditer(text):
@@ -98,9 +124,7 @@ def _proposals(text: str):
     for match in _PHONE.finditer(text) if "+" in text else ():
         if 9 <= len(_DIGITS.sub("", match[0])) <= 15:
             yield "phone", *match.span()
-    for match in _IBAN.finditer(text):
-        if passes_mod97(match[0]):
-            yield "iban", *match.span()
+    yield from (("iban", *span) for span in _ibans(text))
     for match in _NATIONAL_ID.finditer(text):
         yield "national_id", *match.span()
 

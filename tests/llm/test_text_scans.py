@@ -98,6 +98,16 @@ def test_personal_data_kinds_and_checksums():
     assert "4111 1111 1111 1111" not in personal_data.mask_personal_data(PERSONAL)
 
 
+def test_accounts_before_other_words():
+    # Made-up sentences around the example account numbers of the IBAN standard.
+    for account in ("DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"):
+        for rest in ("", " EUR 50", " BIC COBADEFF", " DE89370400440532013000", " A B C D E F G H", ", EUR"):
+            text = f"REF AB12 TO {account}{rest}"
+            found = [text[s.start : s.end] for s in personal_data.find_spans(text) if s.kind == "iban"]
+            assert found == [account] + [rest.strip()] * rest.startswith(" DE89"), text
+    assert personal_data.mask_personal_data("Pay DE89370400440532013000 EUR 50") == "Pay <iban> EUR 50"
+
+
 def test_email_search_equals_the_plain_pattern():
     draw = random.Random(5)
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
