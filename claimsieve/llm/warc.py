@@ -7,7 +7,8 @@ store that Spark writes to, and only finished tasks leave files.
 
 The reader checks each record's framing and payload digest. Where a check
 fails it looks for the next gzip member or version line that starts a valid
-record, goes on from there, and reports the bytes it left out.
+record, goes on from there, and reports the bytes it left out. It does the same
+within a gzip member, also in what can be read of a damaged one.
 """
 
 from __future__ import annotations
@@ -32,7 +33,11 @@ _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP = b"\x1f\x8b\x08"
 _START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _PIECE = 1 << 16
+_BROKEN = "broken gzip member"
+_WRONG_SUM = "gzip member does not match its checksum"
+_DIGESTS = ("md5", "sha1", "sha224", "sha256", "sha384", "sha512")
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -107,10 +112,29 @@ def _headers(lines: bytes) -> dict[str, str]:
     return {key.strip().lower().decode("latin-1"): value.strip().decode("utf-8", "replace") for key, _, value in pairs}
 
 
-def _record_at(data: bytes, at: int) -> tuple[dict, int]:
-    """The record that starts at a version line, and where it ends. Raises ValueError if a check fails."""
+def _digest_agrees(stated: str, payload: bytes) -> bool | None:
+    """Whether a digest in hex or base32 is the payload's; None if its algorithm or encoding is not known."""
+    label, _, value = stated.rpartition(":")
+    algorithm = label.lower().replace("-", "") or "sha1"
+    if algorithm not in _DIGESTS:
+        return None
+    digest = hashlib.new(algorithm, payload).digest()
+    in_base32 = base64.b32encode(digest).decode().rstrip("=")
+    value = value.rstrip("=")
+    if len(value) == 2 * len(digest) and re.fullmatch("[0-9A-Fa-f]+", value):
+        return value.lower() == digest.hex()
+    if len(value) == len(in_base32) and re.fullmatch("[A-Za-z2-7]+", value):
+        return value.upper() == in_base32
+    return None
+
+
+def _record_at(data: bytes, at: int, proven: bool = False) -> tuple[dict, int]:
+    """The record that starts at a version line, and where it ends. Raises ValueError if a check fails.
+
+    With proven, a record also fails if no digest confirms its payload.
+    """
     head = data.find(_END.encode(), at)
-    if not _START.match(data, at) or head < 0:
+    if not _VERSION.match(data, at) or head < 0:
         raise ValueError("no record header")
     headers = _headers(data[at:head])
     length = headers.get("content-length", "")
@@ -121,15 +145,18 @@ def _record_at(data: bytes, at: int) -> tuple[dict, int]:
         raise ValueError("record does not end where its length says")
     split = data.find(_END.encode(), begin, end) if headers.get("content-type", "").startswith("application/http") else -1
     payload = data[split + 4 : end] if split >= 0 else data[begin:end]
-    kind, stated = headers.get("warc-type", ""), headers.get("warc-payload-digest", "").removeprefix("sha1:")
-    size, digest = len(payload), stated
+    kind, stated = headers.get("warc-type", ""), headers.get("warc-payload-digest", "")
+    size, digest = len(payload), stated.removeprefix("sha1:")
+    agrees = None if kind == "revisit" else _digest_agrees(stated, payload)
+    if agrees is False:
+        raise ValueError("payload does not match its digest")
+    if proven and not agrees:
+        raise ValueError("no digest confirms the payload")
     if kind == "revisit":  # the size and digest of the full payload, which another record holds
         told = _headers(data[begin:split]).get("content-length", "") if split >= 0 else ""
         size = int(told) if re.fullmatch("[0-9]{1,18}", told) else None
     else:
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        if stated and stated != digest:
-            raise ValueError("payload does not match its digest")
     record = {
         "record_id": headers.get("warc-record-id", "").strip("<>"),
         "record_type": kind,
@@ -142,38 +169,72 @@ def _record_at(data: bytes, at: int) -> tuple[dict, int]:
     return record, end + 4
 
 
-def _member_at(data: bytes, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at a place, and where it ends."""
-    stream, parts, fed = zlib.decompressobj(31), [], at
-    try:
-        while not stream.eof and fed < len(data):
-            parts.append(stream.decompress(data[fed : fed + _PIECE]))
-            fed += _PIECE
-    except zlib.error as error:
-        raise ValueError("broken gzip member") from error
+def _member_at(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """What can be read of the gzip member at a place, where reading ended, and what is wrong with the member."""
+    stream, parts, fed, piece = zlib.decompressobj(31), [], at, _PIECE
+    while not stream.eof and fed < len(data):
+        before = stream.copy() if piece > 1 else None
+        try:
+            parts.append(stream.decompress(data[fed : fed + piece]))
+            fed += piece
+        except zlib.error as error:
+            if before is None:
+                return b"".join(parts), fed, _WRONG_SUM if "incorrect" in str(error) else _BROKEN
+            stream, piece = before, 1  # byte by byte up to the fault
     if not stream.eof:
-        raise ValueError("gzip member is cut off")
-    return b"".join(parts), min(fed, len(data)) - len(stream.unused_data)
+        return b"".join(parts), len(data), "gzip member is cut off"
+    return b"".join(parts), min(fed, len(data)) - len(stream.unused_data), None
+
+
+def _records_within(content: bytes, damaged: bool, proven: bool = False) -> tuple[list[dict], str | None]:
+    """The valid records of a gzip member's content, and the first problem between them.
+
+    In a damaged member a fault can spread to later bytes, so records after the
+    first problem need a digest that confirms them; with proven, all do.
+    """
+    records, problem, at = [], None, 0
+    while at < len(content):
+        try:
+            record, at = _record_at(content, at, proven)
+            records.append(record)
+        except ValueError as error:
+            problem, proven = problem or str(error), proven or damaged
+            following = _VERSION.search(content, at + 1)
+            at = following.start() if following else len(content)
+    return records, problem
 
 
 def read_records(data: bytes) -> Iterator[dict]:
     """The records of an archive file in order, and a row with a problem for each stretch left out.
 
     Each row has offset and length in the file. A member that holds several
-    records gives each of them the member's place.
+    records gives each of them the member's place, and so it does a row with a
+    problem if only some of its records are valid. A damaged member reaches up
+    to the next valid record outside it. Where the fault in it can't be placed,
+    only records confirmed by a digest are taken from it.
     """
     at, lost, problem = 0, None, None
+    saved: list[tuple[int, dict]] = []  # from damaged members since lost, with the place of each
+    read_to = 0
     while at < len(data):
+        partly = None
         try:
             if data[at : at + 3] == _GZIP:
-                content, end = _member_at(data, at)
-                records, inner = [], 0
-                while inner < len(content):
-                    record, inner = _record_at(content, inner)
-                    records.append(record)
+                content, end, fault = _member_at(data, at)
+                records, partly = _records_within(content, fault in (_WRONG_SUM, _BROKEN))
+                if fault == _WRONG_SUM and not partly:  # the fault can be in any payload
+                    records, partly = _records_within(content, True, proven=True)
+                if fault:
+                    saved += [(at, record) for record in records]
+                    read_to = max(read_to, end) if records else read_to
+                    raise ValueError(fault)
+                if partly and not records:
+                    raise ValueError(partly)
             else:
                 record, end = _record_at(data, at)
                 records = [record]
+                if at < read_to and any(record == known for _, known in saved):
+                    raise ValueError("stored without compression in a damaged member")
         except ValueError as error:
             if lost is None:
                 lost, problem = at, str(error)
@@ -181,13 +242,22 @@ def read_records(data: bytes) -> Iterator[dict]:
             at = following.start() if following else len(data)
             continue
         if lost is not None:
-            yield {"offset": lost, "length": at - lost, "problem": problem}
-            lost = None
+            yield from _left_out(lost, at, problem, saved)
+            lost, saved = None, []
         for record in records:
             yield {"offset": at, "length": end - at, "problem": None, **record}
+        if partly:
+            yield {"offset": at, "length": end - at, "problem": partly}
         at = end
     if lost is not None:
-        yield {"offset": lost, "length": len(data) - lost, "problem": problem}
+        yield from _left_out(lost, len(data), problem, saved)
+
+
+def _left_out(start: int, end: int, problem: str, saved: list[tuple[int, dict]]) -> Iterator[dict]:
+    """The records saved from a damaged stretch, and the row that reports it."""
+    for place, record in saved:
+        yield {"offset": place, "length": end - place, "problem": None, **record}
+    yield {"offset": start, "length": end - start, "problem": problem}
 
 
 _FIELDS = {
@@ -207,10 +277,10 @@ _ROWS_AT_ONCE = 500
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
-    """Every record of the archive files below path, plain or with a gzip member per record.
+    """Every record of the archive files below path, plain or in gzip members of one or more records.
 
-    Rows with a problem are byte ranges that belong to no valid record: write
-    them to a quarantine log. All other columns but file, offset and length are
+    Rows with a problem are byte ranges that hold anything but valid records:
+    write them to a quarantine log. All other columns but file, offset and length are
     null there. Each file is read whole by one task, so files should stay in the
     hundreds of megabytes. An empty file has no rows.
     """

@@ -1,6 +1,8 @@
 """Near duplicates, mixing, sharding, WARC archives and the whole pipeline."""
 
+import base64
 import gzip
+import hashlib
 import random
 from collections import defaultdict
 
@@ -167,6 +169,46 @@ def test_reader_recovers_after_damage(pack):
     assert list(warc.read_records(b"")) == []
 
 
+def test_reader_saves_the_records_of_damaged_members():
+    draw = random.Random(4)
+    bodies = [draw.randbytes(3_000).hex().encode() for _ in range(40)]
+    parts = [record(k, body) for k, body in enumerate(bodies)]
+    names = lambda data: [row["record_id"] for row in warc.read_records(data) if row["problem"] is None]
+    all_names = [f"urn:r:{k}" for k in range(40)]
+    bad = parts[:7] + [parts[7].replace(b"Content-Length: 6", b"Content-Length: 7")] + parts[8:]  # deliberately corrupted
+    for level in (0, 6):
+        whole = gzip.compress(b"".join(parts), level)
+        assert names(whole) == all_names
+        assert names(gzip.compress(b"".join(bad), level)) == all_names[:7] + all_names[8:]
+        assert names(whole[:-4]) == all_names
+        half = names(whole[: len(whole) // 2] + gzip.compress(parts[39]))
+        assert half[-1] == "urn:r:39" and half[:-1] == all_names[: len(half) - 1] and len(half) >= 19
+        problems = [row["problem"] for row in warc.read_records(whole[: len(whole) // 2]) if row["problem"]]
+        assert problems == ["gzip member is cut off"]
+    broken = bytearray(whole)
+    broken[len(broken) // 2 : len(broken) // 2 + 200] = b"?" * 200  # deliberately corrupted
+    found = names(bytes(broken))
+    assert len(found) >= 15 and found == all_names[: len(found)]
+    wrong_sum = lambda content: gzip.compress(content)[:-8] + bytes(8)
+    assert names(wrong_sum(b"".join(parts))) == []  # any of them may hold the fault
+    sha1 = b"WARC-Payload-Digest: sha1:%s\r\nContent-Length" % hashlib.sha1(bodies[5]).hexdigest().encode()
+    parts[5] = parts[5].replace(b"Content-Length", sha1)
+    assert names(wrong_sum(b"".join(parts))) == ["urn:r:5"]
+
+
+@pytest.mark.parametrize("algorithm", ["sha1", "sha256", "md5"])
+@pytest.mark.parametrize("encode", [bytes.hex, lambda digest: base64.b32encode(digest).decode()])
+def test_digests_of_other_kinds(algorithm, encode):
+    def with_digest(stated):
+        header = f"Content-Length: 4\r\nWARC-Payload-Digest: {stated}\r\n".encode()
+        return list(warc.read_records(record(1, b"body").replace(b"Content-Length: 4\r\n", header)))[0]["problem"]
+
+    digest = lambda body: f"{algorithm}:{encode(hashlib.new(algorithm, body).digest())}"
+    assert with_digest(digest(b"body")) is None
+    assert with_digest(digest(b"other")) == "payload does not match its digest"
+    assert with_digest("blake3:0123") is None
+
+
 def test_pipeline_on_odd_rows(spark, scratch_dir):
     import corpus_pipeline
 
