@@ -87,9 +87,10 @@ def with_label_weight(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes from every document, for one and a half times the corpus."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
-    drawn = mixing.with_draws(with_label_weight(docs, read_table(spark, tables_dir, "labels")), F.col("size"), F.col("_weight"))
-    drawn = store(drawn, "mix-draws")
+    size, text = mixing.count_words(F.col("text")).alias("size"), F.xxhash64("text").alias("_text")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", size, text)
+    weighted = with_label_weight(docs, read_table(spark, tables_dir, "labels"))
+    drawn = store(mixing.with_draws(weighted, F.col("size"), F.col("_weight"), F.col("_text")).drop("_text"), "mix-draws")
     mixed = mixing.count_uses(drawn, mixing.plan_mix(drawn))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("uses")).alias("taken"))
 

@@ -61,19 +61,31 @@ def _targets(sources: DataFrame, weights: Sequence[int], share: float, max_passe
     return sources.select("source", "source_size", target.alias("target"))
 
 
+def _number_copies(docs: DataFrame) -> DataFrame:
+    """Add _copy, which counts the rows that agree in _key. Only rows with copies are moved for it."""
+    repeated = store(docs.groupBy("_key").count().filter("count > 1").select("_key"), "mix-repeated")
+    if repeated.isEmpty():
+        return docs.withColumn("_copy", F.lit(1))
+    # Equal rows of equal weight can be swapped without changing the mix.
+    in_order = F.row_number().over(Window.partitionBy("_key").orderBy("_quality"))
+    single = docs.join(repeated, "_key", "left_anti").withColumn("_copy", F.lit(1))
+    return single.unionByName(docs.join(repeated, "_key", "left_semi").withColumn("_copy", in_order))
+
+
 def with_draws(
-    docs: DataFrame, size: Column, weight: Column, id_col: str = "doc_id", source_col: str = "source"
+    docs: DataFrame, size: Column, weight: Column, text: Column, id_col: str = "doc_id", source_col: str = "source"
 ) -> DataFrame:
-    """Add size, _source and the draw that orders the documents of a source."""
-    chance = F.lit(1.0) - uniform_draw(_SEED, "mix", id_col)
+    """Add size, _source and the draw that orders the documents of a source.
+
+    Each row has its own draw, also where ids repeat or are null. text may be a
+    hash of the text.
+    """
     quality = F.greatest(F.coalesce(weight.cast("double"), F.lit(1.0)), F.lit(1e-6))
-    return docs.withColumns(
-        {
-            "size": size,
-            "_source": F.col(source_col).cast("string"),
-            "_draw": -F.log(chance) / quality + F.lit(1e-300),
-        }
-    )
+    source = F.col(source_col).cast("string")
+    keyed = docs.withColumns({"size": size, "_source": source, "_quality": quality, "_key": F.xxhash64(id_col, source, text)})
+    chance = F.lit(1.0) - uniform_draw(_SEED, "mix", "_key", "_copy")
+    drawn = _number_copies(keyed).withColumn("_draw", -F.log(chance) / F.col("_quality") + F.lit(1e-300))
+    return drawn.drop("_quality", "_key", "_copy")
 
 
 def plan_mix(
@@ -142,10 +154,10 @@ def mix_sources(
     others; null counts as 1. The same documents give the same mix on any
     cluster. A null source is a source of its own. A text without a word is
     taken as often as the passes over its source and its own draw say, which
-    adds nothing. Rows that repeat an id are taken together. Columns of the
-    added names are replaced.
+    adds nothing. Rows that repeat an id or have none are drawn one by one.
+    Columns of the added names are replaced.
     """
     weight = F.lit(1.0) if weight is None else weight
-    drawn = with_draws(docs, count_words(F.col(text_col)), weight, id_col, source_col)
+    drawn = with_draws(docs, count_words(F.col(text_col)), weight, F.col(text_col), id_col, source_col)
     light = store(drawn.select("_source", "size", "_draw"), "mix-draws")
     return count_uses(drawn, plan_mix(light, weights, share, max_passes))

@@ -52,10 +52,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat each document as often as the mix of sources takes it."""
-    words = mixing.count_words(F.col("text")).alias("_words")
-    packed = _packed(docs, "doc_id", "source", "text").select("doc_id", "source", "_row", words)
+    words, text = mixing.count_words(F.col("text")).alias("_words"), F.xxhash64("text").alias("_text")
+    packed = _packed(docs, "doc_id", "source", "text").select("doc_id", "source", "_row", words, text)
     weighted = with_label_weight(packed, read_table(spark, tables_dir, "labels"))
-    drawn = mixing.with_draws(weighted, F.col("_words"), F.col("_weight"))
+    drawn = mixing.with_draws(weighted, F.col("_words"), F.col("_weight"), F.col("_text"))
     plan = mixing.plan_mix(store(drawn.select("_source", "size", "_draw"), "mix-draws"))
     uses = mixing.count_uses(drawn, plan).select("_row", F.explode(F.expr("array_repeat(1, int(uses))")).alias("_use"))
     return uses.select("_row.*")

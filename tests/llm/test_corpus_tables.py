@@ -97,6 +97,16 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_are_drawn_one_by_one(spark):
+    rows = [(None, f"w{k // 2} " * 10, "none", None) for k in range(400)] + [(7, f"w{k} " * 10, "one", None) for k in range(400)]
+    docs = spark.createDataFrame(rows, DOCS)
+    uses = lambda table: sorted((r.source, r.text, r.uses) for r in mixing.mix_sources(table, weights=(1,), share=0.9).collect())
+    mixed = uses(docs)
+    for source in ("none", "one"):
+        assert sum(n for name, _, n in mixed if name == source) == pytest.approx(360, abs=1)
+    assert uses(docs.repartition(5)) == mixed
+
+
 def test_heavier_documents_are_taken_first(spark):
     docs = spark.createDataFrame([(k, "w " * 10, "s", None) for k in range(2_000)], DOCS)
     weight = F.when(F.col("doc_id") % 2 == 0, 4.0).otherwise(1.0)
