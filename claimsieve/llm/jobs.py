@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.llm import (
+    byte_pairs,
     decontamination,
     language,
     licenses,
@@ -18,6 +20,7 @@ from claimsieve.llm import (
     quality_rules,
     sharding,
     site_quality,
+    source_divergence,
     warc,
 )
 from claimsieve.llm.stored import store
@@ -113,3 +116,26 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"),
     )
+
+
+def audit_source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words: from each other, and by their most typical terms."""
+    return source_divergence.audit_source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of each document's token ids, and the digest of the text decoded from them.
+
+    The vocabulary lies in tokenizer_dir, by default the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokens = byte_pairs.read_vocabulary(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
+    docs = read_table(spark, tables_dir, "documents")
+    encoded = docs.select("doc_id", byte_pairs.encode_texts(F.col("text"), tokens).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode_ids(F.col("ids"), tokens), 256).alias("decoded_sha256"),
+    )
