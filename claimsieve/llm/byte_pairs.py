@@ -150,7 +150,11 @@ class BytePairCodec:
 
 
 _WORD_END = regex.compile(r"(?<=\S)\s")
-_codec = lru_cache(maxsize=2)(BytePairCodec)
+
+
+@lru_cache(maxsize=2)
+def _codec(model: bytes, pattern: str) -> BytePairCodec:
+    return BytePairCodec(model, pattern)
 
 
 def encode_texts(text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:

@@ -31,12 +31,14 @@ BAND = (30, 90)
 # Components are multiplied by this and rounded down.
 SCALE = 256
 
-# Vector components in one block of candidates and of anchors, and scores held at a time.
+# Vector components in one block of candidates and of anchors at most, and scores held at a time.
 _CANDIDATE_VALUES = 1 << 22
 _ANCHOR_VALUES = 1 << 20
 _SCORES = 1 << 21
 # A double holds integers of so many bits exactly.
 _EXACT_BITS = 53
+# Smaller tables are cut into blocks of so many candidates, so that several tasks share them.
+_FEW_CANDIDATES = 2_048
 _LONG = np.iinfo(np.int64)
 
 
@@ -211,7 +213,7 @@ def mine_hard_negatives(
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = (
         math.ceil(max(anchor_count * width, 1) / _ANCHOR_VALUES),
-        max(math.ceil(count * width / _CANDIDATE_VALUES), tasks),
+        max(math.ceil(count * width / _CANDIDATE_VALUES), min(math.ceil(count / _FEW_CANDIDATES), tasks), 1),
     )
     candidates = rows.drop("anchor")
     anchors = rows.filter("anchor").groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row")).select("id", "row.*")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.llm.stored import store
-from claimsieve.llm.textarrays import TextChunk, byte_class, find_words, lower_ascii, text_chunks
+from claimsieve.llm.textarrays import TextChunk, byte_class, find_words, lower_ascii, mix, text_chunks
 
 # Terms are runs of ASCII letters and non-ASCII characters.
 LETTERS = byte_class([(0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F)])
@@ -29,7 +30,7 @@ TOP_TERMS = 200
 SHARE_UNIT = 1_000_000_000
 
 # Bytes of the prefixes of each level before whole terms.
-PREFIX_BYTES = (3, 6, 12)
+PREFIX_BYTES = (3, 6)
 # The prefixes of a level are handed to the next as marks in so many bits, 16 MB at any size of the
 # corpus. A prefix that shares its mark with a kept one is only dropped a level later.
 _MARKS = 1 << 27
@@ -38,7 +39,7 @@ _MARKS_PER_BUCKET = 32_768
 # Sources compared in one task, and values of its arrays held at a time.
 _SOURCES = 256
 _VALUES = 1 << 20
-_COUNTS_PER_BLOCK = 1 << 20
+_COUNTS_PER_BLOCK = 1 << 16
 
 
 def _cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -50,108 +51,117 @@ def _cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
 
 
-class _Marks:
-    """Which prefixes of the level before were kept."""
-
-    def __init__(self, size: int, bits: np.ndarray):
-        self.size = size
-        self.bits = bits
-
-    def held(self, langs: list[str], prefixes: list[bytes]) -> np.ndarray:
-        """Whether the mark of each pair of a language and a prefix is set."""
-        marks = [zlib.crc32(b"\0".join(pair)) for pair in zip(map(str.encode, langs), prefixes)]
-        bucket, bit = np.divmod(np.array(marks, np.int64) % _MARKS, _MARKS_PER_BUCKET)
-        return self.bits[bucket * (_MARKS_PER_BUCKET // 8) + bit // 8] >> (bit % 8).astype(np.uint8) & 1 == 1
-
-
-def _marks(kept: DataFrame, size: int) -> _Marks:
-    """Collect the marks of the kept prefixes: 4,096 rows of 4 KB at most."""
-    mark = F.crc32(F.concat(F.col("lang").cast("binary"), F.lit(b"\0"), "term")) % _MARKS
-    rows = (
-        kept.select(F.floor(mark / _MARKS_PER_BUCKET).alias("bucket"), (mark % _MARKS_PER_BUCKET).alias("bit"))
-        .groupBy("bucket")
-        .agg(F.bitmap_construct_agg("bit").alias("bits"))
-        .collect()
-    )
-    bits = np.zeros(_MARKS // 8, np.uint8)
-    for row in rows:
-        start = row["bucket"] * (_MARKS_PER_BUCKET // 8)
-        bits[start : start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
-    return _Marks(size, bits)
-
-
-def _groups(columns: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
-    """The group of each row by the values of the columns, and the first row of each group."""
-    code = np.zeros(len(columns[0]), np.int64)
-    for column in columns:
-        encoded = column.dictionary_encode()
-        code = code * len(encoded.dictionary) + encoded.indices.to_numpy()
-    _, first, group = np.unique(code, return_index=True, return_inverse=True)
-    return group, first
-
-
-def _count_chunk(chunk: TextChunk, rows: pa.RecordBatch, by: Sequence[str], size: int | None, marks: _Marks | None) -> pa.RecordBatch:
-    """Documents and occurrences of each prefix, or of each whole term without a size, in each group of the chunk's rows."""
-    rows = rows.slice(chunk.first_row, chunk.rows)
-    data = lower_ascii(chunk.data)
-    words = find_words(TextChunk(chunk.first_row, data, chunk.offsets), LETTERS)
-    starts, ends, text = words.starts, words.ends, words.row_of_word()
-    if marks is not None:
-        prefixes = _cut_out(data, starts, np.minimum(ends, starts + marks.size)).dictionary_encode()
-        pair, first = _groups([rows["lang"].take(pa.array(text)), prefixes.indices])
-        langs, prefixes = (column.take(pa.array(first)).to_pylist() for column in (rows["lang"].take(pa.array(text)), prefixes))
-        keep = marks.held(langs, prefixes)[pair]
-        starts, ends, text = starts[keep], ends[keep], text[keep]
-    terms = _cut_out(data, starts, ends if size is None else np.minimum(ends, starts + size)).dictionary_encode()
-    n_terms = max(len(terms.dictionary), 1)
-    group, first = _groups([rows[name] for name in by])
-    in_text, times = np.unique(text * n_terms + terms.indices.to_numpy(), return_counts=True)
-    text, term = np.divmod(in_text, n_terms)
-    found, which, docs = np.unique(group[text] * n_terms + term, return_inverse=True, return_counts=True)
-    group, term = np.divmod(found, n_terms)
-    named = [rows[name].take(pa.array(first[group])) for name in by]
-    counts = pa.array(docs), pa.array(np.bincount(which, times, len(found)).astype(np.int64))
-    return pa.RecordBatch.from_arrays(
-        [*named, terms.dictionary.take(pa.array(term)).cast(pa.binary()), *counts], names=[*by, "term", "docs", "n"]
-    )
-
-
-def _count(docs: DataFrame, by: Sequence[str], size: int | None, marks: _Marks | None) -> DataFrame:
-    """Documents and occurrences of each prefix or term in each group, of the terms whose shorter prefix is marked."""
+def _marks_of(lang: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One of _MARKS numbers for each byte range together with the hash of its language."""
+    total = mix(lang + (ends - starts).astype(np.uint64))
+    for k in range(int((ends - starts).max(initial=0))):
+        inside = starts + k < ends
+        total = np.where(inside, mix(total + data[np.where(inside, starts + k, 0)]), total)
+    return (total % np.uint64(_MARKS)).astype(np.int64)
+
+
+@dataclass(frozen=True)
+class _KeptPrefixes:
+    """The marks of the prefixes of a level that enough documents hold."""
+
+    size: int
+    bits: np.ndarray
+
+    @staticmethod
+    def collect(kept: DataFrame, size: int) -> _KeptPrefixes:
+        """Fetch the marks as bit maps: 4,096 rows of 4 KB at most."""
+        bucket, bit = F.floor(F.col("mark") / _MARKS_PER_BUCKET), F.col("mark") % _MARKS_PER_BUCKET
+        bits = np.zeros((_MARKS // _MARKS_PER_BUCKET, _MARKS_PER_BUCKET // 8), np.uint8)
+        for row in kept.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits")).collect():
+            bits[row["bucket"], : len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+        return _KeptPrefixes(size, bits.ravel())
+
+    def hold(self, lang: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether the term in each byte range starts with a kept prefix of its language."""
+        byte, bit = np.divmod(_marks_of(lang, data, starts, np.minimum(ends, starts + self.size)), 8)
+        return self.bits[byte] >> bit.astype(np.uint8) & 1 == 1
+
+
+def _codes(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """A number for each value, and the values by their numbers."""
+    encoded = column.dictionary_encode()
+    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+
+
+def _count_batch(batch: pa.RecordBatch, by: Sequence[str], size: int | None, kept: _KeptPrefixes | None) -> Iterator[pa.RecordBatch]:
+    """Documents and occurrences of each prefix, or of each whole term without a size, in each group of rows."""
+    lang, langs = _codes(batch["lang"])
+    lang_hash = np.array([zlib.crc32(name.encode()) for name in langs.to_pylist()], np.uint64)
+    group = np.zeros(len(batch), np.int64)
+    for name in by:
+        code, values = _codes(batch[name])
+        group = group * len(values) + code
+    _, row_of_group, group = np.unique(group, return_index=True, return_inverse=True)
+    for chunk in text_chunks(batch["text"]):
+        data = lower_ascii(chunk.data)
+        words = find_words(TextChunk(chunk.first_row, data, chunk.offsets), LETTERS)
+        starts, ends = words.starts, words.ends if size is None else np.minimum(words.ends, words.starts + size)
+        term, _ = _codes(_cut_out(data, starts, ends))
+        n_terms = int(term.max(initial=0)) + 1
+        in_text, first, times = np.unique(words.row_of_word() * n_terms + term, return_index=True, return_counts=True)
+        row, term = np.divmod(in_text, n_terms)
+        found, at, which, docs = np.unique(
+            group[row + chunk.first_row] * n_terms + term, return_index=True, return_inverse=True, return_counts=True
+        )
+        occurrences = np.bincount(which, times, len(found)).astype(np.int64)
+        word, of_lang = first[at], lang_hash[lang[row[at] + chunk.first_row]]
+        if kept is not None:
+            held = kept.hold(of_lang, data, starts[word], words.ends[word])
+            found, word, of_lang, docs, occurrences = (x[held] for x in (found, word, of_lang, docs, occurrences))
+        rows = pa.array(row_of_group[found // n_terms])
+        columns = {name: batch[name].take(rows) for name in by}
+        columns["term"] = _cut_out(data, starts[word], ends[word]).cast(pa.binary())
+        columns |= {"docs": pa.array(docs), "n": pa.array(occurrences)}
+        if size is not None:
+            columns["mark"] = pa.array(_marks_of(of_lang, data, starts[word], ends[word]))
+        yield pa.RecordBatch.from_pydict(columns)
+
+
+def _count(docs: DataFrame, by: Sequence[str], size: int | None, kept: _KeptPrefixes | None) -> DataFrame:
+    """Count prefixes or terms in each group, of those terms only that start with a kept prefix."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in text_chunks(batch["text"]):
-                yield _count_chunk(chunk, batch, by, size, marks)
+            yield from _count_batch(batch, by, size, kept)
 
-    schema = ", ".join([*(f"{name} string" for name in by), "term binary", "docs long", "n long"])
-    counted = docs.select("lang", "source", "text").mapInArrow(count, schema)
-    return counted.groupBy(*by, "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+    columns = [*(f"{name} string" for name in by), "term binary", "docs long", "n long"]
+    sums = [F.sum("docs").alias("docs"), F.sum("n").alias("n")]
+    if size is not None:
+        columns.append("mark long")
+        sums = [F.sum("docs").alias("docs"), F.min("mark").alias("mark")]
+    counted = docs.select("lang", "source", "text").mapInArrow(count, ", ".join(columns))
+    return counted.groupBy(*by, "term").agg(*sums)
 
 
 def count_kept_terms(
     docs: DataFrame, min_documents: int = MIN_DOCUMENTS, prefix_bytes: Sequence[int] = PREFIX_BYTES
-) -> DataFrame:
-    """Occurrences n of each kept term per lang, source and term, where there are any.
+) -> tuple[DataFrame, DataFrame]:
+    """The kept terms with their occurrences n per lang, and the same per source, which has those of the lang as lang_n.
 
     docs has the text columns lang, source and text without nulls. A term is
     kept in a language if at least min_documents of its documents hold it.
     """
-    marks = None
+    prefixes = None
     for size in prefix_bytes:
-        level = _count(docs, ["lang"], size, marks)
-        marks = _marks(level.filter(F.col("docs") >= min_documents), size)
-    counts = store(_count(docs, ["lang", "source"], None, marks), "term-counts")
-    kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= min_documents)
-    return counts.join(kept.select("lang", "term"), ["lang", "term"]).select(
-        "lang", "source", F.col("term").cast("string").alias("term"), "n"
-    )
+        level = _count(docs, ["lang"], size, prefixes)
+        prefixes = _KeptPrefixes.collect(level.filter(F.col("docs") >= min_documents), size)
+    counts = store(_count(docs, ["lang", "source"], None, prefixes), "term-counts")
+    terms = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+    terms = store(terms.filter(F.col("docs") >= min_documents).select("lang", "term", "n"), "kept-terms")
+    counts = counts.join(terms.withColumnRenamed("n", "lang_n"), ["lang", "term"])
+    counts = counts.select("lang", "source", F.col("term").cast("string").alias("term"), "n", "lang_n")
+    return terms, store(counts, "kept-counts")
 
 
-def _share(n: Column) -> Column:
+def _share(n: Column, total: str = "total") -> Column:
     """The smoothed share of a term that occurs n times among all occurrences (total) of all kept terms (terms)."""
     wide = lambda column: column.cast("decimal(28,0)")
-    parts = F.call_function("div", wide(n + 1) * F.lit(SHARE_UNIT), wide(F.greatest(F.col("total") + F.col("terms"), F.lit(1))))
+    parts = F.call_function("div", wide(n + 1) * F.lit(SHARE_UNIT), wide(F.greatest(F.col(total) + F.col("terms"), F.lit(1))))
     return parts + 1
 
 
@@ -239,19 +249,18 @@ def audit_source_divergence(
     """
     text = lambda name, alias: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(alias)
     docs = docs.select(text(lang_col, "lang"), text(source_col, "source"), text(text_col, "text"))
-    counts = store(count_kept_terms(docs, min_documents), "kept-terms")
-    by_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
-    langs = by_lang.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("total"))
+    terms, counts = count_kept_terms(docs, min_documents)
+    langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sources = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
-    sources = store(sources.join(langs.select("lang", "terms"), "lang", "left").na.fill(0), "term-sources")
+    sources = store(sources.join(langs, "lang", "left").na.fill(0), "term-sources")
 
-    whole = by_lang.join(langs, "lang").select("lang", "term", _share(F.col("n")).alias("q"))
-    own = counts.join(sources, ["lang", "source"]).select("lang", "source", "term", _share(F.col("n")).alias("p"))
+    p, q = _share(F.col("n")).alias("p"), _share(F.col("lang_n"), "lang_total").alias("q")
+    typical = counts.join(sources, ["lang", "source"]).select("lang", "source", F.col("term").alias("item"), p, q)
     excess = F.call_function("div", (F.col("p") - F.col("q")) * (F.col("p") - F.col("q")), F.col("q"))
-    terms = own.join(whole, ["lang", "term"]).filter("p > q").select("lang", "source", F.col("term").alias("item"), excess.alias("value"))
+    typical = typical.filter("p > q").select("lang", "source", "item", excess.alias("value"))
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
-    terms = terms.withColumn("rank", rank).filter(F.col("rank") <= top_terms)
+    typical = typical.withColumn("rank", rank).filter(F.col("rank") <= top_terms)
     pairs = _compare_sources(counts, sources).withColumn("rank", rank)
     order = ["lang", "source", "part", "item", "value", "rank"]
-    return pairs.withColumn("part", F.lit("pair")).select(order).unionByName(terms.withColumn("part", F.lit("term")).select(order))
+    return pairs.withColumn("part", F.lit("pair")).select(order).unionByName(typical.withColumn("part", F.lit("term")).select(order))
