@@ -21,7 +21,6 @@ import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 # Contractions, words, numbers and other signs, each with a blank before it, and white space.
@@ -32,7 +31,7 @@ _FIRST_CHARACTER = 0x100
 _TO_CHARACTERS = {byte: _FIRST_CHARACTER + byte for byte in range(256)}
 _TO_BYTES = {character: byte for byte, character in _TO_CHARACTERS.items()}
 
-_KNOWN_PRETOKENS = 1 << 18
+_KNOWN_PRETOKENS = 1 << 17
 _LONGEST_KNOWN = 64
 # Longer texts are cut into segments of about this many characters, for bounded memory.
 _SEGMENT = 1 << 20
@@ -94,8 +93,8 @@ def read_vocabulary(path: str) -> list[bytes]:
     return tokens
 
 
-class BytePairCodec:
-    """Encodes and decodes single texts; made once in each Python worker."""
+class BytePairEncoder:
+    """Encodes single texts; made once in each Python worker."""
 
     def __init__(self, model: bytes, pattern: str):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -105,10 +104,6 @@ class BytePairCodec:
         merged = self.model.encode(pieces, num_threads=1)
         self.whole = {piece: [i] for i, (piece, ids) in enumerate(zip(pieces, merged)) if ids != [i]}
         self.known: dict[str, bytes] = {}
-        tokens = [piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces]
-        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self.token_ends = np.cumsum([len(token) for token in tokens])
-        self.token_sizes = np.diff(self.token_ends, prepend=0)
 
     def _encode_pretokens(self, pretokens: list[str]) -> dict[str, bytes]:
         """The ids of each pre-token, as the bytes of 32-bit integers, which are quick to join."""
@@ -141,20 +136,13 @@ class BytePairCodec:
                 del self.known[long]
         return np.frombuffer(b"".join(parts), np.int32)
 
-    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all ids in a row, and where each id's bytes end."""
-        sizes = self.token_sizes[ids]
-        ends = np.cumsum(sizes)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.token_ends[ids] - ends, sizes)
-        return self.token_bytes[at], ends
-
 
 _WORD_END = regex.compile(r"(?<=\S)\s")
 
 
 @lru_cache(maxsize=2)
-def _codec(model: bytes, pattern: str) -> BytePairCodec:
-    return BytePairCodec(model, pattern)
+def _encoder(model: bytes, pattern: str) -> BytePairEncoder:
+    return BytePairEncoder(model, pattern)
 
 
 def encode_texts(text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
@@ -167,8 +155,8 @@ def encode_texts(text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN
 
     @arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        codec = _codec(model, pattern)
-        rows = [codec.encode(value.as_py() or "") for value in column]
+        encoder = _encoder(model, pattern)
+        rows = [encoder.encode(value.as_py() or "") for value in column]
         offsets = np.concatenate([[0], np.cumsum([len(row) for row in rows])]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
 
@@ -177,15 +165,19 @@ def encode_texts(text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN
 
 def decode_ids(ids: Column, tokens: list[bytes]) -> Column:
     """The bytes that arrays of token ids stand for; UTF-8 text if they came from one. Null arrays give no bytes."""
-    model = sentencepiece_model(tokens)
+    token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+    sizes = np.array([len(token) for token in tokens])
+    starts = np.cumsum(sizes) - sizes
 
     @arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
-        codec = _codec(model, SPLIT_PATTERN)
         rows = []
         for value in column:
-            data, _ = codec.decode(np.asarray(value.values, np.int64) if value.is_valid else np.zeros(0, np.int64))
-            rows.append(data.tobytes())
+            row = value.values.to_numpy() if value.is_valid else np.zeros(0, np.int32)
+            size = sizes[row]
+            ends = np.cumsum(size)
+            at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[row] - ends + size, size)
+            rows.append(token_bytes[at].tobytes())
         return pa.array(rows, pa.binary())
 
-    return decode(F.coalesce(ids, F.array().cast("array<int>")))
+    return decode(ids)
