@@ -11,6 +11,8 @@ Jobs that score claims also take thresholds, filters and a claims CSV:
 
     python -m claimsieve publish_employer_report_packs /data/tables /data/packs \\
         --claims-csv /data/claims.csv --employers EMP000001 EMP000002 --z-threshold 3
+
+employer_options and label_summary take a claims CSV alone.
 """
 
 from __future__ import annotations
@@ -56,11 +58,15 @@ def main(argv: list[str] | None = None) -> int:
     job = getattr(module, args.job)
     options = {f.name: getattr(args, f.name) for f in fields(Screening) if getattr(args, f.name) is not None}
     accepted = inspect.signature(job).parameters
-    if options and "screening" not in accepted:
-        parser.error(f"{args.job} takes no screening options")
     if "employers" in options:
         options["employers"] = tuple(options["employers"])
-    extra = {"screening": Screening(**options)} if options else {}
+    if options and "screening" in accepted:
+        extra = {"screening": Screening(**options)}
+    elif options.keys() <= accepted.keys():
+        extra = options
+    else:
+        refused = ", ".join(sorted(options.keys() - accepted.keys()))
+        parser.error(f"{args.job} takes no screening options like these: {refused}")
     spark = SparkSession.builder.appName(f"claimsieve {args.job}").getOrCreate()
     if "target" in accepted:  # the job publishes its tables itself
         job(spark, args.tables_dir, target=args.output, **extra)

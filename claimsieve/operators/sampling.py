@@ -1,7 +1,8 @@
 """Seeded samples of an exact size, the same for the same seed on any partitioning.
 
 Copies of identical rows are numbered, and every row gets a 64-bit hash of the
-seed, its values and its number, so each copy is a candidate of its own. A
+seed, its values and its number, so each copy is a candidate of its own. Only
+rows that really repeat are moved for the numbering. A
 sample of size n is the n rows first in hash order: rows are counted per hash
 bucket, buckets wholly below the cut-off are kept, and only the one boundary
 bucket is ranked, so no task ever sorts the whole table.
@@ -14,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsieve.functions.joins import broadcast_if_small, keep
+
 # The top bits of the row hash used as bucket number.
 BUCKET_BITS = 20
 
@@ -25,9 +28,23 @@ def number_copies(df: DataFrame) -> DataFrame:
     """df with a column _copy that numbers identical rows from 1.
 
     Which copy gets which number makes no difference, so results that use the
-    number are the same on any partitioning.
+    number are the same on any partitioning. Row hashes are counted first, and
+    only rows whose hash repeats are numbered. They are numbered within each
+    partition they lie in, from where the partitions before it end, so a row
+    with millions of copies is not brought into one task.
     """
-    return df.withColumn(COPY, F.row_number().over(Window.partitionBy(*df.columns).orderBy(F.lit(0))))
+    keyed = df.withColumn("_key", F.xxhash64(*df.columns))
+    repeated = broadcast_if_small(keyed.groupBy("_key").count().where("count > 1").select("_key"))
+    if repeated.isEmpty():
+        return df.withColumn(COPY, F.lit(1).cast("long"))
+    single = keyed.join(repeated, "_key", "left_anti").withColumn(COPY, F.lit(1).cast("long"))
+    copies = keep(keyed.join(repeated, "_key", "left_semi").withColumn("_part", F.spark_partition_id()))
+    counts = copies.groupBy("_key", "_part").agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("_key").orderBy("_part")) - F.col("_n")
+    place = F.row_number().over(Window.partitionBy("_key", "_part").orderBy(F.lit(0)))
+    copies = copies.withColumn("_place", place).join(counts.select("_key", "_part", before.alias("_before")), ["_key", "_part"])
+    copies = copies.withColumn(COPY, F.col("_before") + F.col("_place"))
+    return single.select(*df.columns, COPY).unionByName(copies.select(*df.columns, COPY))
 
 
 def row_hash(numbered: DataFrame, seed: int, salt: str = "sample") -> Column:
@@ -94,7 +111,7 @@ def audit_sample_flagged(scored: DataFrame, n: int = 50, seed: int = 42) -> Data
     from claimsieve.operators.reports import FLAGGED_CLAIM_COLUMNS
 
     cols = list(FLAGGED_CLAIM_COLUMNS)
-    flagged = scored.where(F.col("is_flagged")).select(*cols)
+    flagged = keep(scored.where(F.col("is_flagged")).select(*cols))  # read several times below
     numbered = number_copies(flagged)
     keyed = numbered.withColumn("_h", row_hash(numbered, seed, "audit"))
     w = Window.partitionBy("flag_reasons").orderBy(

@@ -4,6 +4,7 @@ Each job takes a SparkSession and the folder holding the tables, reads the
 tables it needs with their declared schemas, and returns a lazy DataFrame.
 Jobs that score claims and filter them also take a Screening: thresholds, an
 employer list, a flag filter, and a claims CSV to read instead of the table.
+Others that such a CSV is enough for take its path alone.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from claimsieve.operators import (
 )
 from claimsieve.plans import report_packs, stored
 from claimsieve.plans.publish import publish
-from claimsieve.plans.screening import DEFAULT, Screening
+from claimsieve.plans.screening import DEFAULT, Screening, choose_claims
 from claimsieve.plans.workspace import job_folder
 from claimsieve.schema import CLAIMS_SCHEMA, SCORED_SCHEMA
 from claimsieve.sources import claim_files
@@ -122,9 +123,9 @@ def filter_claims(spark: SparkSession, tables_dir: str, screening: Screening = D
     return _view(spark, tables_dir, screening)
 
 
-def employer_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct employers for the filter list."""
-    return reports.employer_options(read_claims(spark, tables_dir))
+def employer_options(spark: SparkSession, tables_dir: str, claims_csv: str | None = None) -> DataFrame:
+    """Distinct employers for the filter list, of the claims table or a claims CSV."""
+    return reports.employer_options(choose_claims(spark, tables_dir, claims_csv))
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str, screening: Screening = DEFAULT) -> DataFrame:
@@ -189,9 +190,9 @@ def evaluate_flags(spark: SparkSession, tables_dir: str, screening: Screening =
     return evaluation.evaluate_flags(_scored(spark, tables_dir, screening))
 
 
-def label_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prevalence of the planted label."""
-    return evaluation.label_summary(read_claims(spark, tables_dir))
+def label_summary(spark: SparkSession, tables_dir: str, claims_csv: str | None = None) -> DataFrame:
+    """Prevalence of the planted label in the claims table or a claims CSV."""
+    return evaluation.label_summary(choose_claims(spark, tables_dir, claims_csv))
 
 
 def evaluate_rules_separately(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,12 +315,17 @@ def materialize_scored_claims(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def score_and_publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dashboard job with default filters; returns the published flagged claims."""
+def score_and_publish_reports(
+    spark: SparkSession, tables_dir: str, screening: Screening = DEFAULT, target: str | None = None
+) -> DataFrame:
+    """The dashboard job: all reports under the chosen thresholds and filters; returns the flagged claims."""
     return stored.score_and_publish_reports(
         spark,
-        read_claims(spark, tables_dir),
-        job_folder(spark, "score_and_publish_reports", tables_dir),
+        screening.claims(spark, tables_dir),
+        target or job_folder(spark, "score_and_publish_reports", tables_dir),
+        screening.employers,
+        screening.only_flagged,
+        **screening.thresholds(),
     )
 
 

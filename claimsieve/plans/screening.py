@@ -12,6 +12,11 @@ from claimsieve.sources.csv_files import read_claims_csv
 from claimsieve.sources.tables import read_claims
 
 
+def choose_claims(spark: SparkSession, tables_dir: str, claims_csv: str | None = None) -> DataFrame:
+    """The claims of a CSV file or folder if one is given, else the claims table."""
+    return read_claims_csv(spark, claims_csv) if claims_csv else read_claims(spark, tables_dir)
+
+
 @dataclass(frozen=True)
 class Screening:
     """Rule thresholds, report filters and an optional claims CSV to read instead of the claims table.
@@ -29,13 +34,15 @@ class Screening:
     claims_csv: str | None = None
 
     def claims(self, spark: SparkSession, tables_dir: str) -> DataFrame:
-        return read_claims_csv(spark, self.claims_csv) if self.claims_csv else read_claims(spark, tables_dir)
+        return choose_claims(spark, tables_dir, self.claims_csv)
+
+    def thresholds(self) -> dict[str, float]:
+        """The rule thresholds, named as score_claims takes them."""
+        return {name: getattr(self, name) for name in ("z_threshold", "iqr_multiplier", "window_days", "min_claims")}
 
     def score(self, claims: DataFrame) -> DataFrame:
         """All claims, scored with the chosen thresholds."""
-        return scoring.score_claims(
-            claims, self.z_threshold, self.iqr_multiplier, self.window_days, self.min_claims
-        )
+        return scoring.score_claims(claims, **self.thresholds())
 
     def narrow(self, scored: DataFrame) -> DataFrame:
         """The scored claims that the filters keep."""

@@ -35,16 +35,17 @@ def score_and_publish_reports(
     target: str,
     employers: Sequence[str] = (),
     only_flagged: bool = False,
+    **thresholds,
 ) -> DataFrame:
     """The dashboard job: score once, publish filtered reports and the unfiltered evaluation.
 
-    Under target it writes scored_claims, then kpi_summary, category_summary,
+    thresholds are those of score_claims. Under target it writes scored_claims, then kpi_summary, category_summary,
     top_providers, amount_distribution and flagged_claims under the filters,
     and employer_options and evaluate_flags over the whole table. Every
     report reads the stored scores. Returns the published flagged_claims.
     """
     base = target.rstrip("/")
-    scored = materialize_scored_claims(spark, claims, f"{base}/scored_claims")
+    scored = materialize_scored_claims(spark, claims, f"{base}/scored_claims", **thresholds)
     filtered = reports.filter_claims(scored, employers, only_flagged)
     published = {
         "kpi_summary": reports.kpi_summary(filtered),

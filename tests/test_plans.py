@@ -5,8 +5,10 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from claimsieve.functions import joins
-from claimsieve.operators import frequency_rule, reports, scoring
+from claimsieve.operators import frequency_rule, reports, sampling, scoring
 from claimsieve.sources.tables import read_claims
 from tests.support import tables_dir
 
@@ -36,6 +38,17 @@ def test_frequency_window_runs_over_daily_counts(spark):
     assert "partial_count" in plan
 
 
+def test_only_repeated_rows_are_moved_to_number_copies(spark):
+    claims = read_claims(spark, tables_dir("odd"))
+    numbered = sampling.number_copies(claims)
+    moved = [line for line in plan_text(numbered).splitlines() if "hashpartitioning" in line]
+    assert moved and not any("claim_id" in line or "patient_id" in line for line in moved)
+    times = claims.groupBy(*claims.columns).count()
+    highest = numbered.groupBy(*claims.columns).agg(F.max("_copy").alias("count"), F.count_distinct("_copy").alias("numbers"))
+    assert highest.where("count != numbers").isEmpty()
+    assert highest.drop("numbers").exceptAll(times).isEmpty() and times.count() == highest.count()
+
+
 def test_filters_reach_the_scan_of_a_report(spark):
     claims = read_claims(spark, tables_dir("sf0.01"))
     scored = scoring.score_claims(claims)

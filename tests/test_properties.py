@@ -156,6 +156,18 @@ def test_bursts_are_caught_by_the_frequency_rule(spark):
     assert caught.where(~F.col("flagged_frequency")).count() == 0
 
 
+def test_burst_claims_can_name_any_provider(spark):
+    d = tables_dir("sf0.001")
+    row = read_claims(spark, d).where("patient_id is not null").first().asDict()
+    claims = spark.createDataFrame([{**row, "claim_id": f"C{k}", "provider_id": f"P{k}"} for k in range(1_000)], CLAIMS_SCHEMA)
+    out = labeling.inject_visit_bursts(
+        claims, read_patients(spark, d), read_diagnosis_costs(spark, d), n_patients=30, sizes=(4, 4), seed=4
+    )
+    new = out.where(F.col("claim_id").startswith("CLM")).select("provider_id")
+    assert new.count() == 120
+    assert new.distinct().count() > 100  # 113 are expected of 120 draws from 1,000
+
+
 def test_build_labeled_claims_plants_every_pattern(spark):
     costs = read_diagnosis_costs(spark, tables_dir("sf0.001"))
     built = labeling.build_labeled_claims(spark, costs, n_claims=4000, seed=3)

@@ -55,6 +55,29 @@ def test_reports_take_thresholds_filters_and_a_csv(spark, claims, scratch_dir):
     assert_same_rows(read_current(spark, out).toPandas(), expected.toPandas())
 
 
+def test_dashboard_job_takes_thresholds_filters_and_a_csv(spark, claims, scratch_dir):
+    csv, out = os.path.join(scratch_dir, "claims.csv"), os.path.join(scratch_dir, "dashboard")
+    write_claims_csv(claims, csv)
+    chosen = largest_employers(claims, 2)
+    options = ["--claims-csv", csv, "--employers", *chosen, "--z-threshold", "1.5", "--min-claims", "3", "--only-flagged"]
+    assert main(["score_and_publish_reports", "/no/tables", out, *options]) == 0
+    scored = scoring.score_claims(claims, z_threshold=1.5, min_claims=3).cache()
+    for name in REPORTS:
+        expected = getattr(reports, name)(reports.filter_claims(scored, chosen, only_flagged=True))
+        assert_same_rows(read_current(spark, f"{out}/{name}").toPandas(), expected.toPandas())
+    assert_same_rows(read_current(spark, f"{out}/evaluate_flags").toPandas(), evaluation.evaluate_flags(scored).toPandas())
+
+
+@pytest.mark.parametrize("job", ["employer_options", "label_summary"])
+def test_jobs_that_need_claims_only_take_a_csv(spark, claims, scratch_dir, job):
+    csv, out = os.path.join(scratch_dir, "claims.csv"), os.path.join(scratch_dir, job)
+    few = claims.limit(50).cache()
+    write_claims_csv(few, csv)
+    assert main([job, "/no/tables", out, "--claims-csv", csv]) == 0
+    expected = {"employer_options": reports.employer_options, "label_summary": evaluation.label_summary}[job](few)
+    assert_same_rows(read_current(spark, out).toPandas(), expected.toPandas())
+
+
 def test_jobs_without_scores_refuse_screening_options(capsys):
     with pytest.raises(SystemExit):
         main(["label_summary", "/no/tables", "/no/output", "--only-flagged"])
