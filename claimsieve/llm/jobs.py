@@ -105,11 +105,14 @@ def assign_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive all pages as WARC files and list the records as read back from the files."""
+    """Archive all pages as WARC files and list the records as read back from the files.
+
+    Damaged byte ranges are logged in a table beside the archives.
+    """
     path = f"{shared_root(spark)}/claimsieve/archives/{uuid.uuid4().hex}"
     warc.write_archives(read_table(spark, tables_dir, "pages"), path)
     page = lambda column: F.regexp_extract(column, "^urn:page:(.+)$", 1).cast("long")
-    return warc.read_archives(spark, path, with_payload=False).filter("problem is null").select(
+    return warc.salvage_archives(spark, path, f"{path}-quarantine", with_payload=False).select(
         page("record_id").alias("page_id"),
         "payload_bytes",
         "payload_digest",

@@ -25,8 +25,11 @@ from pyspark.sql import functions as F
 
 from claimsieve.llm.stored import store
 
-# Keeps archive files small enough to be read whole by one task.
+# Keeps archive files small enough to be read whole by one task: so many records of up to
+# SMALL_PAGE_BYTES, half as many of up to twice the size, and so on, so 250 MB at most.
+# A larger page has a file of its own.
 RECORDS_PER_FILE = 5_000
+SMALL_PAGE_BYTES = 50_000
 
 _END = "\r\n\r\n"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -62,7 +65,8 @@ def write_archives(
     largest id becomes a response record and the others revisit it; rows that
     repeat this id are responses too. Records are named ``urn:page:`` and the id.
     A null html is an empty payload, a null url leaves out its header, and a
-    null id is written as an empty one.
+    null id is written as an empty one. Large pages are written to files of their own with few
+    records each, in one more pass over the pages for each size that occurs.
     """
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(
@@ -103,8 +107,14 @@ def write_archives(
         header("Content-Length", F.octet_length("block").cast("string")),
         F.concat(F.lit("\r\n"), "block"),
     )
-    rows = rows.withColumn("block", block).select(record.alias("value"))
-    rows.write.option("lineSep", _END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    doublings = lambda size: F.greatest(F.ceil(F.log2(F.greatest(size, F.lit(1)) / SMALL_PAGE_BYTES)), F.lit(0))
+    sizes = pages.select(doublings(F.octet_length(html)).alias("size")).distinct().collect()  # at most 16
+    rows, mode = rows.withColumn("block", block), "errorifexists"
+    for size in sorted(row["size"] for row in sizes) or [0]:
+        written = rows.filter(doublings(F.col("bytes")) == size).select(record.alias("value"))
+        most = max(RECORDS_PER_FILE >> size, 1)
+        written.write.mode(mode).option("lineSep", _END).option("maxRecordsPerFile", most).text(path)
+        mode = "append"
 
 
 def _headers(lines: bytes) -> dict[str, str]:
@@ -279,8 +289,8 @@ _ROWS_AT_ONCE = 500
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """Every record of the archive files below path, plain or in gzip members of one or more records.
 
-    Rows with a problem are byte ranges that hold anything but valid records:
-    write them to a quarantine log. All other columns but file, offset and length are
+    Rows with a problem are byte ranges that hold anything but valid records;
+    salvage_archives logs them. All other columns but file, offset and length are
     null there. Each file is read whole by one task, so files should stay in the
     hundreds of megabytes. An empty file has no rows.
     """
@@ -302,3 +312,15 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     columns = ", ".join(f"`{name}` {kinds[_FIELDS[name]]}" for name in names)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(parse, columns)
+
+
+def salvage_archives(spark: SparkSession, path: str, quarantine: str, with_payload: bool = True) -> DataFrame:
+    """The valid records of the archive files below path, after logging every other byte range.
+
+    The table at the path quarantine gets one row per damaged range: file,
+    offset, length and problem. Archives are read once for both.
+    """
+    rows = store(read_archives(spark, path, with_payload), "archive-records")
+    damaged = rows.filter(F.col("problem").isNotNull())
+    damaged.select("file", "offset", "length", "problem").write.mode("append").parquet(quarantine)
+    return rows.filter(F.col("problem").isNull()).drop("problem")
