@@ -1,6 +1,7 @@
 """Finds license notices in texts by an exact set-similarity join with notice templates.
 
-Texts are cut into overlapping blocks of words. A block matches a template when
+Texts are cut into overlapping blocks of words, long enough for each template
+to lie wholly in one wherever it stands. A block matches a template when
 it holds at least 9 in 10 of the template's distinct words. Words are ordered
 by how rare they are in the whole corpus. A matching block must hold one of the
 few rarest words of the template (prefix filter), must be long enough (length
@@ -36,8 +37,8 @@ TEMPLATES = (
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 )
 CONTAINMENT = 0.9
-# A notice of up to 33 words lies wholly in one block.
-BLOCK_WORDS = 64
+# Blocks start at every so many words, and hold twice as many. For longer templates both are doubled
+# until a step is no shorter than the template.
 BLOCK_STEP = 32
 
 _FILTER_BITS = 16
@@ -81,12 +82,17 @@ class NoticeTemplate:
     label: str
     words: np.ndarray  # distinct, the rarest first
     needed: int
+    step: int
 
     @staticmethod
     def build(label: str, text: str, frequency: dict[int, int], containment: float) -> NoticeTemplate:
-        words = sorted({int(h) for h in _word_hashes(text)}, key=lambda h: (frequency.get(h, 0), h))
+        hashes = _word_hashes(text)
+        words = sorted({int(h) for h in hashes}, key=lambda h: (frequency.get(h, 0), h))
         needed = max(int(np.ceil(containment * len(words) - 1e-9)), 1)
-        return NoticeTemplate(label, np.array(words, np.uint64), needed)
+        step = BLOCK_STEP
+        while step < len(hashes):
+            step *= 2
+        return NoticeTemplate(label, np.array(words, np.uint64), needed, step)
 
     @property
     def prefix(self) -> np.ndarray:
@@ -108,8 +114,8 @@ class NoticeTemplate:
 
 class _Scanner:
     def __init__(self, templates: list[NoticeTemplate], phrases: dict[str, str]):
-        self.templates = templates
-        self.prefixes = np.unique(np.concatenate([np.zeros(0, np.uint64), *[t.prefix for t in templates]]))
+        self.templates = {step: [t for t in templates if t.step == step] for step in sorted({t.step for t in templates})}
+        self.prefixes = {step: np.unique(np.concatenate([t.prefix for t in same])) for step, same in self.templates.items()}
         self.phrases = [(_word_hashes(phrase), label) for phrase, label in phrases.items()]
 
     def phrase_places(self, words: Words) -> list[tuple[int, int, str]]:
@@ -126,16 +132,17 @@ class _Scanner:
 
     def notices(self, words: Words) -> list[tuple[int, int, str, float]]:
         """(row, first word of the block, label, containment) of each matching block."""
-        at = _find_any(words.hashes, self.prefixes)
-        row = np.searchsorted(words.row_first, at, "right") - 1
-        block = (at - words.row_first[row]) // BLOCK_STEP
         found = []
-        for r, b in sorted({(int(r), int(b) - back) for r, b in zip(row, block) for back in (0, 1) if b >= back}):
-            start = words.row_first[r] + b * BLOCK_STEP
-            hashes = words.hashes[start : min(start + BLOCK_WORDS, words.row_first[r + 1])]
-            for template in self.templates:
-                if share := template.contained(hashes):
-                    found.append((r, b * BLOCK_STEP, template.label, share))
+        for step, templates in self.templates.items():
+            at = _find_any(words.hashes, self.prefixes[step])
+            row = np.searchsorted(words.row_first, at, "right") - 1
+            block = (at - words.row_first[row]) // step
+            for r, b in sorted({(int(r), int(b) - back) for r, b in zip(row, block) for back in (0, 1) if b >= back}):
+                start = words.row_first[r] + b * step
+                hashes = words.hashes[start : min(start + 2 * step, words.row_first[r + 1])]
+                for template in templates:
+                    if share := template.contained(hashes):
+                        found.append((r, b * step, template.label, share))
         return found
 
     def scan(self, chunk: TextChunk) -> list[dict]:

@@ -131,7 +131,7 @@ def test_license_blocks_equal_a_full_comparison(spark):
     for row in licenses.scan_licenses(docs).collect():
         words, expected = split(texts[row.doc_id]), set()
         for start in range(0, len(words), licenses.BLOCK_STEP):
-            block = set(words[start : start + licenses.BLOCK_WORDS])
+            block = set(words[start : start + 2 * licenses.BLOCK_STEP])
             for label, template in licenses.TEMPLATES:
                 wanted = set(split(template))
                 if len(wanted & block) >= licenses.CONTAINMENT * len(wanted):
@@ -142,6 +142,19 @@ def test_license_blocks_equal_a_full_comparison(spark):
         assert sum(p.label == "mit" for p in row.phrases) == phrases
 
 
+@pytest.mark.parametrize("length", [33, 160, 1_500])
+def test_long_notices_are_found_at_any_position(spark, length):
+    draw = random.Random(length)
+    notice = [f"term{draw.randrange(700)}" for _ in range(length)]  # made-up words for a license text
+    changed = [word if k % 25 else "other" for k, word in enumerate(notice)]
+    near_miss = [word if word[-1] > "1" else "other" for word in notice]
+    rows = [(start, "filler " * start + " ".join(changed if start % 2 else notice) + " end" * (start % 5)) for start in range(0, 2 * length, 7)]
+    docs = spark.createDataFrame([*rows, (-1, " ".join(near_miss)), (-2, None)], "doc_id long, text string")
+    templates = (("long", " ".join(notice)), *licenses.TEMPLATES)
+    found = {row.doc_id: {notice.label for notice in row.notices} for row in licenses.scan_licenses(docs, templates=templates).collect()}
+    assert found == {start: {"long"} for start, _ in rows} | {-1: set(), -2: set()}
+
+
 def test_masks_find_every_pair_of_replaced_words():
     span = decontamination.WINDOW_WORDS
     for replaced in itertools.combinations(range(span), span - decontamination.EQUAL_WORDS):
