@@ -131,10 +131,10 @@ def plan_mix(
 
 def count_uses(drawn: DataFrame, plan: DataFrame) -> DataFrame:
     """Add source_size, target and uses, the number of times each document is taken."""
-    plan = plan.withColumnRenamed("source", "_name")
+    plan = plan.withColumnsRenamed({"source": "_name", "passes": "_passes", "cut": "_cut"})
     joined = drawn.drop("source_size", "target").join(plan, F.col("_source").eqNullSafe(F.col("_name")), "left")
-    uses = F.col("passes") + (F.col("_draw") <= F.col("cut")).cast("long")
-    return joined.withColumn("uses", uses).drop("_name", "_source", "_draw", "passes", "cut")
+    uses = F.col("_passes") + (F.col("_draw") <= F.col("_cut")).cast("long")
+    return joined.withColumn("uses", uses).drop("_name", "_source", "_draw", "_passes", "_cut")
 
 
 def mix_sources(

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import os
 import random
 from collections import defaultdict
 
@@ -81,7 +82,8 @@ def sized_documents(spark, rows=400):
 
 
 def test_mix_meets_its_targets(spark):
-    docs = sized_documents(spark).withColumn("target", F.lit("clash"))
+    names = {name: F.lit("clash") for name in ("target", "passes", "cut", "rest", "last")}
+    docs = sized_documents(spark).withColumns(names)
     rows = mixing.mix_sources(docs).collect()
     taken, size, target = defaultdict(int), defaultdict(int), {}
     for row in rows:
@@ -159,6 +161,34 @@ def test_archives_round_trip(spark, scratch_dir):
             assert row.record_type == "response" and bytes(row.payload).decode() == (html or "")
 
 
+def test_large_pages_have_files_of_their_own(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(warc, "RECORDS_PER_FILE", 8)
+    monkeypatch.setattr(warc, "SMALL_PAGE_BYTES", 1_000)
+    pages = [(k, "u", f"{k} " + "x" * size) for k, size in enumerate([10] * 20 + [1_500] * 8 + [9_000] * 3)]
+    docs = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(docs, f"{scratch_dir}/warc")
+    rows = warc.read_archives(spark, f"{scratch_dir}/warc").select("file", "payload").collect()
+    assert sorted(bytes(row.payload).decode() for row in rows) == sorted(html for _, _, html in pages)
+    sizes = defaultdict(list)
+    for row in rows:
+        sizes[row.file].append(len(row.payload))
+    assert sorted(map(len, sizes.values())) == [1, 1, 1, 4, 4, 4, 8, 8]
+    assert all(sum(size) <= 9_100 for size in sizes.values())
+
+
+def test_damaged_ranges_are_logged(spark, scratch_dir):
+    parts = [record(k, b"body %d " % k * 50) for k in range(4)]
+    parts[1] = parts[1].replace(b"Content-Length", b"Content-Width!")  # deliberately corrupted
+    os.makedirs(f"{scratch_dir}/warc")
+    for name, content in (("a.warc", b"".join(parts)), ("b.warc", parts[0] + b"tail"), ("c.warc", b"")):
+        with open(f"{scratch_dir}/warc/{name}", "wb") as file:
+            file.write(content)
+    found = warc.salvage_archives(spark, f"{scratch_dir}/warc", f"{scratch_dir}/gaps")
+    assert sorted(row.record_id for row in found.collect()) == ["urn:r:0", "urn:r:0", "urn:r:2", "urn:r:3"]
+    gaps = {(os.path.basename(row.file), row.offset, row.length) for row in spark.read.parquet(f"{scratch_dir}/gaps").collect()}
+    assert gaps == {("a.warc", len(parts[0]), len(parts[1])), ("b.warc", len(parts[0]), 4)}
+
+
 def record(number, body):
     return b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:r:%d>\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (number, len(body), body)
 
@@ -237,5 +267,22 @@ def test_pipeline_on_odd_rows(spark, scratch_dir):
                 assert current.columns == before.columns
         if table is docs:
             assert counts[:3] == [31, 20, 19] and counts[3] == counts[4] > 19
+            assert set(before.columns) < set(current.columns)
         else:
             assert counts == [0] * 5
+
+
+def test_a_shard_can_be_read_alone(spark, scratch_dir):
+    import corpus_pipeline
+
+    words = [" ".join(f"w{(k * 7919 + i * i) % 5_003}" for i in range(60)) for k in range(40)]
+    rows = [(k, text, f"s{k % 3}", "en") for k, text in enumerate(words)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    spark.createDataFrame([(1, words[3])], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    result = corpus_pipeline.run(spark, scratch_dir)
+    folder = os.path.dirname(os.path.dirname(result.inputFiles()[0])).removeprefix("file:")
+    alone = spark.read.parquet(f"{folder}/shard=5").collect()
+    assert alone and [row.slot for row in alone] == list(range(len(alone)))
+    assert all(row.text == words[row.doc_id] for row in alone)
+    assert sorted(row.doc_id for row in alone) == sorted(row.doc_id for row in result.filter("shard = 5").collect())
