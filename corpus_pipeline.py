@@ -9,7 +9,8 @@ and benchmark. Each stage takes the documents that the one before it kept:
 4. mixing: repeats or drops documents until each source has its target share;
 5. sharding: deals the result into shards of near equal bytes.
 
-Documents may carry further columns of any name; all stages but the last return
+The result holds whole documents in one folder per shard, in the order of their
+slots, so a trainer can read the folder ``shard=5`` alone. Documents may carry further columns of any name; all stages but the last return
 them unchanged. An empty table passes through as an empty table.
 """
 
@@ -62,8 +63,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The shard of each document and its place in the shard."""
-    return sharding.assign_shards(docs, shards=READERS, target_bytes=SHARD_BYTES)
+    """The documents with size, text_crc32, shard and slot; columns of these names are replaced."""
+    # The mix repeats documents, so each row gets a number of its own, which storing it fixes.
+    numbered = docs.drop("size", "text_crc32", "shard", "slot").withColumn("_row", F.monotonically_increasing_id())
+    numbered = store(numbered, "numbered-documents")
+    places = sharding.assign_shards(numbered, shards=READERS, target_bytes=SHARD_BYTES, id_col="_row")
+    # Both sides grow with the corpus, so the join is a shuffle join at every size.
+    return numbered.join(places.hint("merge"), "_row").drop("_row")
 
 
 STAGES = [
@@ -78,6 +84,8 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents table; every result is written before the next stage reads it."""
     docs = read_table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in STAGES[:-1]:
         docs = store(stage(spark, docs, tables_dir), name.replace(" ", "-"))
-    return docs
+    name, stage = STAGES[-1]
+    shards = stage(spark, docs, tables_dir).repartition("shard").sortWithinPartitions("shard", "slot")
+    return store(shards, name, partition_by=["shard"])
