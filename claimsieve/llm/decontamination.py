@@ -1,24 +1,28 @@
 """Finds benchmark passages in training texts, also where some words were replaced.
 
 Words are compared without case or punctuation. Two fixed masks pick six words
-each out of eight or nine neighbours and ignore the rest. Equal masked words in
-a text and in a benchmark item give a hit; around it the text and the item are
-compared word by word. A passage counts as leaked when some run of 13 words
-agrees in at least 11. The masks miss no such run: whichever two words of 13
-are replaced, one of the masks fits between them. Items of under 13 words leak
-only as a whole: all their words must stand in the text in the same order.
+each out of eight or nine neighbours and ignore the rest. The masked words of
+texts and benchmark items are hashed and joined, and each pair of a text and an
+item that share a hash is compared word by word around every place where they
+agree. A passage counts as leaked when some run of 13 words agrees in at least
+11. The masks miss no such run: whichever two words of 13 are replaced, one of
+the masks fits between them. Items of under 13 words leak only as a whole: all
+their words must stand in the text in the same order.
+
+Of the texts' hashes only those that some item may share are shuffled.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
+from claimsieve.llm.marks import BITS, collect_marks, is_marked
+from claimsieve.llm.stored import store
 from claimsieve.llm.textarrays import (
     LOWER_ALPHANUMERIC,
     TextChunk,
@@ -32,11 +36,12 @@ from claimsieve.llm.textarrays import (
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
 WINDOW_WORDS = 13
 EQUAL_WORDS = 11
-# Benchmark text held by each task at a time; larger benchmarks are searched in several passes.
-MAX_BENCHMARK_BYTES = 16 << 20
 
-_FILTER_BITS = 20
-_OVERLAPS = "array<struct<item_id: long, start: long, item_start: long, words: long, equal_words: long>>"
+# Texts that share a hash are dealt to so many tasks.
+_SALTS = 16
+# Words compared at a time.
+_COMPARED = 1 << 22
+_OVERLAP = ("start", "item_start", "words", "equal_words")
 
 
 def _words(chunk: TextChunk) -> Words:
@@ -59,112 +64,124 @@ def _masked(hashes: np.ndarray, mask: tuple[int, ...], salt: int) -> np.ndarray:
     return mix(total)
 
 
-@dataclass(frozen=True)
-class BenchmarkIndex:
-    """Masked hashes of benchmark items, sorted, with the place of each, and a filter before the search."""
+def _hash_lists(rows: list[np.ndarray]) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum([len(row) for row in rows])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.uint64), *rows]).view(np.int64)))
 
-    item_ids: np.ndarray
-    words: np.ndarray
-    item_first: np.ndarray
-    keys: np.ndarray
-    places: np.ndarray
-    present: np.ndarray
-    masks: list[tuple[int, tuple[int, ...]]]
 
-    @staticmethod
-    def build(items: pa.Table) -> BenchmarkIndex:
-        """Index the columns item_id and text. Items without a word are left out."""
-        hashes, ids = [], []
-        for chunk in text_chunks(items["text"]):
-            words = _words(chunk)
-            for row in np.flatnonzero(words.counts()):
-                hashes.append(words.hashes[words.row_first[row] : words.row_first[row + 1]])
-                ids.append(items["item_id"][chunk.first_row + int(row)].as_py())
-        first = np.concatenate([[0], np.cumsum([len(h) for h in hashes], dtype=np.int64)])
-        keys, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for k, item in enumerate(hashes):
-            for salt, mask in _masks(len(item)):
-                masked = _masked(item, mask, salt)
-                keys.append(masked)
-                places.append(first[k] + np.arange(len(masked)))
-        keys, places = np.concatenate(keys), np.concatenate(places)
-        order = np.argsort(keys, kind="stable")
-        present = np.zeros(1 << _FILTER_BITS, bool)
-        present[keys >> np.uint64(64 - _FILTER_BITS)] = True
-        masks = sorted({mask for size in {len(h) for h in hashes} for mask in _masks(size)})
-        words = np.concatenate([np.zeros(0, np.uint64), *hashes])
-        return BenchmarkIndex(np.array(ids, object), words, first, keys[order], places[order], present, masks)
-
-    def alignments(self, words: Words) -> np.ndarray:
-        """Distinct rows (text row, item, word of the text where the item would start); the first of a short item."""
-        found = [np.zeros((0, 3), np.int64)]
-        for salt, mask in self.masks:
-            masked = _masked(words.hashes, mask, salt)
-            at = np.flatnonzero(self.present[masked >> np.uint64(64 - _FILTER_BITS)])
-            low, high = np.searchsorted(self.keys, masked[at], "left"), np.searchsorted(self.keys, masked[at], "right")
-            times = high - low
-            at, low, times = at[times > 0], low[times > 0], times[times > 0]
-            step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-            place = self.places[np.repeat(low, times) + step]
-            at = np.repeat(at, times)
-            item = np.searchsorted(self.item_first, place, "right") - 1
-            row = np.searchsorted(words.row_first, at, "right") - 1
-            inside = at + mask[-1] < words.row_first[row + 1]
-            aligned = np.stack([row, item, at - (place - self.item_first[item])], axis=1)[inside]
-            if salt >= len(MASKS):
-                aligned = aligned[np.unique(aligned[:, 0] * len(self.item_ids) + aligned[:, 1], return_index=True)[1]]
-            found.append(aligned)
-        return np.unique(np.concatenate(found), axis=0)
-
-    def overlaps(self, chunk: TextChunk) -> list[list[dict]]:
-        """For each row the leaked items, each with its best alignment."""
+@arrow_udf(T.StructType().add("words", T.IntegerType()).add("hashes", T.ArrayType(T.LongType())))
+def _item_hashes(text: pa.Array) -> pa.Array:
+    """The number of words of each benchmark item, and its distinct masked hashes."""
+    sizes, hashes = [], []
+    for chunk in text_chunks(text):
         words = _words(chunk)
-        best: dict[tuple[int, int], dict] = {}
-        for row, item, start in self.alignments(words):
-            size = self.item_first[item + 1] - self.item_first[item]
-            window, needed = (WINDOW_WORDS, EQUAL_WORDS) if size >= WINDOW_WORDS else (size, size)
-            begin = max(start, words.row_first[row])
-            end = min(start + size, words.row_first[row + 1])
-            if end - begin < window:
-                continue
-            offset = self.item_first[item] - start
-            same = words.hashes[begin:end] == self.words[begin + offset : end + offset]
-            total = np.concatenate([[0], np.cumsum(same)])
-            close = np.flatnonzero(total[window:] - total[:-window] >= needed)
-            if len(close):
-                a, b = int(close[0]), int(close[-1] + window)
-                known = best.get((row, item))
-                if known is None or known["equal_words"] < total[b] - total[a]:
-                    best[row, item] = {
-                        "item_id": self.item_ids[item],
-                        "start": int(begin + a - words.row_first[row]),
-                        "item_start": int(begin + a - start),
-                        "words": b - a,
-                        "equal_words": int(total[b] - total[a]),
-                    }
-        rows: list[list[dict]] = [[] for _ in range(chunk.rows)]
-        for (row, _), overlap in sorted(best.items()):
-            rows[row].append(overlap)
-        return rows
-
-
-def _overlap_column(index: BenchmarkIndex, text: Column) -> Column:
-    kind = pa.list_(pa.struct([(n, pa.int64()) for n in ("item_id", "start", "item_start", "words", "equal_words")]))
-
-    @arrow_udf(_OVERLAPS)
-    def overlaps(column: pa.Array) -> pa.Array:
-        return pa.array([row for chunk in text_chunks(column) for row in index.overlaps(chunk)], kind)
-
-    return overlaps(text)
-
-
-def _indexes(benchmark: DataFrame, item_col: str, text_col: str) -> list[BenchmarkIndex]:
-    """The benchmark in parts that fit each task, by the hash of the text."""
-    items = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(text_col).alias("text"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = int(size // MAX_BENCHMARK_BYTES) + 1
-    part = F.pmod(F.xxhash64("text"), F.lit(parts))
-    return [BenchmarkIndex.build(items.filter(part == k).orderBy("item_id").toArrow()) for k in range(parts)]
+        for first, last in zip(words.row_first[:-1], words.row_first[1:]):
+            own = words.hashes[first:last]
+            sizes.append(len(own))
+            masked = [_masked(own, mask, salt) for salt, mask in _masks(len(own))] if len(own) else []
+            hashes.append(np.unique(np.concatenate([np.zeros(0, np.uint64), *masked])))
+    return pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), _hash_lists(hashes)], ["words", "hashes"])
+
+
+def _text_hashes(text: Column, masks: list[tuple[int, tuple[int, ...]]], bits: np.ndarray) -> Column:
+    """The distinct masked hashes of each text that a benchmark item may share."""
+
+    @arrow_udf("array<long>")
+    def hashes(column: pa.Array) -> pa.Array:
+        rows = []
+        for chunk in text_chunks(column):
+            words = _words(chunk)
+            found, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for salt, mask in masks:
+                masked = _masked(words.hashes, mask, salt)
+                place = np.flatnonzero(is_marked(bits, masked >> np.uint64(64 - BITS)))
+                row = np.searchsorted(words.row_first, place, "right") - 1
+                inside = place + mask[-1] < words.row_first[row + 1]
+                found.append(masked[place[inside]])
+                at.append(row[inside])
+            found, at = np.concatenate(found), np.concatenate(at)
+            order = np.lexsort((found, at))
+            found, at = found[order], at[order]
+            new = np.ones(len(at), bool)
+            new[1:] = (found[1:] != found[:-1]) | (at[1:] != at[:-1])
+            rows += np.split(found[new], np.searchsorted(at[new], np.arange(1, chunk.rows)))
+        return _hash_lists(rows)
+
+    return hashes(text)
+
+
+def _shared_starts(text: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """Where the item would start in the text, by each place where masked words of both agree."""
+    possible = np.zeros(len(text) + len(item), bool)
+    for salt, mask in _masks(len(item)):
+        ours, theirs = _masked(text, mask, salt), _masked(item, mask, salt)
+        keys, key_of_place = np.unique(theirs, return_inverse=True)
+        at = np.flatnonzero(np.isin(ours, keys))
+        key = np.searchsorted(keys, ours[at])
+        at = at[np.argsort(key, kind="stable")]
+        border = np.concatenate([[0], np.cumsum(np.bincount(key, minlength=len(keys)))])
+        for place, k in enumerate(key_of_place):
+            possible[at[border[k] : border[k + 1]] - place + len(item)] = True
+    return np.flatnonzero(possible) - len(item)
+
+
+def find_overlap(text: np.ndarray, item: np.ndarray) -> tuple[int, int, int, int] | None:
+    """The leaked stretch with the most equal words, given the word hashes of a text and an item.
+
+    Returns its first word in the text and in the item, its length and its equal words.
+    """
+    size = len(item)
+    window, needed = (WINDOW_WORDS, EQUAL_WORDS) if size >= WINDOW_WORDS else (size, size)
+    starts, best, most = _shared_starts(text, item), None, 0
+    step = max(_COMPARED // size, 1)
+    for part in (starts[k : k + step] for k in range(0, len(starts), step)):
+        at = part[:, None] + np.arange(size)
+        inside = (at >= 0) & (at < len(text))
+        same = inside & (text[np.clip(at, 0, len(text) - 1)] == item)
+        total = np.zeros((len(part), size + 1), np.int32)
+        np.cumsum(same, axis=1, out=total[:, 1:])
+        close = (total[:, window:] - total[:, :-window] >= needed) & inside[:, : size - window + 1] & inside[:, window - 1 :]
+        row = np.flatnonzero(close.any(axis=1))
+        if not len(row):
+            continue
+        a = close[row].argmax(axis=1)
+        b = size - close[row][:, ::-1].argmax(axis=1)
+        equal = total[row, b] - total[row, a]
+        k = int(equal.argmax())
+        if equal[k] > most:
+            most = int(equal[k])
+            best = int(part[row[k]] + a[k]), int(a[k]), int(b[k] - a[k]), most
+    return best
+
+
+@arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in _OVERLAP]))
+def _overlap(text: pa.Array, item: pa.Array) -> pa.Array:
+    def word_hashes(column: pa.Array):
+        for chunk in text_chunks(column):
+            words = _words(chunk)
+            yield from (words.hashes[a:b] for a, b in zip(words.row_first[:-1], words.row_first[1:]))
+
+    found = [find_overlap(*pair) for pair in zip(word_hashes(text), word_hashes(item))]
+    kind = pa.struct([(name, pa.int64()) for name in _OVERLAP])
+    return pa.array([None if one is None else dict(zip(_OVERLAP, one)) for one in found], kind)
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, item_col: str, item_text_col: str) -> DataFrame:
+    """Overlaps of the table docs with columns row, id and text; row tells documents apart."""
+    items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item")).distinct()
+    items = items.withColumn("item_row", F.xxhash64("item_id", "item"))
+    hashed = store(items.select("item_row", _item_hashes("item").alias("h")).select("item_row", "h.*"), "benchmark-hashes")
+    keys = hashed.select("item_row", F.explode("hashes").alias("hash"))
+    bits = collect_marks(keys.select(F.shiftrightunsigned("hash", 64 - BITS).alias("mark")))
+    # One row for each length below 13 words, and one for all others.
+    lengths = hashed.filter("words > 0").select(F.least("words", F.lit(WINDOW_WORDS)).alias("n")).distinct().collect()
+    masks = sorted({mask for row in lengths for mask in _masks(row["n"])})
+    hits = docs.select("row", F.explode(_text_hashes(F.col("text"), masks, bits)).alias("hash"))
+    hits = hits.withColumn("salt", F.pmod("row", F.lit(_SALTS)))
+    keys = keys.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SALTS - 1).cast("long"))))
+    pairs = store(hits.join(keys, ["hash", "salt"]).select("row", "item_row").distinct(), "benchmark-pairs")
+    found = docs.join(pairs, "row").join(items, "item_row").withColumn("overlap", _overlap("text", "item"))
+    return found.filter("overlap is not null").select("row", "id", "item_id", "overlap.*")
 
 
 def find_benchmark_overlaps(
@@ -181,15 +198,12 @@ def find_benchmark_overlaps(
     words the length of the leaked stretch and equal_words how many of its words
     agree. Words are runs of letters, digits and non-ASCII characters. Null and
     empty texts contain nothing; items without a word are not searched for.
-    Items of under 13 words are found where all their words agree. An item that a text repeats is reported once, where most
-    words agree.
+    Items of under 13 words are found where all their words agree. An item that
+    a text repeats is reported once, where most words agree. Ids can be of any
+    type, null or repeated; benchmark rows that agree in id and text count once.
     """
-    found = None
-    for index in _indexes(benchmark, item_col, item_text_col):
-        part = docs.select(F.col(id_col), F.explode(_overlap_column(index, F.col(text_col))).alias("_overlap"))
-        part = part.select(id_col, "_overlap.*")
-        found = part if found is None else found.unionByName(part)
-    return found
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("row", F.xxhash64("id", "text"))
+    return _leaks(rows, benchmark, item_col, item_text_col).select(F.col("id").alias(id_col), "item_id", *_OVERLAP)
 
 
 def remove_leaked_documents(
@@ -200,6 +214,8 @@ def remove_leaked_documents(
     item_text_col: str = "text",
 ) -> DataFrame:
     """The documents that contain no benchmark item, with their columns unchanged."""
-    for index in _indexes(benchmark, item_col, item_text_col):
-        docs = docs.filter(F.size(_overlap_column(index, F.col(text_col))) == 0)
-    return docs
+    row = F.xxhash64(F.col(text_col)).alias("row")
+    texts = docs.select(row, F.lit(None).alias("id"), F.col(text_col).alias("text"))
+    leaked = store(_leaks(texts, benchmark, item_col, item_text_col).select("row").distinct(), "leaked-documents")
+    keyed = docs.select(row, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return keyed.join(leaked, "row", "left_anti").select("doc.*")

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsieve.llm.marks import MARKS, collect_marks, is_marked
 from claimsieve.llm.stored import store
 from claimsieve.llm.textarrays import TextChunk, byte_class, find_words, lower_ascii, mix, text_chunks
 
@@ -29,12 +30,9 @@ TOP_TERMS = 200
 # Shares are whole numbers of this part.
 SHARE_UNIT = 1_000_000_000
 
-# Bytes of the prefixes of each level before whole terms.
+# Bytes of the prefixes of each level before whole terms. The kept ones are handed to the next level
+# as marks, so a prefix that shares its mark with a kept one is only dropped a level later.
 PREFIX_BYTES = (3, 6)
-# The prefixes of a level are handed to the next as marks in so many bits, 16 MB at any size of the
-# corpus. A prefix that shares its mark with a kept one is only dropped a level later.
-_MARKS = 1 << 27
-_MARKS_PER_BUCKET = 32_768
 
 # Sources compared in one task, and values of its arrays held at a time.
 _SOURCES = 256
@@ -52,12 +50,12 @@ def _cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
 
 
 def _marks_of(lang: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One of _MARKS numbers for each byte range together with the hash of its language."""
+    """The mark of each byte range together with the hash of its language."""
     total = mix(lang + (ends - starts).astype(np.uint64))
     for k in range(int((ends - starts).max(initial=0))):
         inside = starts + k < ends
         total = np.where(inside, mix(total + data[np.where(inside, starts + k, 0)]), total)
-    return (total % np.uint64(_MARKS)).astype(np.int64)
+    return (total % np.uint64(MARKS)).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -67,19 +65,9 @@ class _KeptPrefixes:
     size: int
     bits: np.ndarray
 
-    @staticmethod
-    def collect(kept: DataFrame, size: int) -> _KeptPrefixes:
-        """Fetch the marks as bit maps: 4,096 rows of 4 KB at most."""
-        bucket, bit = F.floor(F.col("mark") / _MARKS_PER_BUCKET), F.col("mark") % _MARKS_PER_BUCKET
-        bits = np.zeros((_MARKS // _MARKS_PER_BUCKET, _MARKS_PER_BUCKET // 8), np.uint8)
-        for row in kept.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits")).collect():
-            bits[row["bucket"], : len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
-        return _KeptPrefixes(size, bits.ravel())
-
     def hold(self, lang: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Whether the term in each byte range starts with a kept prefix of its language."""
-        byte, bit = np.divmod(_marks_of(lang, data, starts, np.minimum(ends, starts + self.size)), 8)
-        return self.bits[byte] >> bit.astype(np.uint8) & 1 == 1
+        return is_marked(self.bits, _marks_of(lang, data, starts, np.minimum(ends, starts + self.size)))
 
 
 def _codes(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -149,7 +137,7 @@ def count_kept_terms(
     prefixes = None
     for size in prefix_bytes:
         level = _count(docs, ["lang"], size, prefixes)
-        prefixes = _KeptPrefixes.collect(level.filter(F.col("docs") >= min_documents), size)
+        prefixes = _KeptPrefixes(size, collect_marks(level.filter(F.col("docs") >= min_documents)))
     counts = store(_count(docs, ["lang", "source"], None, prefixes), "term-counts")
     terms = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
     terms = store(terms.filter(F.col("docs") >= min_documents).select("lang", "term", "n"), "kept-terms")

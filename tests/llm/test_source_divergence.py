@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from claimsieve.llm import source_divergence
+from claimsieve.llm import marks, source_divergence
 
 DOCS = "doc_id long, text string, lang string, source string, n string, term string"
 UPPER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -66,6 +66,6 @@ def test_rare_prefixes_are_not_extended(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     level = source_divergence._count(docs, ["lang"], 3, None)
     assert {bytes(r.term): r.docs for r in level.collect()} == {b"com": 3, b"rar": 3, b"zeb": 1}
-    kept = source_divergence._KeptPrefixes.collect(level.filter("docs >= 3"), 3)
+    kept = source_divergence._KeptPrefixes(3, marks.collect_marks(level.filter("docs >= 3")))
     level = source_divergence._count(docs, ["lang"], 5, kept)
     assert {bytes(r.term): r.docs for r in level.collect()} == {b"commo": 3, b"rare": 3}

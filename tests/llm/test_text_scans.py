@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -194,6 +195,46 @@ def test_short_items_are_found_as_a_whole(spark):
     assert {row.doc_id for row in decontamination.remove_leaked_documents(docs, benchmark).collect()} == {2, 4}
 
 
+def test_leaks_equal_a_comparison_at_every_place(spark):
+    draw = random.Random(8)
+    vocabulary = [f"w{k}" for k in range(12)] + [f"rare{k}" for k in range(300)]
+    items = {f"q{k}": [draw.choice(vocabulary) for _ in range(draw.choice([5, 12, 13, 14, 30, 60]))] for k in range(30)}
+    texts = {}
+    for k in range(400):
+        item = draw.choice(list(items.values()))
+        a, b = sorted(draw.choices(range(len(item) + 1), k=2))
+        part = [draw.choice(vocabulary) if draw.random() < 0.12 else word for word in item[a:b]]
+        texts[k] = [draw.choice(vocabulary) for _ in range(draw.randrange(9))] + part + draw.choices(vocabulary, k=draw.randrange(9))
+    expected = {}
+    for doc, text in texts.items():
+        for name, item in items.items():
+            size, best = len(item), 0
+            window, needed = (13, 11) if size >= 13 else (size, size)
+            for start in range(-size + 1, len(text)):
+                same = {i for i in range(size) if 0 <= start + i < len(text) and text[start + i] == item[i]}
+                runs = range(max(-start, 0), min(size, len(text) - start) - window + 1)
+                close = [i for i in runs if len(same & set(range(i, i + window))) >= needed]
+                if close:
+                    best = max(best, len(same & set(range(close[0], close[-1] + window))))
+            if best:
+                expected[doc, name] = best
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(name, " ".join(item)) for name, item in items.items()], "item_id string, text string")
+    found = decontamination.find_benchmark_overlaps(docs, benchmark).collect()
+    assert len(expected) > 50 and {(row.doc_id, row.item_id): row.equal_words for row in found} == expected
+    leaked = {doc for doc, _ in expected}
+    assert {row.doc_id for row in decontamination.remove_leaked_documents(docs, benchmark).collect()} == set(texts) - leaked
+
+
+def test_a_million_equal_words_are_compared_in_seconds(spark):
+    docs = spark.createDataFrame([(None, "same " * 1_000_000, 1), (None, "same " * 20, 2)], "doc_id long, text string, row int")
+    benchmark = spark.createDataFrame([(1, "same " * 60), (1, "same " * 60)], "item_id long, text string")
+    begun = time.monotonic()
+    found = decontamination.find_benchmark_overlaps(docs, benchmark).collect()
+    assert sorted((row.words, row.equal_words) for row in found) == [(20, 20), (60, 60)]
+    assert time.monotonic() - begun < 60
+
+
 def test_languages_on_held_out_documents(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = jobs.identify_languages(spark, tables).join(jobs.read_table(spark, tables, "documents"), "doc_id")
