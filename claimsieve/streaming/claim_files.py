@@ -1,10 +1,10 @@
 """Loading delivered claim files continuously as their lines arrive.
 
 The lines of a delivered file may arrive in any order and over any number of
-micro-batches, its header last. Each batch stores its lines and then
-classifies every file it touched again, from all lines of that file so far.
-Readers take each file's newest result, so each line is loaded or quarantined
-exactly once.
+micro-batches, its header last. The header, line 1 of each file, is stored when
+it arrives. A line whose file has a header is loaded or quarantined at once;
+the others wait. So each batch reads its new lines and the waiting ones only,
+and each line is classified once.
 """
 
 from __future__ import annotations
@@ -13,46 +13,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimsieve.schema import CLAIM_COLUMNS, CLAIMS_SCHEMA
-from claimsieve.sources.claim_files import classify_lines
+from claimsieve.schema import CLAIM_COLUMNS, CLAIM_FILE_LINES_SCHEMA, CLAIMS_SCHEMA
+from claimsieve.sources.claim_files import claim_line_rejects, classify_lines, ingest_claim_files
 from claimsieve.streaming.sources import read_batches, write_batch
 
-_FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
+LINE_COLUMNS = ["file_name", "line_no", "line"]
+REJECT_COLUMNS = [*LINE_COLUMNS, "reason"]
 LOADED_SCHEMA = T.StructType(
     list(CLAIMS_SCHEMA.fields)
     + [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
 )
 
 
+def _waiting(spark: SparkSession, loaded: str, before: int | None = None) -> DataFrame:
+    """The lines whose header had not arrived by the last batch, or by the last one before a given batch."""
+    stored = read_batches(spark, f"{loaded}-waiting", latest_only=True, schema=CLAIM_FILE_LINES_SCHEMA, before=before)
+    return stored.select(*LINE_COLUMNS)
+
+
 def _load_batch(loaded: str, quarantine: str):
     def load(lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        write_batch(lines.select("file_name", "line_no", "line"), f"{loaded}-lines", batch_id)
-        touched = lines.select("file_name").distinct()
-        so_far = read_batches(spark, f"{loaded}-lines").join(touched, "file_name", "left_semi")
-        classified = classify_lines(so_far.select("file_name", "line_no", "line")).persist()
-        write_batch(
-            classified.where(F.col("reason").isNull()).select(*CLAIM_COLUMNS, "file_name", "line_no"),
-            loaded,
-            batch_id,
-        )
-        write_batch(
-            classified.where(F.col("reason").isNotNull()).select(
-                "file_name", "line_no", "line", "reason"
-            ),
-            quarantine,
-            batch_id,
-        )
-        write_batch(touched, f"{loaded}-files", batch_id)
+        lines = lines.select(*LINE_COLUMNS).persist()
+        write_batch(lines.where("line_no = 1"), f"{loaded}-headers", batch_id)
+        headers = read_batches(spark, f"{loaded}-headers").select(*LINE_COLUMNS)
+        files = headers.select("file_name").distinct()
+        pending = lines.where("line_no != 1").unionByName(_waiting(spark, loaded, batch_id))
+        ready = pending.join(files, "file_name", "left_semi")
+        needed = headers.join(ready.select("file_name").distinct(), "file_name", "left_semi")
+        classified = classify_lines(ready.unionByName(needed)).persist()
+        accepted = classified.where(F.col("reason").isNull())
+        write_batch(accepted.select(*CLAIM_COLUMNS, "file_name", "line_no"), loaded, batch_id)
+        write_batch(classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), quarantine, batch_id)
+        write_batch(pending.join(files, "file_name", "left_anti"), f"{loaded}-waiting", batch_id)
         classified.unpersist()
+        lines.unpersist()
 
     return load
 
 
-def read_newest(spark: SparkSession, folder: str, loaded: str) -> DataFrame:
-    """Rows of the loaded table or of its quarantine, from each file's newest result."""
-    files = read_batches(spark, f"{loaded}-files").groupBy("file_name").agg(F.max("_batch").alias("_batch"))
-    return read_batches(spark, folder).join(files, ["file_name", "_batch"]).drop("_batch", "_attempt")
+def read_loaded(spark: SparkSession, loaded: str) -> DataFrame:
+    """The rows loaded so far. A file without line 1 so far has its smallest line as header."""
+    columns = LOADED_SCHEMA.fieldNames()
+    stored = read_batches(spark, loaded, schema=LOADED_SCHEMA).select(*columns)
+    return stored.unionByName(ingest_claim_files(_waiting(spark, loaded)).select(*columns))
+
+
+def read_rejects(spark: SparkSession, loaded: str, quarantine: str) -> DataFrame:
+    """The lines rejected so far, each with its reason."""
+    schema = T.StructType([*CLAIM_FILE_LINES_SCHEMA.fields, T.StructField("reason", T.StringType())])
+    stored = read_batches(spark, quarantine, schema=schema).select(*REJECT_COLUMNS)
+    return stored.unionByName(claim_line_rejects(_waiting(spark, loaded)))
 
 
 def run_stream_ingest(
@@ -66,6 +77,4 @@ def run_stream_ingest(
         .start()
     )
     query.awaitTermination()
-    if read_batches(spark, f"{loaded}-files", schema=_FILES_SCHEMA).isEmpty():
-        return spark.createDataFrame([], LOADED_SCHEMA)
-    return read_newest(spark, loaded, loaded).select(*LOADED_SCHEMA.fieldNames())
+    return read_loaded(spark, loaded)

@@ -47,26 +47,40 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def read_batches(
-    spark: SparkSession, folder: str, latest_only: bool = False, schema: StructType | None = None
+    spark: SparkSession,
+    folder: str,
+    latest_only: bool = False,
+    schema: StructType | None = None,
+    before: int | None = None,
 ) -> DataFrame:
     """Rows written by write_batch, one recorded attempt per batch; only the last batch if latest_only.
 
+    With before, only batches of smaller numbers are read, so that a replayed
+    batch finds the state it found the first time.
+
     The table of attempts has one row per batch, so it is broadcast to pick the
     rows. The last batch alone is picked by a filter that reaches the files'
     statistics, so earlier batches are skipped. Before the first batch is
     recorded, given the schema of the rows, an empty table is returned.
     """
+    def no_rows() -> DataFrame:
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumns({"_batch": F.lit(0).cast("long"), "_attempt": F.lit("")})
+
     try:
         recorded = spark.read.schema(_ATTEMPTS_SCHEMA).parquet(f"{folder}/{_ATTEMPTS}")
     except Exception as err:
         missing = "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
         if not missing or schema is None:
             raise
-        empty = spark.createDataFrame([], schema)
-        return empty.withColumns({"_batch": F.lit(0).cast("long"), "_attempt": F.lit("")})
+        return no_rows()
     stored = spark.read.parquet(folder)
     attempts = recorded.groupBy("_batch").agg(F.min("_attempt").alias("_attempt"))
+    if before is not None:
+        attempts = attempts.where(F.col("_batch") < before)
     if latest_only:
         last = attempts.orderBy(F.desc("_batch")).first()
+        if last is None:
+            return no_rows()
         return stored.where((F.col("_batch") == last["_batch"]) & (F.col("_attempt") == last["_attempt"]))
     return stored.join(F.broadcast(attempts), ["_batch", "_attempt"], "left_semi")

@@ -179,7 +179,7 @@ def test_stream_ingest_matches_batch(spark, scratch_dir):
     second = run()
     expected = claim_files.ingest_claim_files(lines)
     assert rows_of(first) == rows_of(second) == rows_of(expected)
-    rejects = stream_files.read_newest(spark, f"{base}/quarantine", f"{base}/loaded")
+    rejects = stream_files.read_rejects(spark, f"{base}/loaded", f"{base}/quarantine")
     rejects = rejects.select("file_name", "line_no", "line", "reason")
     assert rows_of(rejects) == rows_of(claim_files.claim_line_rejects(lines))
 
@@ -254,10 +254,27 @@ def test_file_split_over_batches_with_its_header_last(spark, scratch_dir):
         lines.where(part == k).coalesce(1).write.mode("append").parquet(inbox)
         got = run()
     assert rows_of(got) == rows_of(claim_files.ingest_claim_files(lines))
-    rejects = stream_files.read_newest(spark, f"{base}/quarantine", f"{base}/loaded")
+    rejects = stream_files.read_rejects(spark, f"{base}/loaded", f"{base}/quarantine")
     assert rows_of(rejects.select("file_name", "line_no", "line", "reason")) == rows_of(claim_files.claim_line_rejects(lines))
 
 
+def test_each_line_is_classified_once_over_many_batches(spark, scratch_dir):
+    lines = read_claim_file_lines(spark, tables_dir("sf0.001"))
+    name = lines.groupBy("file_name").count().orderBy(F.desc("count")).first()["file_name"]
+    lines = lines.where(F.col("file_name") == name).where("line_no <= 60").cache()
+    inbox, base = os.path.join(scratch_dir, "many"), os.path.join(scratch_dir, "many_out")
+    for k in range(10):  # the header arrives in the fifth batch
+        lines.where((F.col("line_no") + 3) % 10 == k).coalesce(1).write.mode("append").parquet(inbox)
+    stream = stream_parquet(spark, inbox, CLAIM_FILE_LINES_SCHEMA, max_files_per_trigger=1)
+    got = stream_files.run_stream_ingest(spark, stream, f"{base}/loaded", f"{base}/quarantine", f"{base}/ck")
+    assert rows_of(got) == rows_of(claim_files.ingest_claim_files(lines))
+    data_lines = claim_files.classify_lines(lines).count()
+    written = spark.read.parquet(f"{base}/loaded").count() + spark.read.parquet(f"{base}/quarantine").count()
+    assert written == data_lines
+    waited = spark.read.parquet(f"{base}/loaded-waiting").groupBy("_batch").count()
+    assert waited.where("_batch >= 5").isEmpty()
+
+
 def test_partial_attempt_is_never_read(spark, scratch_dir):
     from claimsieve.streaming.sources import write_batch
 
