@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsieve.functions.joins import join_small
 from claimsieve.operators.provider_rule import provider_means
 from claimsieve.schema import CLAIM_COLUMNS, Z_THRESHOLD
 
@@ -99,3 +100,72 @@ def claim_resubmission_changes(claims: DataFrame) -> DataFrame:
         F.when(~F.isnan(change), change).alias("amount_change"),
         F.concat_ws(",", *changed).alias("changed_columns"),
     )
+
+
+def provider_shared_patients(claims: DataFrame) -> DataFrame:
+    """Each pair of providers with patients in common: how many, and how many to expect by chance.
+
+    Chance means that patients choose providers independently: the product of
+    both providers' patients over all patients. Rows without a patient or a
+    provider do not count. The pairs of one patient's providers are counted in
+    the task that makes them, so one row per pair and task is shuffled.
+    """
+    visits = claims.where(F.col("patient_id").isNotNull() & F.col("provider_id").isNotNull())
+    visits = visits.select("patient_id", "provider_id").distinct()
+    sizes = visits.groupBy("provider_id").agg(F.count("*").alias("patients"))
+    everyone = visits.select(F.count_distinct("patient_id").alias("everyone"))
+    side = lambda df, name: df.withColumnsRenamed({"provider_id": f"provider_{name}", "patients": f"patients_{name}"})
+    shared = (
+        side(visits, "a")
+        .join(side(visits, "b"), "patient_id")
+        .where("provider_a < provider_b")
+        .groupBy("provider_a", "provider_b")
+        .agg(F.count("*").alias("shared_patients"))
+    )
+    joined = join_small(join_small(shared, side(sizes, "a"), "provider_a", "inner"), side(sizes, "b"), "provider_b", "inner")
+    expected = F.col("patients_a").cast("double") * F.col("patients_b") / everyone.scalar()
+    return joined.withColumn("expected_patients", expected).select(
+        "provider_a",
+        "provider_b",
+        "shared_patients",
+        "expected_patients",
+        (F.col("shared_patients") / F.col("expected_patients")).alias("share_ratio"),
+    )
+
+
+def rebilled_treatments(cleaned: DataFrame, window_days: int = 7) -> DataFrame:
+    """Claims that follow another of the same patient, provider and category within window_days days.
+
+    cleaned holds one row per claim. Each claim is compared with the one just
+    before it by visit date, then claim_id. Claims that lack any of the four
+    values compared take no part.
+    """
+    key = ["patient_id", "provider_id", "diagnosis_category"]
+    before = Window.partitionBy(*key).orderBy("visit_date", "claim_id")
+    earlier = F.lag(F.struct("claim_id", "visit_date", "claim_amount")).over(before)
+    followed = cleaned.dropna(subset=[*key, "visit_date"]).withColumn("_earlier", earlier)
+    days = F.date_diff("visit_date", "_earlier.visit_date")
+    return followed.where(days <= int(window_days)).select(
+        "claim_id",
+        F.col("_earlier.claim_id").alias("earlier_claim_id"),
+        *key,
+        "visit_date",
+        days.alias("days_apart"),
+        "claim_amount",
+        F.col("_earlier.claim_amount").alias("earlier_amount"),
+    )
+
+
+PROVIDER_SHARED_PATIENTS_SQL = """
+WITH v AS (SELECT DISTINCT patient_id, provider_id FROM claims WHERE patient_id IS NOT NULL AND provider_id IS NOT NULL),
+n AS (SELECT provider_id, count(*) AS patients FROM v GROUP BY provider_id),
+s AS (
+    SELECT a.provider_id AS provider_a, b.provider_id AS provider_b, count(*) AS shared_patients
+    FROM v a JOIN v b ON a.patient_id = b.patient_id AND a.provider_id < b.provider_id GROUP BY ALL
+)
+SELECT provider_a, provider_b, shared_patients, expected_patients, shared_patients / expected_patients AS share_ratio
+FROM (
+    SELECT s.*, x.patients * y.patients / (SELECT count(DISTINCT patient_id) FROM v) AS expected_patients
+    FROM s JOIN n x ON x.provider_id = provider_a JOIN n y ON y.provider_id = provider_b
+)
+"""

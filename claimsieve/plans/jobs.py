@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsieve.operators import (
     amount_rule,
     classifier,
+    cleaning,
     distinct_counts,
     evaluation,
+    experience,
     frequency_rule,
     labeling,
     patterns,
@@ -450,3 +452,21 @@ def monthly_screening_backtest(spark: SparkSession, tables_dir: str) -> DataFram
 def estimate_unreported_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reported and expected claims per visit month."""
     return reserving.estimate_unreported_claims(read_claims(spark, tables_dir))
+
+
+def employer_cost_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employer's claim cost against what its members' age and gender lead one to expect."""
+    return experience.employer_cost_experience(read_claims(spark, tables_dir), read_patients(spark, tables_dir))
+
+
+def provider_shared_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of providers with patients in common, against the number to expect by chance."""
+    return patterns.provider_shared_patients(read_claims(spark, tables_dir))
+
+
+def rebilled_treatments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Treatments that a provider may have billed twice under different claim numbers."""
+    cleaned = cleaning.clean_claims(
+        read_claims(spark, tables_dir), read_patients(spark, tables_dir), read_diagnosis_costs(spark, tables_dir)
+    )
+    return patterns.rebilled_treatments(cleaned)

@@ -7,7 +7,9 @@ import pytest
 from claimsieve.operators import (
     amount_rule,
     evaluation,
+    experience,
     frequency_rule,
+    patterns,
     provider_rule,
     quality,
     reports,
@@ -50,6 +52,8 @@ CASES = {
     "claims_quality_report": quality.CLAIMS_QUALITY_REPORT_SQL,
     "patient_attribute_conflicts": quality.PATIENT_ATTRIBUTE_CONFLICTS_SQL,
     "claims_without_patient": quality.CLAIMS_WITHOUT_PATIENT_SQL,
+    "employer_cost_experience": experience.EMPLOYER_COST_EXPERIENCE_SQL,
+    "provider_shared_patients": patterns.PROVIDER_SHARED_PATIENTS_SQL,
     "enrich_claims_from_patients": quality.ENRICH_CLAIMS_FROM_PATIENTS_SQL,
 }
 

@@ -62,3 +62,19 @@ def test_last_version_is_the_deduplicated_claim(spark):
     last = changes.groupBy("claim_id").agg({"version_no": "max"}).toDF("claim_id", "version_no").join(changes, ["claim_id", "version_no"])
     kept = quality.dedupe_claims(claims).selectExpr("claim_id", "report_date as d", "claim_amount as a")
     assert last.join(kept, "claim_id").where("not (report_date <=> d and claim_amount <=> a)").isEmpty()
+
+
+def test_rebilled_treatments_follow_the_claim_just_before(spark):
+    start = dt.date(2025, 3, 1)
+    visits = [("c1", 0), ("c2", 5), ("c3", 12), ("c4", 20), ("c6", 40), ("c5", 40), ("c7", None)]
+    rows = [
+        (name, "p", "e", "h", 30, "F", "Dental", float(k), None if day is None else start + dt.timedelta(day), None, False)
+        for k, (name, day) in enumerate(visits)
+    ]
+    rows += [("d1", None, "e", "h", 30, "F", "Dental", 1.0, start, None, False), ("d2", "p", "e", "h", 30, "F", "Other", 1.0, start, None, False)]
+    found = patterns.rebilled_treatments(spark.createDataFrame(rows, CLAIMS_SCHEMA)).collect()
+    assert sorted((r.claim_id, r.earlier_claim_id, r.days_apart, r.claim_amount, r.earlier_amount) for r in found) == [
+        ("c2", "c1", 5, 1.0, 0.0),
+        ("c3", "c2", 7, 2.0, 1.0),
+        ("c6", "c5", 0, 4.0, 5.0),
+    ]
