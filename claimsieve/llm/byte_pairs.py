@@ -21,6 +21,7 @@ import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 # Contractions, words, numbers and other signs, each with a blank before it, and white space.
@@ -173,11 +174,13 @@ def decode_ids(ids: Column, tokens: list[bytes]) -> Column:
     def decode(column: pa.Array) -> pa.Array:
         rows = []
         for value in column:
-            row = value.values.to_numpy() if value.is_valid else np.zeros(0, np.int32)
+            row = value.values.to_numpy()
             size = sizes[row]
             ends = np.cumsum(size)
             at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[row] - ends + size, size)
             rows.append(token_bytes[at].tobytes())
         return pa.array(rows, pa.binary())
 
-    return decode(ids)
+    # Spark fuses a Python function with the one that makes its input, and then runs that one again for every
+    # other use of its result. An expression of its own in between keeps them apart.
+    return decode(F.coalesce(ids, F.array().cast("array<int>")))

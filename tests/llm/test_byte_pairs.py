@@ -65,6 +65,13 @@ def test_vocabulary_with_gaps_is_refused(tmp_path):
         byte_pairs.read_vocabulary(str(path))
 
 
+def test_texts_are_encoded_once_for_ids_and_decoding(spark, capsys):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    jobs.encode_documents(spark, tables).explain()
+    evaluated = [line for line in capsys.readouterr().out.splitlines() if "ArrowEvalPython" in line]
+    assert len(evaluated) == 2 and sum("encode(" in line.split("],")[0] for line in evaluated) == 1
+
+
 def test_digests_of_all_documents(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = {row.doc_id: row.text or "" for row in jobs.read_table(spark, tables, "documents").collect()}
