@@ -3,17 +3,17 @@
 A node of the tree is split along its widest dimension (source, language or
 text length) at the median weighted by bytes, until every leaf is one shard. So
 a shard holds few sources and languages. Documents with equal texts stay
-together unless they make up a good part of a shard.
+together unless they make up over a tenth of a shard.
 
 Medians are found by counting: a histogram of the bytes over 4,096 ranges picks
 the range that holds the median, and that range is refined in the same way.
-Only one row per node reaches Spark's driver.
+The nodes of a level are a table that Spark joins and updates, so their number
+is not bounded by the memory of the driver.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,26 +25,15 @@ from claimsieve.llm.stored import store
 _STEP_BITS = 12
 _BITS = 60
 _TEXT_BITS = 48
-# Parts of a shard's bytes: a median is refined while its range holds more than the first,
-# and equal texts are separated only when they hold more than the second.
+# Parts of a shard's bytes. A median is refined while its range holds more than the first. Equal
+# texts go to the nearer side up to the second; up to the third they stay whole too, and other
+# documents make up for them; larger groups are separated.
 TOLERANCE = 0.001
-GROUP_TOLERANCE = 0.02
+NEARER_SIDE = 0.02
+WHOLE_GROUP = 0.1
 _NUMBERING_BUCKETS = 1_024
 
 
-@dataclass(frozen=True)
-class _Node:
-    """A part of the corpus for `shards` shards from number `first` on, and the search for its median."""
-
-    first: int
-    shards: int
-    dimension: int = 0
-    prefix: int = 0
-    settled: int = 0
-    wanted: float = 0.0
-    cut: int | None = None
-
-
 def _coordinates(size: Column, source: Column, lang: Column, text_hash: Column, doc_hash: Column) -> Column:
     """One 60-bit coordinate per dimension. Names have no order of their own, so their hashes serve."""
     place = lambda h, bits: F.shiftrightunsigned(h, 64 - bits)
@@ -55,53 +44,66 @@ def _coordinates(size: Column, source: Column, lang: Column, text_hash: Column,
     return F.array(*[F.shiftleft(value, 36) + ties for value in dimensions])
 
 
-def _split(rows: DataFrame, nodes: list[_Node], shard_bytes: float) -> list[_Node]:
-    """Choose each node's dimension and the coordinate where it is cut."""
-    spark = rows.sparkSession
-    ranges = rows.groupBy("node").agg(
+def _widest_dimensions(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes that hold documents, with their widest dimension and the bytes wanted below their cut."""
+    ranges = rows.join(nodes, "node").groupBy("node", "shards").agg(
         F.sum("size").alias("bytes"),
         *[f(F.col("place")[k]).alias(f"{n}{k}") for k in range(3) for n, f in (("low", F.min), ("high", F.max))],
     )
-    known = {row["node"]: row for row in ranges.collect()}  # one row per node
-    searching = []
-    for node in nodes:
-        row = known.get(node.first)
-        if row is None:  # no documents: nothing to cut
-            searching.append(replace(node, cut=0))
-            continue
-        widths = [(row[f"high{k}"] >> 36) - (row[f"low{k}"] >> 36) for k in range(3)]
-        wanted = row["bytes"] * (node.shards // 2) / node.shards
-        searching.append(replace(node, dimension=widths.index(max(widths)), wanted=wanted))
-    while any(node.cut is None for node in searching):
-        table = spark.createDataFrame(
-            [(n.first, n.dimension, n.prefix, n.settled, n.wanted) for n in searching if n.cut is None],
-            "node int, dimension int, prefix long, settled int, wanted double",
-        )
-        bins = (
-            rows.join(F.broadcast(table), "node")  # one row per node
-            .filter(F.expr(f"shiftright(place[dimension], {_BITS} - settled)") == F.col("prefix"))
-            .withColumn("bin", F.expr(f"shiftright(place[dimension], {_BITS - _STEP_BITS} - settled)"))
-            .groupBy("node", "wanted", "bin")
-            .agg(F.sum("size").alias("bytes"))
-        )
-        # At most 4,096 bins per node.
-        upto = F.sum("bytes").over(Window.partitionBy("node").orderBy("bin"))
-        reached = bins.withColumn("upto", upto).filter("upto >= wanted").groupBy("node").agg(
-            F.min_by(F.struct("bin", "bytes", "upto"), "bin").alias("at")
-        )
-        at = {row["node"]: row["at"] for row in reached.collect()}
-        searching = [n if n.cut is not None else _refine(n, at[n.first], shard_bytes) for n in searching]
-    return searching
-
-
-def _refine(node: _Node, at, shard_bytes: float) -> _Node:
-    settled = node.settled + _STEP_BITS
-    before = at["upto"] - at["bytes"]
-    enough = TOLERANCE if settled < _TEXT_BITS else GROUP_TOLERANCE
-    if at["bytes"] <= enough * shard_bytes or settled == _BITS:
-        left = node.wanted - before >= at["bytes"] / 2  # the whole range goes to the nearer side
-        return replace(node, cut=(at["bin"] + left) << (_BITS - settled))
-    return replace(node, prefix=at["bin"], settled=settled, wanted=node.wanted - before)
+    widths = F.array(*[F.shiftright(f"high{k}", 36) - F.shiftright(f"low{k}", 36) for k in range(3)])
+    wanted = F.expr("bytes * double(shards div 2) / shards")
+    return ranges.select(
+        "node", "shards", "bytes", (F.array_position(widths, F.array_max(widths)) - 1).cast("int").alias("dimension"),
+        wanted.alias("target"), wanted.alias("wanted"), F.lit(0).cast("long").alias("prefix"), F.lit(0).alias("settled"),
+        F.lit(None).cast("long").alias("held"), F.lit(None).cast("long").alias("cut"),
+    )
+
+
+def _refine(rows: DataFrame, nodes: DataFrame, shard_bytes: float) -> DataFrame:
+    """The nodes after one more histogram for those without a cut."""
+    searching = nodes.filter("cut is null").select("node", "dimension", "prefix", "settled", "wanted")
+    bins = (
+        rows.join(searching, "node")
+        .filter(F.expr(f"shiftright(place[dimension], {_BITS} - settled)") == F.col("prefix"))
+        .withColumn("bin", F.expr(f"shiftright(place[dimension], {_BITS - _STEP_BITS} - settled)"))
+        .groupBy("node", "wanted", "bin")
+        .agg(F.sum("size").alias("bytes"))
+    )
+    # At most 4,096 bins per node.
+    upto = F.sum("bytes").over(Window.partitionBy("node").orderBy("bin"))
+    reached = bins.withColumn("upto", upto).filter("upto >= wanted").groupBy("node").agg(
+        F.min_by(F.struct("bin", "bytes", "upto"), "bin").alias("at")
+    )
+    inside, before = F.col("at.bytes"), F.col("at.upto") - F.col("at.bytes")
+    settled = F.col("settled") + _STEP_BITS
+    one_text = settled == _TEXT_BITS
+    # A group held back goes above the cut, so the search starts again for a cut that much higher.
+    hold = one_text & F.col("held").isNull() & inside.between(NEARER_SIDE * shard_bytes, WHOLE_GROUP * shard_bytes)
+    undivided = F.when(one_text, F.lit(WHOLE_GROUP)).otherwise(F.lit(TOLERANCE)) * shard_bytes
+    done = (inside <= undivided) | (settled == _BITS)
+    nearer = (F.col("wanted") - before >= inside / 2).cast("long")
+    cut = F.call_function("shiftleft", F.col("at.bin") + nearer, F.lit(_BITS) - settled)
+
+    def updated(name: str, held_back: Column, deeper: Column) -> Column:
+        kept = F.col("at").isNull()
+        return F.when(kept, F.col(name)).when(hold, held_back).otherwise(deeper).alias(name)
+
+    return nodes.join(reached, "node", "left").select(
+        "node", "shards", "bytes", "dimension", "target",
+        updated("wanted", F.least(F.col("target") + inside, F.col("bytes").cast("double")), F.col("wanted") - before),
+        updated("prefix", F.lit(0).cast("long"), F.col("at.bin")),
+        updated("settled", F.lit(0), settled),
+        updated("held", F.col("at.bin"), F.col("held")),
+        updated("cut", F.lit(None).cast("long"), F.when(done, cut)),
+    )
+
+
+def _find_cuts(rows: DataFrame, nodes: DataFrame, shard_bytes: float) -> DataFrame:
+    """The nodes with the coordinate where each is cut, and the text, if any, that goes above it whole."""
+    nodes = store(_widest_dimensions(rows, nodes), "nodes")
+    while not nodes.filter("cut is null").isEmpty():
+        nodes = store(_refine(rows, nodes, shard_bytes), "nodes")
+    return nodes
 
 
 def _number(rows: DataFrame) -> DataFrame:
@@ -163,19 +165,16 @@ def assign_shards(
         "id", "size", "text_crc32", _coordinates(F.col("size"), source, lang, F.col("text_hash"), doc_hash).alias("place"),
         F.lit(0).alias("node"),
     )
-    rows, nodes = store(rows, "places"), [_Node(0, shards)]
-    while any(node.shards > 1 for node in nodes):
-        cut = _split(rows, [node for node in nodes if node.shards > 1], total / shards)
-        table = docs.sparkSession.createDataFrame(
-            [(n.first, n.dimension, n.cut, n.first + n.shards // 2) for n in cut],
-            "node int, dimension int, cut long, upper int",
-        )
-        beyond = F.expr("place[dimension] >= cut")
-        rows = rows.join(F.broadcast(table), "node", "left").select(  # one row per node
-            "id", "size", "text_crc32", "place", F.when(beyond, F.col("upper")).otherwise(F.col("node")).alias("node")
-        )
-        rows = store(rows, "places")
-        halves = [(n.first, n.shards // 2) for n in cut] + [(n.first + n.shards // 2, n.shards - n.shards // 2) for n in cut]
-        nodes = [_Node(*half) for half in halves]
+    rows, largest = store(rows, "places"), shards
+    nodes = docs.sparkSession.range(1).select(F.lit(0).alias("node"), F.lit(shards).alias("shards"))
+    while largest > 1:
+        cuts = _find_cuts(rows, nodes.filter("shards > 1"), total / shards)
+        above = F.expr(f"place[dimension] >= cut or shiftright(place[dimension], {_BITS - _TEXT_BITS}) = held")
+        node = F.when(above, F.expr("node + int(shards div 2)")).otherwise(F.col("node"))
+        # Spark broadcasts the table of nodes only while it is small.
+        rows = store(rows.join(cuts, "node", "left").select("id", "size", "text_crc32", "place", node.alias("node")), "places")
+        lower = F.struct("node", F.expr("int(shards div 2)").alias("shards"))
+        upper = F.struct(F.expr("int(node + shards div 2)").alias("node"), F.expr("int(shards - shards div 2)").alias("shards"))
+        nodes, largest = cuts.select(F.inline(F.array(lower, upper))), math.ceil(largest / 2)
     numbered = _number(rows.select("id", "size", "text_crc32", F.col("node").alias("shard")))
     return numbered.select(F.col("id").alias(id_col), "size", "text_crc32", "shard", "slot")

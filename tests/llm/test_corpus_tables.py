@@ -137,6 +137,30 @@ def test_one_text_in_most_rows_is_still_shared_out(spark):
     assert sharding.assign_shards(docs.limit(0), shards=4).count() == 0
 
 
+def test_groups_below_a_tenth_of_a_shard_stay_whole(spark):
+    draw = random.Random(5)
+    texts = [f"text {k} " * draw.randrange(1, 8) for k in range(3_000)]
+    for group in range(40):  # each 3% to 9% of a shard
+        texts += [f"copy {group:02d} " * 10] * draw.randrange(8, 22)
+    docs = [(k, text, f"s{k % 4}", "en") for k, text in enumerate(texts)]
+    rows = sharding.assign_shards(spark.createDataFrame(docs, DOCS), shards=7).collect()
+    sizes, together = defaultdict(int), defaultdict(set)
+    for row in rows:
+        sizes[row.shard] += row.size
+        together[texts[row.doc_id]].add(row.shard)
+    assert len(rows) == len(texts) and sorted(sizes) == list(range(7))
+    assert all(len(shards) == 1 for shards in together.values())
+    assert max(sizes.values()) < 1.05 * min(sizes.values())
+
+
+def test_many_small_shards(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "concat('text ', id + 100000) as text", "'s' as source", "'en' as lang")
+    shards = sharding.assign_shards(docs, target_bytes=4_000).groupBy("shard").agg(F.sum("size").alias("bytes"), F.max("slot").alias("last"), F.count("*").alias("n"))
+    rows = shards.collect()
+    assert len(rows) == 60 and sum(row.n for row in rows) == 20_000
+    assert all(row.last == row.n - 1 and 3_800 < row.bytes < 4_200 for row in rows)
+
+
 # Made-up pages, some with text that looks like archive syntax.
 PAGES = [
     (1, "http://a.example/1", "<p>one</p>"),
