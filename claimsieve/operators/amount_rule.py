@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import amount_value
 from claimsieve.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small
-from claimsieve.functions.quantiles import PERCENTILE_MAX_GROUP, grouped_quantiles
+from claimsieve.functions.quantiles import PERCENTILE_MAX_GROUP, grouped_quantiles, value_counts
 from claimsieve.schema import IQR_MULTIPLIER
 
 # Accuracy of percentile_approx; its rank error is at most n / accuracy.
@@ -28,6 +28,19 @@ def _fences(q1: Column, q3: Column, iqr_multiplier: float) -> tuple[Column, Colu
     return q1 - k * iqr, q3 + k * iqr
 
 
+def _category_amounts(claims: DataFrame, by: Sequence[str], category_col: str, amount_col: str) -> DataFrame:
+    return claims.where(F.col(category_col).isNotNull()).select(
+        *by, category_col, amount_value(amount_col).alias("_amount")
+    )
+
+
+def amount_counts(
+    claims: DataFrame, by: Sequence[str] = (), category_col: str = "diagnosis_category", amount_col: str = "claim_amount"
+) -> DataFrame:
+    """Claims per category (and by columns) and distinct amount: _amount and _count."""
+    return value_counts(_category_amounts(claims, by, category_col, amount_col), [*by, category_col], "_amount")
+
+
 def category_bounds(
     claims: DataFrame,
     iqr_multiplier: float = IQR_MULTIPLIER,
@@ -35,6 +48,7 @@ def category_bounds(
     amount_col: str = "claim_amount",
     percentile_max_group: int = PERCENTILE_MAX_GROUP,
     by: Sequence[str] = (),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Per non-null category (and by columns): exact q1, q3 and the lower and upper fences.
 
@@ -42,13 +56,12 @@ def category_bounds(
     the category has no non-null amount. Quartiles come from grouped_quantiles:
     percentile while every category is provably small, otherwise a sketch
     bracket refined exactly, so a category holding a third of all claims
-    never has to fit in one task.
+    never has to fit in one task. counts is the table amount_counts gives for
+    the same claims, where the caller can make it more cheaply.
     """
-    rows = claims.where(F.col(category_col).isNotNull()).select(
-        *by, category_col, amount_value(amount_col).alias("_amount")
-    )
+    rows = _category_amounts(claims, by, category_col, amount_col)
     quartiles = grouped_quantiles(
-        rows, [*by, category_col], "_amount", [0.25, 0.75], ["q1", "q3"], percentile_max_group
+        rows, [*by, category_col], "_amount", [0.25, 0.75], ["q1", "q3"], percentile_max_group, counts=counts
     )
     lower, upper = _fences(F.col("q1"), F.col("q3"), iqr_multiplier)
     return quartiles.select(

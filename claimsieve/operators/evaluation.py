@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 from collections.abc import Sequence
 
@@ -9,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import amount_value, month_start, ratio_or_zero, sum_or_zero
-from claimsieve.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small, spread_nulls
-from claimsieve.operators.amount_rule import category_bounds
+from claimsieve.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small, keep, spread_nulls
+from claimsieve.operators.amount_rule import amount_counts, category_bounds
 from claimsieve.operators.frequency_rule import burst_known_dates, daily_visits, visit_windows
 from claimsieve.operators.provider_rule import provider_stats, standardise_within
+from claimsieve.operators.sampling import sample_exact
 from claimsieve.operators.scoring import SCORE_CLAIMS_SQL, unscored
-from claimsieve.schema import IQR_MULTIPLIER, MIN_CLAIMS, WINDOW_DAYS, Z_THRESHOLD
+from claimsieve.schema import CLAIM_COLUMNS, IQR_MULTIPLIER, MIN_CLAIMS, WINDOW_DAYS, Z_THRESHOLD
 
 LABEL = "is_injected_fraud"
 
@@ -116,9 +118,12 @@ def threshold_sweep_evaluation(
     window_days: int = WINDOW_DAYS,
     label: str = LABEL,
     max_broadcast_rows: int | None = BROADCAST_MAX_ROWS,
+    counted: Column | None = None,
 ) -> DataFrame:
     """Flagged count and tp, fp, fn, precision, recall for every combination of thresholds.
 
+    All claims enter the statistics; with counted, only rows that meet it are counted.
+
     A rule's statistics do not depend on its threshold: the provider z-score,
     the category quartiles and each patient's densest window are computed
     once, and the sweep reads the claims as often as a single scoring. Patients
@@ -127,6 +132,7 @@ def threshold_sweep_evaluation(
     if any(int(m) < 1 for m in min_claims_list):
         raise ValueError("min_claims must be at least 1")
     base = unscored(claims)
+    measured = base if counted is None else base.where(counted)
     providers = broadcast_if_small(
         provider_stats(base).select(F.col("provider_id").alias("_provider"), "provider_z_score"),
         max_broadcast_rows,
@@ -144,7 +150,7 @@ def threshold_sweep_evaluation(
         max_broadcast_rows,
     )
     measured = (
-        base.join(providers, F.col("provider_id") == F.col("_provider"), "left")
+        measured.join(providers, F.col("provider_id") == F.col("_provider"), "left")
         .join(quartiles, F.col("diagnosis_category") == F.col("_category"), "left")
         .join(densest, spread_nulls("patient_id", "provider_id", "claim_amount") == F.col("_patient"), "left")
         .select(
@@ -190,7 +196,7 @@ def threshold_sweep_evaluation(
             F.sum(F.when(flag, F.col("_rows")).otherwise(0)).alias(f"_flagged_{i}"),
             F.sum(F.when(flag & F.col("_label"), F.col("_rows")).otherwise(0)).alias(f"_tp_{i}"),
         ]
-    counts = cells.agg(*aggs)
+    counts = cells.agg(*aggs).na.fill(0)  # sums over no rows are NULL
     rows = F.array(
         *[
             F.struct(
@@ -210,6 +216,68 @@ def threshold_sweep_evaluation(
     )
 
 
+def tune_rule_thresholds(
+    claims: DataFrame,
+    cutoff: dt.date = dt.date(2026, 1, 1),
+    z_thresholds: Sequence[float] = (2.0, 2.5, 3.0),
+    iqr_multipliers: Sequence[float] = (1.5, 2.0, 3.0),
+    min_claims_list: Sequence[int] = (3, 4, 5),
+    window_days: int = WINDOW_DAYS,
+) -> DataFrame:
+    """Two rows, chosen and default: thresholds, their F1 on earlier claims, and how they do on later ones.
+
+    The thresholds chosen are those with the highest F1 on the claims reported
+    before cutoff, scored alone; on a tie the strictest ones. The measures
+    cover the claims reported from cutoff on, scored together with the earlier
+    ones. Claims without a report date take no part. Each of the two parts is
+    scored once for all combinations.
+    """
+    default = {"z_threshold": Z_THRESHOLD, "iqr_multiplier": IQR_MULTIPLIER, "min_claims": MIN_CLAIMS}
+    lists = dict(zip(default, (z_thresholds, iqr_multipliers, min_claims_list)))
+    grid = [sorted({*values, default[name]}) for name, values in lists.items()]
+    known = claims.where(F.col("report_date").isNotNull())
+    later = F.col("report_date") >= F.lit(cutoff)
+    f1 = ratio_or_zero(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn"))
+    history = threshold_sweep_evaluation(known.where(~later), *grid, window_days).select(*default, f1.alias("history_f1"))
+    listed, usual = F.lit(True), F.lit(True)
+    for name, value in default.items():
+        listed, usual = listed & F.col(name).isin(*lists[name]), usual & (F.col(name) == F.lit(value))
+    best = history.where(listed).orderBy(F.desc("history_f1"), *map(F.desc, default)).limit(1)
+    settings = best.select(F.lit("chosen").alias("setting"), "*").unionByName(
+        history.where(usual).select(F.lit("default").alias("setting"), "*")
+    )
+    tested = threshold_sweep_evaluation(known, *grid, window_days, counted=later).drop("flagged_count")
+    return settings.join(tested, list(default)).select(
+        "setting", *default, "history_f1", "tp", "fp", "fn", "precision", "recall"
+    )
+
+
+def estimate_flag_quality_by_audit(scored: DataFrame, n: int = 2_000, seed: int = 42, finding: str = LABEL) -> DataFrame:
+    """One row: precision and recall of the combined flag, estimated from an audit of random claims.
+
+    n flagged and n unflagged claims are drawn, or all where there are fewer.
+    The finding is read for drawn claims only. What share of the unflagged
+    claims turns out to be fraud tells how much fraud the flags miss. The scored
+    table is read several times, so pass a stored one.
+    """
+    rows = scored.select(*CLAIM_COLUMNS, "is_flagged")  # statistics may differ in their last digits between runs
+    flag = F.col("is_flagged")
+    audited = [sample_exact(rows.where(part), n=n, seed=seed) for part in (flag, ~flag)]
+    tally = rows.select(flag, F.lit(False).alias("_drawn"), F.lit(False).alias("_fraud"))
+    for drawn in audited:
+        tally = tally.union(drawn.select(flag, F.lit(True), F.col(finding)))
+    drawn, fraud = F.col("_drawn"), F.col("_fraud")
+    counts = tally.agg(*[
+        F.count_if(part & condition).alias(f"{name}_{what}")
+        for name, part in (("flagged", flag), ("unflagged", ~flag))
+        for what, condition in (("count", ~drawn), ("audited", drawn), ("fraud", drawn & fraud))
+    ])
+    precision = ratio_or_zero(F.col("flagged_fraud"), F.col("flagged_audited"))
+    found = F.col("flagged_count") * precision
+    missed = F.col("unflagged_count") * ratio_or_zero(F.col("unflagged_fraud"), F.col("unflagged_audited"))
+    return counts.select("*", precision.alias("precision"), ratio_or_zero(found, found + missed).alias("recall"))
+
+
 def monthly_screening_backtest(
     claims: DataFrame,
     z_threshold: float = Z_THRESHOLD,
@@ -224,9 +292,9 @@ def monthly_screening_backtest(
     to the end of that month, and by nothing later. Claims without a report
     date take no part.
 
-    All months are scored together. A provider's sums and a category's amounts
-    count in their own month and each later one, so they are repeated per month
-    ahead of a map-side combined aggregate. Bursts only need the month from
+    All months are scored together. A provider's sums and the counts of a
+    category's amounts hold for their own month and each later one, so these
+    small tables, not the claims, are repeated per month. Bursts only need the month from
     which they are known, since a burst once known stays one.
     """
     rows = claims.where(F.col("report_date").isNotNull()).select(
@@ -250,7 +318,9 @@ def monthly_screening_backtest(
         F.col("provider_z_score") > F.lit(float(z_threshold))
     ).select("report_month", "provider_id", F.lit(True).alias("_provider_flag"))
     amounts = rows.select("report_month", "diagnosis_category", "claim_amount")
-    fences = category_bounds(seen_from_then_on(amounts), iqr_multiplier, by=["report_month"])
+    groups = ["report_month", "diagnosis_category", "_amount"]
+    counts = seen_from_then_on(amount_counts(amounts, ["report_month"])).groupBy(*groups).agg(F.sum("_count").alias("_count"))
+    fences = category_bounds(seen_from_then_on(amounts), iqr_multiplier, by=["report_month"], counts=keep(counts))
     bursts = burst_known_dates(rows, "report_month", window_days, min_claims)
 
     marked = (

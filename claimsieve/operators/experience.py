@@ -1,11 +1,13 @@
-"""What employers' members cost, against what their age and gender lead one to expect."""
+"""What employers' members cost: against what one would expect, and why it changed."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.functions.columns import amount_value
+from claimsieve.functions.columns import amount_value, sum_or_zero
 from claimsieve.functions.joins import broadcast_if_small
 from claimsieve.operators.quality import DEDUPE_CLAIMS_SQL, dedupe_claims
 
@@ -46,6 +48,41 @@ def employer_cost_experience(claims: DataFrame, patients: DataFrame) -> DataFram
     )
 
 
+def explain_employer_cost_change(
+    cleaned: DataFrame,
+    before: tuple[dt.date, dt.date] = (dt.date(2025, 1, 1), dt.date(2025, 6, 30)),
+    after: tuple[dt.date, dt.date] = (dt.date(2026, 1, 1), dt.date(2026, 6, 30)),
+) -> DataFrame:
+    """Per employer: claims and cost in two periods of visits, and what the change in cost comes from.
+
+    volume_effect is what more or fewer claims would have cost at the earlier
+    mean, price_effect the rise of the mean within each diagnosis category, and
+    mix_effect the rest: dearer or cheaper diagnoses. Pass claims without
+    repeats and misspelt categories. Claims without an employer or amount take
+    no part. Periods include both ends.
+    """
+    amount = amount_value()
+    earlier, later = (F.col("visit_date").between(*map(F.lit, period)) for period in (before, after))
+    rows = cleaned.where(F.col("employer_id").isNotNull() & amount.isNotNull() & (earlier | later))
+    categories = rows.groupBy("employer_id", "diagnosis_category").agg(
+        *[F.count_if(period).alias(f"claims_{name}") for name, period in (("before", earlier), ("after", later))],
+        *[sum_or_zero(F.when(period, amount)).alias(f"cost_{name}") for name, period in (("before", earlier), ("after", later))],
+    )
+    # NULL, and so left out, for a category that is missing from either period.
+    rise = F.try_divide("cost_after", "claims_after") - F.try_divide("cost_before", "claims_before")
+    totals = categories.groupBy("employer_id").agg(
+        *[F.sum(name).alias(name) for name in ("claims_before", "claims_after", "cost_before", "cost_after")],
+        sum_or_zero(F.col("claims_after") * rise).alias("price_effect"),
+    )
+    more = F.col("claims_after") - F.col("claims_before")
+    volume = F.coalesce(F.try_divide(more * F.col("cost_before"), F.col("claims_before")), F.col("cost_after"))
+    mix = F.col("cost_after") - F.col("cost_before") - volume - F.col("price_effect")
+    money = {"cost_before": "cost_before", "cost_after": "cost_after", "volume_effect": volume, "mix_effect": mix, "price_effect": "price_effect"}
+    return totals.select(
+        "employer_id", "claims_before", "claims_after", *[F.round(value, 2).alias(name) for name, value in money.items()]
+    )
+
+
 EMPLOYER_COST_EXPERIENCE_SQL = f"""
 WITH m AS (
     SELECT patient_id,

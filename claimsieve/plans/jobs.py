@@ -470,3 +470,31 @@ def rebilled_treatments(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_claims(spark, tables_dir), read_patients(spark, tables_dir), read_diagnosis_costs(spark, tables_dir)
     )
     return patterns.rebilled_treatments(cleaned)
+
+
+def explain_employer_cost_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each employer's claim cost changed between two half-years: volume, diagnoses or prices."""
+    cleaned = cleaning.clean_claims(
+        read_claims(spark, tables_dir), read_patients(spark, tables_dir), read_diagnosis_costs(spark, tables_dir)
+    )
+    return experience.explain_employer_cost_change(cleaned)
+
+
+def tune_rule_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thresholds chosen on earlier claims, tested on later ones against the defaults."""
+    return evaluation.tune_rule_thresholds(read_claims(spark, tables_dir))
+
+
+def estimate_flag_quality_by_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of the flags, estimated from a random audit of 2,000 flagged and unflagged claims each."""
+    folder = job_folder(spark, "estimate_flag_quality_by_audit", tables_dir)
+    scored = stored.materialize_scored_claims(spark, read_claims(spark, tables_dir), folder)
+    return evaluation.estimate_flag_quality_by_audit(scored)
+
+
+def recover_rejected_claim_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair rejected claim lines that only write a value in another common form, and load them."""
+    folder = job_folder(spark, "recover_rejected_claim_lines", tables_dir)
+    return stored.recover_rejected_claim_lines(
+        spark, read_claim_file_lines(spark, tables_dir), f"{folder}/loaded", f"{folder}/quarantine"
+    )

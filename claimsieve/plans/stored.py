@@ -243,4 +243,26 @@ def append_claim_files(
         *CLAIM_COLUMNS, "file_name", "line_no"
     ).write.mode("append").parquet(loaded)
     classified.unpersist()
-    return spark.read.parquet(loaded)
+    return spark.read.parquet(loaded).select(*CLAIM_COLUMNS, "file_name", "line_no")
+
+
+def recover_rejected_claim_lines(
+    spark: SparkSession, lines: DataFrame, loaded: str, quarantine: str
+) -> DataFrame:
+    """Append the quarantined lines that can be repaired to the loaded table; returns all repaired rows.
+
+    Lines in neither table yet are loaded or quarantined first. A rerun adds
+    nothing twice. Lines beyond repair stay in quarantine: see quarantined_lines.
+    """
+    append_claim_files(spark, lines, loaded, quarantine)
+    known = spark.read.parquet(loaded).select("file_name", "line_no")
+    repaired = claim_files.recover_rejected_claim_lines(lines)
+    repaired.join(known, ["file_name", "line_no"], "left_anti").select(*repaired.columns).write.mode("append").parquet(loaded)
+    # Rows that were valid as delivered have no such column.
+    return spark.read.schema(repaired.schema).parquet(loaded).where(F.col("repaired_columns").isNotNull())
+
+
+def quarantined_lines(spark: SparkSession, loaded: str, quarantine: str) -> DataFrame:
+    """The lines still in quarantine: all rejected ones but those repaired and loaded since."""
+    known = spark.read.parquet(loaded).select("file_name", "line_no")
+    return spark.read.parquet(quarantine).join(known, ["file_name", "line_no"], "left_anti")
