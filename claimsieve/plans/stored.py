@@ -135,9 +135,9 @@ def incremental_score_upsert(
     """Merge delivered files batch by batch and keep the published scores current.
 
     batches lists the file names of each batch in arrival order. Of each batch
-    exactly the files not merged before are merged, together with the current
-    rows of claims, and the whole merged table is rescored, because every
-    rule's statistics are table-wide. Files are recorded as merged after the
+    exactly the files not merged before are merged, and the whole merged table
+    is rescored, because every rule's statistics are table-wide. The rows of
+    claims are merged with the first batch, and again only once they changed. Files are recorded as merged after the
     results are published; a batch stopped before that is merged again, which
     changes nothing. Rejected lines of all files are published as rejects.
     Returns the published scores.
@@ -149,28 +149,51 @@ def incremental_score_upsert(
 def _merge_and_score(
     spark: SparkSession, claims: DataFrame, parts: Iterable[DataFrame], base: str
 ) -> DataFrame:
+    contents = _contents(claims)
+    # Merging the same claims again would change nothing, so they are left out once they are in.
+    news = None if _is_recorded(spark, contents, f"{base}/merged_tables") else claims
     for lines in parts:
         done = _done_files(spark, base)
         fresh = lines if done is None else lines.join(done.distinct(), "file_name", "left_anti")
         if not fresh.isEmpty():
-            _merge_batch(spark, claims, fresh, base)
-    try:
-        stored_claims = read_current(spark, f"{base}/claims")
-    except FileNotFoundError:
-        stored_claims = None
-    if stored_claims is None or _has_news(claims, stored_claims):
+            _merge_batch(spark, news, fresh, base)
+            if news is not None:
+                _record(spark, contents, f"{base}/merged_tables")
+                news = None
+    if news is not None:
         _merge_batch(spark, claims, None, base)
+        _record(spark, contents, f"{base}/merged_tables")
     return read_current(spark, f"{base}/scored", SCORED_SCHEMA)
 
 
-def _has_news(claims: DataFrame, merged: DataFrame) -> bool:
-    """Whether the claims table holds a version that the merged table lacks."""
-    together = versions.latest_versions(versions.as_versions(claims).unionByName(versions.as_versions(merged)))
-    return not together.exceptAll(merged.select(*together.columns)).isEmpty()
+_CONTENTS_SCHEMA = "rows long, hashes decimal(38,0), other_hashes decimal(38,0)"
+
+
+def _contents(claims: DataFrame) -> tuple:
+    """The number of rows and two sums of row hashes: equal for equal rows in any order."""
+    hashes = (F.sum(F.xxhash64(F.lit(seed), *CLAIM_COLUMNS).cast("decimal(20,0)")) for seed in (0, 1))
+    total = (F.coalesce(h, F.lit(0)).cast("decimal(38,0)") for h in hashes)
+    return tuple(claims.agg(F.count("*"), *total).first())
+
+
+def _record(spark: SparkSession, contents: tuple, path: str) -> None:
+    spark.createDataFrame([contents], _CONTENTS_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def _is_recorded(spark: SparkSession, contents: tuple, path: str) -> bool:
+    try:
+        recorded = spark.read.schema(_CONTENTS_SCHEMA).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return False
+        raise
+    rows, hashes, other_hashes = contents
+    same = (F.col("rows") == rows) & (F.col("hashes") == hashes) & (F.col("other_hashes") == other_hashes)
+    return not recorded.where(same).isEmpty()
 
 
-def _merge_batch(spark: SparkSession, claims: DataFrame, lines: DataFrame | None, base: str) -> None:
-    """Merge the lines of new files, if any, and the current claims into the published tables."""
+def _merge_batch(spark: SparkSession, claims: DataFrame | None, lines: DataFrame | None, base: str) -> None:
+    """Merge new rows of claims and the lines of new files, whichever are given, into the published tables."""
     known = versions.as_versions(claims, None if lines is None else claim_files.ingest_claim_files(lines))
     try:
         known = known.unionByName(versions.as_versions(read_current(spark, f"{base}/claims")))

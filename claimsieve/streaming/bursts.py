@@ -1,26 +1,22 @@
 """Burst alerts: one alert per patient as soon as arriving claims show a burst of visits.
 
-The state of a patient is the count of claims per visit day, bounded by the
-calendar rather than by the number of claims. Each micro-batch merges the
-patient's new visits into it and recomputes the earliest qualifying window,
-so a late claim that opens an earlier or larger window updates the alert.
-Only patients whose alert changed are emitted; the alert table keeps the
-latest version per patient.
+Time is cut into periods as long as a window. The stream's state counts the
+claims of each patient per visit day, one row per period, over that period
+and the next. Every window that starts in a period lies within these days, so
+each row can be searched alone, and a claim is counted in two rows however
+long the window is. The state is bounded by the calendar rather than by the
+number of claims.
+
+Counts only grow, so a late claim can only move a patient's first window to an
+earlier day or enlarge it. The alert table therefore is the earliest and then
+the largest window found so far.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from claimsieve.schema import MIN_CLAIMS, WINDOW_DAYS
 from claimsieve.streaming.sources import read_batches, write_batch
@@ -34,104 +30,65 @@ ALERT_SCHEMA = T.StructType(
     ]
 )
 
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("days", T.ArrayType(T.IntegerType())),
-        T.StructField("visits", T.ArrayType(T.LongType())),
-        T.StructField("start", T.IntegerType()),
-        T.StructField("end", T.IntegerType()),
-        T.StructField("in_window", T.LongType()),
-    ]
-)
-
-_EPOCH = pd.Timestamp("1970-01-01")
-
-# The per-patient update runs in Python tasks; shipping this module's functions by
-# value lets executors run it without the package installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def earliest_window(days: np.ndarray, visits: np.ndarray, window_days: int, min_claims: int):
-    """(start, end, count) of the earliest day d with min_claims visits in [d, d + window_days].
-
-    days are sorted distinct day numbers and visits their claim counts.
-    Returns None when there is no such day.
-    """
-    cumulative = np.concatenate([[0], np.cumsum(visits)])
-    stop = np.searchsorted(days, days + window_days, side="right")
-    counts = cumulative[stop] - cumulative[: len(days)]
-    hits = np.nonzero(counts >= min_claims)[0]
-    if len(hits) == 0:
-        return None
-    i = int(hits[0])
-    return int(days[i]), int(days[stop[i] - 1]), int(counts[i])
-
-
-def _updater(window_days: int, min_claims: int):
-    def update(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        (patient,) = key
-        new = pd.concat(list(batches))["day"].value_counts()
-        if state.exists:
-            days, visits, start, end, in_window = state.get
-            old = pd.Series(list(visits), index=list(days), dtype="int64")
-            merged = old.add(new, fill_value=0)
-            previous = (start, end, in_window)
-        else:
-            merged = new
-            previous = (None, None, None)
-        merged = merged.sort_index()
-        day_arr = merged.index.to_numpy(dtype="int64")
-        visit_arr = merged.to_numpy(dtype="int64")
-        found = earliest_window(day_arr, visit_arr, window_days, min_claims)
-        current = found if found is not None else (None, None, None)
-        state.update(
-            ([int(d) for d in day_arr], [int(v) for v in visit_arr], *current)
-        )
-        if found is not None and current != previous:
-            start, end, count = found
-            yield pd.DataFrame(
-                {
-                    "patient_id": [patient],
-                    "burst_start": [(_EPOCH + pd.Timedelta(days=start)).date()],
-                    "burst_end": [(_EPOCH + pd.Timedelta(days=end)).date()],
-                    "claims_in_window": [count],
-                }
-            )
-
-    return update
-
 
 def burst_alert_changes(
-    claims_stream: DataFrame, window_days: int = WINDOW_DAYS, min_claims: int = MIN_CLAIMS
+    claims: DataFrame, window_days: int = WINDOW_DAYS, min_claims: int = MIN_CLAIMS
 ) -> DataFrame:
-    """Streaming DataFrame of new or changed burst alerts, one row per affected patient."""
+    """The first window of at least min_claims visits per patient and period.
+
+    On a stream, each micro-batch gives the windows of the patients and
+    periods that its claims belong to.
+    """
     if min_claims < 1:
         raise ValueError("min_claims must be at least 1")
-    visits = claims_stream.where(
-        F.col("patient_id").isNotNull() & F.col("visit_date").isNotNull()
-    ).select("patient_id", F.unix_date("visit_date").alias("day"))
-    return visits.groupBy("patient_id").applyInPandasWithState(
-        _updater(int(window_days), int(min_claims)),
-        ALERT_SCHEMA,
-        _STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.NoTimeout,
+    length = int(window_days) + 1
+    day = F.unix_date("visit_date")
+    period = F.floor(day / length).cast("int")
+    visits = claims.where(F.col("patient_id").isNotNull() & F.col("visit_date").isNotNull()).select(
+        "patient_id", day.alias("day"), F.explode(F.array(period - 1, period)).alias("period")
+    )
+    # Days are numbered from the start of their period; no window reaches the last day of the next one.
+    number = F.col("day") - F.col("period") * length
+    counts = [F.count_if(number == i).alias(f"day_{i}") for i in range(2 * length - 1)]
+    by_day = F.array(*[F.col(f"day_{i}") for i in range(2 * length - 1)])
+    counted = visits.groupBy("patient_id", "period").agg(*counts).select("patient_id", "period", by_day.alias("visits"))
+
+    def claims_from(start):
+        return F.aggregate(F.slice("visits", start + 1, length), F.lit(0).cast("long"), lambda a, b: a + b)
+
+    starts = F.filter(
+        F.sequence(F.lit(0), F.lit(length - 1)),
+        lambda i: (F.get("visits", i) > 0) & (claims_from(i) >= int(min_claims)),
+    )
+    found = counted.withColumn("start", F.get(starts, F.lit(0))).where(F.col("start").isNotNull())
+    last = F.array_max(
+        F.filter(F.sequence("start", F.col("start") + length - 1), lambda i: F.get("visits", i) > 0)
+    )
+    return found.select(
+        "patient_id",
+        F.date_from_unix_date(F.col("period") * length + F.col("start")).alias("burst_start"),
+        F.date_from_unix_date(F.col("period") * length + last).alias("burst_end"),
+        claims_from(F.col("start")).alias("claims_in_window"),
     )
 
 
-def current_alerts(spark: SparkSession, changes: str) -> DataFrame:
-    """The alert table: the latest alert of each patient from the stored changes."""
-    stored = read_batches(spark, changes, schema=ALERT_SCHEMA)
-    latest = Window.partitionBy("patient_id").orderBy(F.desc("_batch"))
+def first_windows(found: DataFrame) -> DataFrame:
+    """One alert per patient: the earliest window found, in its largest version."""
+    size = F.struct("claims_in_window", "burst_end")
     return (
-        stored.withColumn("_rank", F.row_number().over(latest))
-        .where(F.col("_rank") == 1)
-        .select(*ALERT_SCHEMA.fieldNames())
+        found.groupBy("patient_id", "burst_start")
+        .agg(F.max(size).alias("size"))
+        .groupBy("patient_id")
+        .agg(F.min(F.struct("burst_start", "size")).alias("first"))
+        .select("patient_id", "first.burst_start", "first.size.burst_end", "first.size.claims_in_window")
     )
 
 
+def current_alerts(spark: SparkSession, changes: str) -> DataFrame:
+    """The alert table over all stored changes."""
+    return first_windows(read_batches(spark, changes, schema=ALERT_SCHEMA))
+
+
 def run_burst_alerts(
     spark: SparkSession,
     claims_stream: DataFrame,

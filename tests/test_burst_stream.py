@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
-import numpy as np
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 
 from claimsieve.schema import CLAIMS_SCHEMA
 from claimsieve.streaming import bursts
@@ -74,14 +73,14 @@ def brute_window(days, window_days, min_claims):
     return None
 
 
-@settings(max_examples=200, deadline=None)
-@given(
-    days=st.lists(st.integers(0, 90), min_size=1, max_size=30),
-    window_days=st.integers(0, 30),
-    min_claims=st.integers(1, 6),
-)
-def test_window_search_matches_brute_force(days, window_days, min_claims):
-    values, counts = np.unique(np.array(days, dtype="int64"), return_counts=True)
-    assert bursts.earliest_window(values, counts, window_days, min_claims) == brute_window(
-        days, window_days, min_claims
-    )
+@pytest.mark.parametrize("window_days, min_claims", [(0, 1), (0, 2), (6, 3), (30, 4), (45, 6)])
+def test_windows_match_brute_force(spark, window_days, min_claims):
+    draw = random.Random(window_days)
+    visits = {f"P{p}": [draw.randint(-40, 120) for _ in range(draw.randint(1, 25))] for p in range(200)}
+    rows = [row for patient, days in visits.items() for row in visit_rows(patient, days, 0)]
+    rows += [row[:1] + (None,) + row[2:] for row in rows[:10]]  # claims without a patient
+    claims = spark.createDataFrame(rows, CLAIMS_SCHEMA)
+    found = bursts.first_windows(bursts.burst_alert_changes(claims, window_days, min_claims))
+    got = {r[0]: ((r[1] - BASE).days, (r[2] - BASE).days, r[3]) for r in found.collect()}
+    expected = {patient: brute_window(days, window_days, min_claims) for patient, days in visits.items()}
+    assert got == {patient: window for patient, window in expected.items() if window}
