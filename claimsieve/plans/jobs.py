@@ -260,9 +260,7 @@ def ingest_claim_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     skipped, so a rerun adds nothing twice. Returns the loaded table.
     """
     folder = job_folder(spark, "ingest_claim_files", tables_dir)
-    return stored.append_claim_files(
-        spark, read_claim_file_lines(spark, tables_dir), f"{folder}/loaded", f"{folder}/quarantine"
-    )
+    return stored.append_claim_files(spark, read_claim_file_lines(spark, tables_dir), f"{folder}/lines")
 
 
 def claim_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -495,6 +493,4 @@ def estimate_flag_quality_by_audit(spark: SparkSession, tables_dir: str) -> Data
 def recover_rejected_claim_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repair rejected claim lines that only write a value in another common form, and load them."""
     folder = job_folder(spark, "recover_rejected_claim_lines", tables_dir)
-    return stored.recover_rejected_claim_lines(
-        spark, read_claim_file_lines(spark, tables_dir), f"{folder}/loaded", f"{folder}/quarantine"
-    )
+    return stored.recover_rejected_claim_lines(spark, read_claim_file_lines(spark, tables_dir), f"{folder}/lines")

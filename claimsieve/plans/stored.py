@@ -238,54 +238,81 @@ def incremental_score_upsert_by_folder(
     return _merge_and_score(spark, claims, parts, target.rstrip("/"))
 
 
-def append_claim_files(
-    spark: SparkSession, lines: DataFrame, loaded: str, quarantine: str
-) -> DataFrame:
-    """Append valid file rows to the loaded table and rejected lines to the quarantine.
+_LINES_SCHEMA = T.StructType(
+    [
+        *CLAIMS_SCHEMA.fields,
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("repaired_columns", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+    ]
+)
+
+
+def _append_lines(rows: DataFrame, target: str) -> None:
+    """Append rows to the table of handled lines; columns they lack are null."""
+    columns = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in _LINES_SCHEMA]
+    rows.select(*columns).write.mode("append").partitionBy("outcome").parquet(target)
+
+
+def _handled_lines(spark: SparkSession, target: str) -> DataFrame:
+    try:
+        return spark.read.schema(_LINES_SCHEMA).parquet(target)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], _LINES_SCHEMA)
+        raise
+
+
+def append_claim_files(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+    """Add delivered lines to the table at target, valid ones typed and rejected ones with their reason.
 
-    Lines whose (file_name, line_no) is already in either table are left out,
-    so a rerun over the same or overlapping files loads nothing twice. The
-    quarantine is written first: a stop between the two writes leaves those
-    lines to be loaded by the rerun, never loaded twice.
+    The table has a folder per outcome: loaded, rejected and repaired. Each
+    line is parsed and written once. Lines whose (file_name, line_no) is
+    already there are left out, so a rerun over the same or overlapping files,
+    also after a stop, loads nothing twice. Returns the loaded claims.
     """
-    seen = None
-    for path in (loaded, quarantine):
-        try:
-            part = spark.read.parquet(path).select("file_name", "line_no")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                continue
-            raise
-        seen = part if seen is None else seen.unionByName(part)
-    fresh = lines if seen is None else lines.join(seen.distinct(), ["file_name", "line_no"], "left_anti")
-    classified = claim_files.classify_lines(fresh).persist()
-    classified.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason"
-    ).write.mode("append").parquet(quarantine)
-    classified.where(F.col("reason").isNull()).select(
-        *CLAIM_COLUMNS, "file_name", "line_no"
-    ).write.mode("append").parquet(loaded)
-    classified.unpersist()
-    return spark.read.parquet(loaded).select(*CLAIM_COLUMNS, "file_name", "line_no")
-
-
-def recover_rejected_claim_lines(
-    spark: SparkSession, lines: DataFrame, loaded: str, quarantine: str
-) -> DataFrame:
-    """Append the quarantined lines that can be repaired to the loaded table; returns all repaired rows.
+    keys = ["file_name", "line_no"]
+    fresh = lines.join(_handled_lines(spark, target).select(*keys), keys, "left_anti")
+    classified = claim_files.classify_lines(fresh)
+    rejected = F.col("reason").isNotNull()
+    _append_lines(
+        classified.select(
+            *[F.when(~rejected, F.col(c)).alias(c) for c in CLAIM_COLUMNS],
+            *keys,
+            F.when(rejected, F.col("line")).alias("line"),
+            "reason",
+            F.when(rejected, "rejected").otherwise("loaded").alias("outcome"),
+        ),
+        target,
+    )
+    return loaded_claims(spark, target)
+
+
+def loaded_claims(spark: SparkSession, target: str) -> DataFrame:
+    """The claims loaded from delivered files so far, repaired ones included, with their file and line."""
+    return _handled_lines(spark, target).where("outcome in ('loaded', 'repaired')").select(*CLAIM_COLUMNS, "file_name", "line_no")
+
+
+def recover_rejected_claim_lines(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+    """Load the rejected lines that can be repaired; returns all repaired rows.
 
-    Lines in neither table yet are loaded or quarantined first. A rerun adds
-    nothing twice. Lines beyond repair stay in quarantine: see quarantined_lines.
+    target is the table of append_claim_files, and lines that it lacks are
+    added first. A rerun adds nothing twice. Lines beyond repair stay in
+    quarantine: see quarantined_lines.
     """
-    append_claim_files(spark, lines, loaded, quarantine)
-    known = spark.read.parquet(loaded).select("file_name", "line_no")
-    repaired = claim_files.recover_rejected_claim_lines(lines)
-    repaired.join(known, ["file_name", "line_no"], "left_anti").select(*repaired.columns).write.mode("append").parquet(loaded)
-    # Rows that were valid as delivered have no such column.
-    return spark.read.schema(repaired.schema).parquet(loaded).where(F.col("repaired_columns").isNotNull())
-
-
-def quarantined_lines(spark: SparkSession, loaded: str, quarantine: str) -> DataFrame:
-    """The lines still in quarantine: all rejected ones but those repaired and loaded since."""
-    known = spark.read.parquet(loaded).select("file_name", "line_no")
-    return spark.read.parquet(quarantine).join(known, ["file_name", "line_no"], "left_anti")
+    append_claim_files(spark, lines, target)
+    found = claim_files.recover_rejected_claim_lines(lines)
+    fresh = found.join(quarantined_lines(spark, target).select("file_name", "line_no"), ["file_name", "line_no"], "left_semi")
+    _append_lines(fresh.withColumn("outcome", F.lit("repaired")), target)
+    return _handled_lines(spark, target).where("outcome = 'repaired'").select(*found.columns)
+
+
+def quarantined_lines(spark: SparkSession, target: str) -> DataFrame:
+    """The lines still in quarantine, with their reason: all rejected ones but those repaired since."""
+    handled = _handled_lines(spark, target)
+    repaired = handled.where("outcome = 'repaired'").select("file_name", "line_no")
+    rejected = handled.where("outcome = 'rejected'").select("file_name", "line_no", "line", "reason")
+    return rejected.join(repaired, ["file_name", "line_no"], "left_anti")

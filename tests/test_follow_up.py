@@ -40,14 +40,14 @@ def test_lines_in_other_common_forms_are_repaired(spark):
 
 def test_repaired_lines_are_loaded_once_and_leave_the_quarantine(spark, scratch_dir):
     lines = read_claim_file_lines(spark, tables_dir("sf0.001"))
-    loaded, quarantine = f"{scratch_dir}/loaded", f"{scratch_dir}/quarantine"
-    valid = stored.append_claim_files(spark, lines, loaded, quarantine).count()
-    rejected = spark.read.parquet(quarantine).count()
-    repaired = stored.recover_rejected_claim_lines(spark, lines, loaded, quarantine).count()
+    target = f"{scratch_dir}/lines"
+    valid = stored.append_claim_files(spark, lines, target).count()
+    rejected = stored.quarantined_lines(spark, target).count()
+    repaired = stored.recover_rejected_claim_lines(spark, lines, target).count()
     assert 0 < repaired < rejected
-    assert stored.recover_rejected_claim_lines(spark, lines, loaded, quarantine).count() == repaired
-    assert spark.read.parquet(loaded).count() == valid + repaired
-    assert stored.quarantined_lines(spark, loaded, quarantine).count() == rejected - repaired
+    assert stored.recover_rejected_claim_lines(spark, lines, target).count() == repaired
+    assert stored.loaded_claims(spark, target).count() == valid + repaired
+    assert stored.quarantined_lines(spark, target).count() == rejected - repaired
 
 
 def test_thresholds_are_chosen_without_hindsight(spark):

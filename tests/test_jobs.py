@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.operators import frequency_rule, provider_rule, scoring, versions
 from claimsieve.plans import stored
-from claimsieve.plans.publish import current_folder, publish, read_current
+from claimsieve.plans.publish import current_folder, current_version, publish, read_current
 from claimsieve.schema import CLAIM_COLUMNS, CLAIMS_SCHEMA, CLAIM_FILE_LINES_SCHEMA, SCORED_SCHEMA
 from claimsieve.sources import claim_files
 from claimsieve.sources.tables import read_claim_file_lines, read_claims
@@ -97,11 +97,36 @@ def test_incremental_scores_survive_restart(spark, scratch_dir):
 
 def test_loading_files_twice_adds_nothing(spark, scratch_dir):
     lines = read_claim_file_lines(spark, tables_dir("sf0.001"))
-    loaded, quarantine = os.path.join(scratch_dir, "loaded"), os.path.join(scratch_dir, "quarantine")
-    first = stored.append_claim_files(spark, lines, loaded, quarantine).count()
-    second = stored.append_claim_files(spark, lines, loaded, quarantine).count()
-    assert first == second == claim_files.ingest_claim_files(lines).count()
-    assert spark.read.parquet(quarantine).count() == claim_files.claim_line_rejects(lines).count()
+    target, valid = os.path.join(scratch_dir, "lines"), claim_files.ingest_claim_files(lines)
+    assert stored.append_claim_files(spark, lines.limit(0), target).count() == 0
+    part = lines.where("line_no < 40")  # as if a first run had stopped midway
+    assert stored.append_claim_files(spark, part, target).count() == valid.where("line_no < 40").count()
+    for _ in range(2):
+        assert rows_of(stored.append_claim_files(spark, lines, target)) == rows_of(valid)
+        assert rows_of(stored.quarantined_lines(spark, target)) == rows_of(claim_files.claim_line_rejects(lines))
+
+
+def test_claims_are_merged_again_only_when_they_changed(spark, scratch_dir, monkeypatch):
+    d = tables_dir("sf0.001")
+    claims, lines = read_claims(spark, d), read_claim_file_lines(spark, d).limit(0)
+    target = os.path.join(scratch_dir, "merged")
+
+    def merge(table):
+        scored = stored.incremental_score_upsert(spark, table, lines, target, [])
+        return scored.count(), current_version(spark, f"{target}/claims")[0]
+
+    ids = claims.select("claim_id").distinct().count()
+    assert merge(claims) == merge(claims.repartition(3)) == (ids, 1)
+    grown = claims.unionByName(claims.limit(1).withColumn("claim_id", F.lit("new")))
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(stored.scoring, "score_claims", stop)
+        with pytest.raises(RuntimeError):
+            merge(grown)
+    assert merge(grown) == (ids + 1, 3)  # scores of the merge that was cut short are made up for
 
 
 def split_into_arrivals(df, folder, parts):
