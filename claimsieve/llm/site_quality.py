@@ -4,7 +4,8 @@ A text classifier says how likely each document is to be good. Its verdicts are
 averaged per host and per path of a host. Sites with few documents say little,
 so their averages are shrunk: a path towards its host and a host towards the
 whole corpus, by as much as the spread between sites supports (empirical
-Bayes). The shrunk path average then is the prior of each of its documents.
+Bayes). The shrunk path average, taken without the document itself, then is the
+prior of each of its documents.
 """
 
 from __future__ import annotations
@@ -61,23 +62,50 @@ def _strength(sites: DataFrame, mean: str, parent: str) -> float:
     return float(np.clip(within / between if between > 0 else np.inf, *_STRENGTH_RANGE))
 
 
+def _shrunk(good: Column, n: Column, worth: float | Column, parent: float | Column) -> Column:
+    """The average good / n, drawn to its parent's as if the parent gave worth more documents."""
+    return (good + worth * parent) / (n + worth)
+
+
 def site_rates(scored: DataFrame, host: Sequence[str], path: Sequence[str]) -> DataFrame:
-    """Shrunk averages of the column p: one row per path, with its host's and the corpus's rate."""
+    """Shrunk averages of the column p: one row per path, with its host_rate and path_rate.
+
+    The columns in_host, in_path and corpus hold what without_own needs: counts,
+    sums, and how much the averages above them are worth.
+    """
     paths = store(
         scored.groupBy(_site(host).alias("host"), _site(path).alias("path")).agg(
             F.count("*").alias("n"), F.sum("p").alias("good")
         ),
         "site-counts",
     )
-    corpus = paths.agg((F.sum("good") + 1) / (F.sum("n") + 2)).first()[0] or 0.5
+    corpus = float(paths.agg((F.sum("good") + 1) / (F.sum("n") + 2)).first()[0] or 0.5)
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    hosts = hosts.withColumns({"mean": F.col("good") / F.col("n"), "parent": F.lit(float(corpus))})
-    worth = _strength(hosts, "mean", "parent")
-    hosts = hosts.select("host", ((F.col("good") + worth * corpus) / (F.col("n") + worth)).alias("host_rate"))
+    hosts = hosts.withColumns({"mean": F.col("good") / F.col("n"), "parent": F.lit(corpus)})
+    worth = F.lit(_strength(hosts, "mean", "parent"))
+    hosts = hosts.select(
+        "host",
+        F.struct("good", "n", worth.alias("worth")).alias("in_host"),
+        _shrunk(F.col("good"), F.col("n"), worth, F.lit(corpus)).alias("host_rate"),
+    )
     paths = paths.join(hosts, "host").withColumn("mean", F.col("good") / F.col("n"))
-    worth = _strength(paths, "mean", "host_rate")
-    rate = (F.col("good") + worth * F.col("host_rate")) / (F.col("n") + worth)
-    return paths.select("path", "host_rate", rate.alias("path_rate"))
+    worth = F.lit(_strength(paths, "mean", "host_rate"))
+    return paths.select(
+        "path",
+        "host_rate",
+        _shrunk(F.col("good"), F.col("n"), worth, F.col("host_rate")).alias("path_rate"),
+        "in_host",
+        F.struct("good", "n", worth.alias("worth")).alias("in_path"),
+        F.lit(corpus).alias("corpus"),
+    )
+
+
+def without_own(sites: Column, p: Column) -> Column:
+    """The path_rate of a row of site_rates as it would be without one document of score p."""
+    rate = sites["corpus"]
+    for level in (sites["in_host"], sites["in_path"]):
+        rate = _shrunk(level["good"] - p, level["n"] - 1, level["worth"], rate)
+    return rate
 
 
 def judge_documents(
@@ -96,14 +124,16 @@ def judge_documents(
     are one site. A text without a word gives no evidence, and is not kept.
     The texts are scored twice, once to average the sites and once for the
     result, which is cheaper than storing or shuffling them. Columns of the
-    added names are replaced.
+    added names are replaced, and columns named _path or _sites are dropped.
     """
     prior = float(np.log(base_rate / (1 - base_rate)))
     evidence = _evidence_column(F.col(text_col), model)
     first = docs.select(*dict.fromkeys([*host, *path]), probability(evidence + F.lit(prior)).alias("p"))
     rates = store(site_rates(first, host, path), "site-rates")
-    scored = docs.drop("host_rate", "path_rate").withColumns({"evidence": evidence, "_path": _site(path)})
-    out = scored.join(rates.withColumnRenamed("path", "_path"), "_path", "left").drop("_path")
-    out = out.withColumn("probability", probability(F.col("evidence") + _log_odds(F.col("path_rate"))))
+    rates = rates.select(F.col("path").alias("_path"), "host_rate", "path_rate", F.struct("*").alias("_sites"))
+    scored = docs.drop("host_rate", "path_rate", "_sites").withColumns({"evidence": evidence, "_path": _site(path)})
+    others = without_own(F.col("_sites"), probability(F.col("evidence") + F.lit(prior)))
+    out = scored.join(rates, "_path", "left").withColumn("probability", probability(F.col("evidence") + _log_odds(others)))
+    out = out.drop("_path", "_sites")
     has_word = F.coalesce(F.col(text_col), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     return out.withColumn("kept", has_word & (F.col("probability") >= min_probability))

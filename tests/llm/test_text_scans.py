@@ -69,6 +69,21 @@ def test_sparse_sites_are_drawn_to_their_host(spark):
     assert rates["a/2"].path_rate > 0.3  # one document alone does not make a bad path
 
 
+def test_a_document_is_no_evidence_for_its_own_site(spark):
+    rows = [("a", "a/1", 0.9)] * 30 + [("a", "a/2", 0.1), ("a", "a/2", 0.8)] + [("b", "b/1", 0.3)] * 20 + [("c", "c/1", 0.1)]
+    scored = spark.createDataFrame(rows, "host string, path string, p double")
+    sites = site_quality.site_rates(scored, ["host"], ["path"])
+    for row in sites.withColumn("others", site_quality.without_own(F.struct("*"), F.lit(0.1))).collect():
+        # The same averages by hand, over the rows but one of score 0.1.
+        rate = row.corpus
+        for level, site in ((row.in_host, row.path.k0[0]), (row.in_path, row.path.k0)):
+            scores = [p for _, path, p in rows if path.startswith(site)]
+            rate = (sum(scores) - 0.1 + level.worth * rate) / (len(scores) - 1 + level.worth)
+        assert row.others == pytest.approx(rate)
+        if row.path.k0 == "c/1":
+            assert row.others == pytest.approx(row.corpus)  # nothing else is known of this site
+
+
 def test_site_quality_of_odd_and_empty_tables(spark):
     docs = odd_documents(spark, extra="kept")
     rows = {r.doc_id: r for r in site_quality.judge_documents(docs, blank_model()).collect()}
