@@ -23,6 +23,9 @@ BUCKET_BITS = 20
 
 COPY = "_copy"
 
+# Hashes of repeated rows up to which they are broadcast, so that the other rows stay where they are.
+BROADCAST_MAX_KEYS = 4_000_000
+
 
 def number_copies(df: DataFrame) -> DataFrame:
     """df with a column _copy that numbers identical rows from 1.
@@ -34,7 +37,8 @@ def number_copies(df: DataFrame) -> DataFrame:
     with millions of copies is not brought into one task.
     """
     keyed = df.withColumn("_key", F.xxhash64(*df.columns))
-    repeated = broadcast_if_small(keyed.groupBy("_key").count().where("count > 1").select("_key"))
+    repeated = keyed.groupBy("_key").count().where("count > 1").select("_key")
+    repeated = broadcast_if_small(repeated, max_rows=BROADCAST_MAX_KEYS)
     if repeated.isEmpty():
         return df.withColumn(COPY, F.lit(1).cast("long"))
     single = keyed.join(repeated, "_key", "left_anti").withColumn(COPY, F.lit(1).cast("long"))
@@ -86,9 +90,12 @@ def mark_sample(
     inside = keyed.where(F.col("_bucket") != F.lit(cut)).select(
         *cols, (F.col("_bucket") < F.lit(cut)).alias(flag)
     )
-    edge = keyed.where(F.col("_bucket") == F.lit(cut)).select(
-        *cols,
-        (F.row_number().over(Window.orderBy(*order)) <= F.lit(int(size - before))).alias(flag),
+    # Persisted, since it is tiny and finding it takes a pass over the whole table.
+    edge = keep(
+        keyed.where(F.col("_bucket") == F.lit(cut)).select(
+            *cols,
+            (F.row_number().over(Window.orderBy(*order)) <= F.lit(int(size - before))).alias(flag),
+        )
     )
     return inside.unionByName(edge)
 

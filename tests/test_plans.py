@@ -5,14 +5,23 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimsieve.functions import joins
 from claimsieve.operators import frequency_rule, reports, sampling, scoring
+from claimsieve.plans import jobs
 from claimsieve.sources.tables import read_claims
 from tests.support import tables_dir
 
 
+@pytest.fixture(autouse=True)
+def nothing_persisted(spark):
+    """Plans are compared as a new session makes them, not with tables that other tests persisted."""
+    joins.release_statistics()
+    spark.catalog.clearCache()
+
+
 def plan_text(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -49,6 +58,12 @@ def test_only_repeated_rows_are_moved_to_number_copies(spark):
     assert highest.drop("numbers").exceptAll(times).isEmpty() and times.count() == highest.count()
 
 
+def test_planting_labels_reads_the_marked_claims_from_storage(spark):
+    planted = jobs.plant_labels_in_claims(spark, tables_dir("odd"))
+    scans = [line for line in plan_text(planted).splitlines() if line.startswith("Location") and "odd/claims.parquet" in line]
+    assert len(scans) <= 5, "each step must not repeat the steps before it"
+
+
 def test_filters_reach_the_scan_of_a_report(spark):
     claims = read_claims(spark, tables_dir("sf0.01"))
     scored = scoring.score_claims(claims)
