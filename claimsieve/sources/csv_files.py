@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.schema import CLAIM_COLUMNS, CLAIMS_SCHEMA
 
-WRITE_OPTIONS = {
+_FORMAT = {
     "header": True,
     "quote": '"',
     "escape": '"',
@@ -26,10 +26,14 @@ WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# A quoted field may hold line breaks, so a file is read whole by one task. Files
+# of at most so many claims keep that task small, however large the table is.
+WRITE_OPTIONS = _FORMAT | {"maxRecordsPerFile": 500_000}
+
 # An unquoted empty field reads as nullValue and a quoted one as emptyValue. A
 # sentinel no text holds keeps the two apart, so only unquoted empties are NULL.
 READ_OPTIONS = dict(
-    WRITE_OPTIONS,
+    _FORMAT,
     nullValue="\u0000",
     emptyValue="",
     multiLine=True,

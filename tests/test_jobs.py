@@ -42,6 +42,14 @@ def test_csv_export_round_trip(spark, scratch_dir):
     assert any(name.endswith(".csv") for name in os.listdir(current_folder(spark, target)))
 
 
+def test_exported_csv_files_stay_small(spark, scratch_dir):
+    claim = read_claims(spark, tables_dir("sf0.001")).limit(1)
+    claims = claim.join(spark.range(0, 1_000_001, 1, 1))
+    back = stored.export_claims_csv(spark, claims, f"{scratch_dir}/many")
+    rows = back.groupBy(F.input_file_name()).count()
+    assert sorted(r["count"] for r in rows.collect()) == [1, 500_000, 500_000]
+
+
 def test_materialized_scores_are_replaced_on_rerun(spark, scratch_dir):
     claims = read_claims(spark, tables_dir("sf0.001"))
     target = os.path.join(scratch_dir, "scored")
