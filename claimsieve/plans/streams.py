@@ -49,7 +49,8 @@ def stream_provider_running_stats(spark: SparkSession, tables_dir: str) -> DataF
 
 def stream_burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per patient with a burst of visits."""
-    folder = job_folder(spark, "stream_burst_alerts", tables_dir)
+    # Checkpoints of earlier versions counted visits per period and cannot be resumed, so they are left alone.
+    folder = f"{job_folder(spark, 'stream_burst_alerts', tables_dir)}/by-patient"
     return bursts.run_burst_alerts(
         spark, _claims_stream(spark, tables_dir), f"{folder}/changes", f"{folder}/checkpoint"
     )

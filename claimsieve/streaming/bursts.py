@@ -1,15 +1,12 @@
 """Burst alerts: one alert per patient as soon as arriving claims show a burst of visits.
 
-Time is cut into periods as long as a window. The stream's state counts the
-claims of each patient per visit day, one row per period, over that period
-and the next. Every window that starts in a period lies within these days, so
-each row can be searched alone, and a claim is counted in two rows however
-long the window is. The state is bounded by the calendar rather than by the
-number of claims.
+The stream's state holds the visit days of each patient, one row per patient,
+so it grows with the claims by a few bytes each. A micro-batch reads and writes
+the rows of its own patients only.
 
-Counts only grow, so a late claim can only move a patient's first window to an
-earlier day or enlarge it. The alert table therefore is the earliest and then
-the largest window found so far.
+Visits are only added, so a late claim can only move a patient's first window
+to an earlier day or enlarge it. The alert table therefore is the earliest and
+then the largest window found so far.
 """
 
 from __future__ import annotations
@@ -34,41 +31,25 @@ ALERT_SCHEMA = T.StructType(
 def burst_alert_changes(
     claims: DataFrame, window_days: int = WINDOW_DAYS, min_claims: int = MIN_CLAIMS
 ) -> DataFrame:
-    """The first window of at least min_claims visits per patient and period.
+    """The first window of at least min_claims visits per patient.
 
-    On a stream, each micro-batch gives the windows of the patients and
-    periods that its claims belong to.
+    On a stream, each micro-batch gives the windows of the patients that its
+    claims belong to.
     """
     if min_claims < 1:
         raise ValueError("min_claims must be at least 1")
-    length = int(window_days) + 1
-    day = F.unix_date("visit_date")
-    period = F.floor(day / length).cast("int")
-    visits = claims.where(F.col("patient_id").isNotNull() & F.col("visit_date").isNotNull()).select(
-        "patient_id", day.alias("day"), F.explode(F.array(period - 1, period)).alias("period")
-    )
-    # Days are numbered from the start of their period; no window reaches the last day of the next one.
-    number = F.col("day") - F.col("period") * length
-    counts = [F.count_if(number == i).alias(f"day_{i}") for i in range(2 * length - 1)]
-    by_day = F.array(*[F.col(f"day_{i}") for i in range(2 * length - 1)])
-    counted = visits.groupBy("patient_id", "period").agg(*counts).select("patient_id", "period", by_day.alias("visits"))
-
-    def claims_from(start):
-        return F.aggregate(F.slice("visits", start + 1, length), F.lit(0).cast("long"), lambda a, b: a + b)
-
-    starts = F.filter(
-        F.sequence(F.lit(0), F.lit(length - 1)),
-        lambda i: (F.get("visits", i) > 0) & (claims_from(i) >= int(min_claims)),
-    )
-    found = counted.withColumn("start", F.get(starts, F.lit(0))).where(F.col("start").isNotNull())
-    last = F.array_max(
-        F.filter(F.sequence("start", F.col("start") + length - 1), lambda i: F.get("visits", i) > 0)
-    )
-    return found.select(
+    length, others = int(window_days), int(min_claims) - 1
+    dated = claims.where(F.col("patient_id").isNotNull() & F.col("visit_date").isNotNull())
+    visits = dated.groupBy("patient_id").agg(F.sort_array(F.collect_list(F.unix_date("visit_date"))).alias("days"))
+    # A burst starts with a visit whose min_claims-th visit, itself included, is at most window_days later.
+    starts = F.filter("days", lambda day, i: F.get("days", i + others) <= day + length)
+    found = visits.withColumn("start", F.get(starts, F.lit(0))).where(F.col("start").isNotNull())
+    inside = F.filter("days", lambda day: day.between(F.col("start"), F.col("start") + length))
+    return found.withColumn("inside", inside).select(
         "patient_id",
-        F.date_from_unix_date(F.col("period") * length + F.col("start")).alias("burst_start"),
-        F.date_from_unix_date(F.col("period") * length + last).alias("burst_end"),
-        claims_from(F.col("start")).alias("claims_in_window"),
+        F.date_from_unix_date("start").alias("burst_start"),
+        F.date_from_unix_date(F.array_max("inside")).alias("burst_end"),
+        F.size("inside").cast("long").alias("claims_in_window"),
     )
 
 

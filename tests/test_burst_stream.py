@@ -11,6 +11,7 @@ import pytest
 from claimsieve.schema import CLAIMS_SCHEMA
 from claimsieve.streaming import bursts
 from claimsieve.streaming.sources import stream_parquet
+from tests.test_plans import plan_text
 
 BASE = dt.date(2025, 6, 1)
 
@@ -84,3 +85,9 @@ def test_windows_match_brute_force(spark, window_days, min_claims):
     got = {r[0]: ((r[1] - BASE).days, (r[2] - BASE).days, r[3]) for r in found.collect()}
     expected = {patient: brute_window(days, window_days, min_claims) for patient, days in visits.items()}
     assert got == {patient: window for patient, window in expected.items() if window}
+
+
+def test_a_claim_is_shuffled_once_with_its_day_alone(spark):
+    claims = spark.createDataFrame(visit_rows("A", [0, 1, 2, 3], 0), CLAIMS_SCHEMA)
+    plan = plan_text(bursts.burst_alert_changes(claims))
+    assert "Generate" not in plan and "count" not in plan
