@@ -9,6 +9,7 @@ labelled rows; a held-out part of it calibrates the scores to probabilities.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -137,16 +138,27 @@ def fit(x: np.ndarray, y: np.ndarray, held_out: np.ndarray, ridge: float = 1e-2,
 
     With one class only, or no rows, no text gives any evidence.
     """
-    y = y.astype(np.float32)
-    if min(y.sum(), len(y) - y.sum()) < 2 or not (0 < held_out.sum() < len(y)) or len(set(y[~held_out])) < 2:
+    return _fit_parts(x[~held_out], y[~held_out], x[held_out], y[held_out], ridge, rounds)
+
+
+def _fit_parts(
+    x: np.ndarray, y: np.ndarray, x_held: np.ndarray, y_held: np.ndarray, ridge: float = 1e-2, rounds: int = 200
+) -> LinearTextModel:
+    """fit() with the held-out rows apart. Scales x and x_held in place, since a copy would double the memory."""
+    y, y_held = y.astype(np.float32), y_held.astype(np.float32)
+    ones, rows = y.sum() + y_held.sum(), len(y) + len(y_held)
+    if min(ones, rows - ones) < 2 or not len(y) or not len(y_held) or len(set(y)) < 2:
         return LinearTextModel(np.zeros((FAMILIES, 1 << BUCKET_BITS)), 1.0, 0.0, 0.0)
     # Rare buckets have small shares: scale each to a common size before the ridge penalty.
-    scale = 1 / np.sqrt((x[~held_out] ** 2).mean(axis=0) + 1e-6)
+    parts = np.array_split(np.arange(x.shape[1]), 4 * FAMILIES)
+    squares = np.concatenate([(x[:, part[0] : part[-1] + 1] ** 2).mean(axis=0) for part in parts if len(part)])
+    scale = 1 / np.sqrt(squares + 1e-6)
     scale /= np.sqrt(x.shape[1] / FAMILIES) / 8
-    x = x * scale
-    weights, bias = _fit_logistic(x[~held_out], y[~held_out], ridge, rounds)
-    slope, offset = _calibrate(x[held_out] @ weights + bias, y[held_out])
-    ones = (y[held_out].sum() + 1) / (held_out.sum() + 2)
+    x *= scale
+    x_held *= scale
+    weights, bias = _fit_logistic(x, y, ridge, rounds)
+    slope, offset = _calibrate(x_held @ weights + bias, y_held)
+    ones = (float(y_held.sum()) + 1) / (len(y_held) + 2)
     return LinearTextModel(
         (weights * scale).reshape(FAMILIES, -1).astype(np.float64),
         slope,
@@ -161,10 +173,20 @@ def _sample_features(batches):
             rows = feature_rows(chunk, find_words(chunk)).astype(np.float16)
             label = batch["_label"].slice(chunk.first_row, chunk.rows)
             yield pa.RecordBatch.from_arrays(
-                [label, pa.array([row.tobytes() for row in rows], pa.binary())], names=["label", "features"]
+                # Most shares are 0, so packed rows are far smaller.
+                [label, pa.array([zlib.compress(row.tobytes(), 1) for row in rows], pa.binary())],
+                names=["label", "features"],
             )
 
 
+def _unpacked(features: pa.ChunkedArray) -> np.ndarray:
+    """The feature rows as one matrix, filled row by row so that no second copy is held."""
+    out = np.empty((len(features), FAMILIES << BUCKET_BITS), np.float32)
+    for i, row in enumerate(features):
+        out[i] = np.frombuffer(zlib.decompress(row.as_py()), np.float16)
+    return out
+
+
 def train(
     docs: DataFrame,
     labels: DataFrame,
@@ -196,6 +218,8 @@ def train(
         .mapInArrow(_sample_features, "label int, features binary")
         .toArrow()
     )
-    y = rows["label"].to_numpy()
-    x = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float16).astype(np.float32)
-    return fit(x.reshape(len(y), FAMILIES << BUCKET_BITS), y, np.arange(len(y)) % 4 == 3)
+    held_out = np.arange(len(rows)) % 4 == 3
+    part, held = rows.filter(pa.array(~held_out)), rows.filter(pa.array(held_out))
+    return _fit_parts(
+        _unpacked(part["features"]), part["label"].to_numpy(), _unpacked(held["features"]), held["label"].to_numpy()
+    )

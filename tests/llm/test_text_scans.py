@@ -5,6 +5,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -60,6 +61,18 @@ def test_classifier_on_held_out_labels(spark):
     assert kept[1] > 0.98 and kept[0] < 0.15
 
 
+def test_training_holds_the_features_once(spark):
+    rows = [(k, " ".join(f"{'good' if k % 2 else 'poor'}{(k * i) % 97}" for i in range(60)), k % 2) for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    tracemalloc.start()
+    try:
+        linear_text_model.train(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * len(rows) * 4 * (linear_text_model.FAMILIES << linear_text_model.BUCKET_BITS)
+
+
 def test_sparse_sites_are_drawn_to_their_host(spark):
     rows = [("a", "a/1", 0.9)] * 200 + [("a", "a/2", 0.1)] + [("b", "b/1", 0.2)] * 200
     scored = spark.createDataFrame(rows, "host string, path string, p double")
