@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small, spread_nulls
+from claimsieve.operators.versions import greatest_row_per_claim
 from claimsieve.schema import CLAIM_COLUMNS
 
 # Columns that decide which version of a claim is current, after the report date.
@@ -17,15 +18,9 @@ def dedupe_claims(claims: DataFrame) -> DataFrame:
 
     The current row has the greatest report_date (NULL oldest); remaining ties
     go to the row greatest in the other columns in schema order, NULLs lowest
-    and NaN highest, which is Spark's ordering of structs. max over a struct is
-    a map-side combined aggregate, so a claim_id repeated very often costs one
-    partial row per task.
+    and NaN highest.
     """
-    version = F.struct("report_date", *_VERSION_ORDER)
-    latest = claims.groupBy("claim_id").agg(F.max(version).alias("_v"))
-    return latest.select(
-        *[F.col("claim_id") if c == "claim_id" else F.col(f"_v.{c}").alias(c) for c in CLAIM_COLUMNS]
-    )
+    return greatest_row_per_claim(claims.select(*CLAIM_COLUMNS), ["report_date", *_VERSION_ORDER])
 
 
 def duplicate_claim_ids(claims: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsieve.functions import joins
-from claimsieve.operators import frequency_rule, reports, sampling, scoring
+from claimsieve.operators import frequency_rule, quality, reports, sampling, scoring, versions
 from claimsieve.plans import jobs
 from claimsieve.sources.tables import read_claims
 from tests.support import tables_dir
@@ -104,3 +104,10 @@ def test_missing_keys_spread_and_wide_rows_are_not_broadcast(spark):
         assert "hint" not in joins.broadcast_if_small(wide)._jdf.queryExecution().logical().toString().lower()
     finally:
         joins.release_statistics()
+
+
+@pytest.mark.parametrize("pick", [quality.dedupe_claims, lambda claims: versions.latest_versions(versions.as_versions(claims))])
+def test_claims_are_sorted_only_after_they_were_moved(spark, pick):
+    plan = plan_text(pick(read_claims(spark, tables_dir("sf0.01")))).split("\n\n")[0]
+    assert "SortAggregate" not in plan and plan.count("Exchange") == 1
+    assert plan.rindex("Sort ") < plan.index("Exchange"), "the plan lists later steps first"
