@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import amount_value, sum_or_zero
-from claimsieve.functions.joins import broadcast_if_small
+from claimsieve.functions.joins import broadcast_if_small, keep
 from claimsieve.operators.quality import DEDUPE_CLAIMS_SQL, dedupe_claims
 
 
@@ -28,8 +28,11 @@ def employer_cost_experience(claims: DataFrame, patients: DataFrame) -> DataFram
     members = members.join(costs, "patient_id", "left").na.fill(0, ["claims", "cost"])
     # Classes are few and large, so their members are summed by class and employer before they meet.
     members = members.withColumn("band", F.floor(F.col("age") / 10))
-    groups = members.groupBy("employer_id", "gender", "band").agg(
-        F.count("*").alias("members"), F.sum("claims").alias("claims"), F.sum("cost").alias("cost")
+    # Both the means and the result read these sums, which stand for all claims, so they are computed once.
+    groups = keep(
+        members.groupBy("employer_id", "gender", "band").agg(
+            F.count("*").alias("members"), F.sum("claims").alias("claims"), F.sum("cost").alias("cost")
+        )
     )
     means = groups.groupBy(F.col("gender").alias("_gender"), F.col("band").alias("_band")).agg(
         (F.sum("cost") / F.sum("members")).alias("mean")

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsieve.functions import joins
-from claimsieve.operators import frequency_rule, quality, reports, sampling, scoring, versions
+from claimsieve.operators import experience, frequency_rule, quality, reports, sampling, scoring, versions
 from claimsieve.plans import jobs
-from claimsieve.sources.tables import read_claims
+from claimsieve.sources.tables import read_claims, read_patients
 from tests.support import tables_dir
 
 
@@ -111,3 +111,10 @@ def test_claims_are_sorted_only_after_they_were_moved(spark, pick):
     plan = plan_text(pick(read_claims(spark, tables_dir("sf0.01")))).split("\n\n")[0]
     assert "SortAggregate" not in plan and plan.count("Exchange") == 1
     assert plan.rindex("Sort ") < plan.index("Exchange"), "the plan lists later steps first"
+
+
+def test_members_costs_are_summed_once(spark):
+    tables = tables_dir("sf0.01")
+    found = experience.employer_cost_experience(read_claims(spark, tables), read_patients(spark, tables))
+    sources = found._jdf.queryExecution().withCachedData().collectLeaves()
+    assert {sources.apply(i).getClass().getSimpleName() for i in range(sources.size())} == {"InMemoryRelation"}
