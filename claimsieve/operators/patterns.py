@@ -82,13 +82,16 @@ def claim_resubmission_changes(claims: DataFrame) -> DataFrame:
 
     Versions are the distinct rows of a claim. Equal report dates are ordered
     by the other columns, so a claim's last version is the one that
-    deduplication keeps.
+    deduplication keeps. Copies of a version stand next to each other in that
+    order and are dropped there, so the claims are moved and sorted only once.
     """
     others = [c for c in CLAIM_COLUMNS if c not in ("claim_id", "report_date")]
     in_order = Window.partitionBy("claim_id").orderBy(*[F.col(c).asc_nulls_first() for c in ("report_date", *others)])
-    versions = claims.select(*CLAIM_COLUMNS).distinct().withColumns(
-        {"version_no": F.row_number().over(in_order), "before": F.lag(F.struct(*CLAIM_COLUMNS)).over(in_order)}
-    )
+    row = F.struct(*CLAIM_COLUMNS)
+    sorted_rows = claims.select(*CLAIM_COLUMNS).withColumn("before", F.lag(row).over(in_order))
+    is_version = ~row.eqNullSafe(F.col("before"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    versions = sorted_rows.withColumn("version_no", F.count_if(is_version).over(so_far).cast("int")).where(is_version)
     changed = [F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in CLAIM_COLUMNS]
     change = F.col("claim_amount") - F.col("before.claim_amount")
     return versions.where("version_no > 1").select(

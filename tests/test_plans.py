@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsieve.functions import joins
-from claimsieve.operators import experience, frequency_rule, quality, reports, sampling, scoring, versions
+from claimsieve.operators import experience, frequency_rule, patterns, quality, reports, sampling, scoring, versions
 from claimsieve.plans import jobs
 from claimsieve.sources.tables import read_claims, read_patients
 from tests.support import tables_dir
@@ -113,6 +113,11 @@ def test_claims_are_sorted_only_after_they_were_moved(spark, pick):
     assert plan.rindex("Sort ") < plan.index("Exchange"), "the plan lists later steps first"
 
 
+def test_resubmitted_claims_are_moved_once(spark):
+    plan = plan_text(patterns.claim_resubmission_changes(read_claims(spark, tables_dir("sf0.01")))).split("\n\n")[0]
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
 def test_members_costs_are_summed_once(spark):
     tables = tables_dir("sf0.01")
     found = experience.employer_cost_experience(read_claims(spark, tables), read_patients(spark, tables))
