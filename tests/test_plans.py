@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from claimsieve.functions import joins
 from claimsieve.operators import experience, frequency_rule, patterns, quality, reports, sampling, scoring, versions
 from claimsieve.plans import jobs
+from claimsieve.sources.claim_files import split_fields
 from claimsieve.sources.tables import read_claims, read_patients
 from tests.support import tables_dir
 
@@ -123,3 +124,9 @@ def test_members_costs_are_summed_once(spark):
     found = experience.employer_cost_experience(read_claims(spark, tables), read_patients(spark, tables))
     sources = found._jdf.queryExecution().withCachedData().collectLeaves()
     assert {sources.apply(i).getClass().getSimpleName() for i in range(sources.size())} == {"InMemoryRelation"}
+
+
+def test_a_line_is_parsed_once_for_all_its_fields(spark):
+    parsed = spark.createDataFrame([("a,b",)], "line string").select(split_fields(F.col("line")).alias("fields"))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv(") == 2, "one parser for usual lines and one for very long ones"
