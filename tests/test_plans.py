@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import contextlib
 import io
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from claimsieve.functions import joins
 from claimsieve.operators import experience, frequency_rule, patterns, quality, reports, sampling, scoring, versions
-from claimsieve.plans import jobs
+from claimsieve.plans import jobs, stored
 from claimsieve.sources.claim_files import split_fields
-from claimsieve.sources.tables import read_claims, read_patients
+from claimsieve.sources.tables import read_claim_file_lines, read_claims, read_patients
 from tests.support import tables_dir
 
 
@@ -130,3 +131,42 @@ def test_a_line_is_parsed_once_for_all_its_fields(spark):
     parsed = spark.createDataFrame([("a,b",)], "line string").select(split_fields(F.col("line")).alias("fields"))
     plan = parsed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_csv(") == 2, "one parser for usual lines and one for very long ones"
+
+
+def test_merging_a_delivery_moves_the_claims_once_and_keeps_both_tables(spark):
+    claims = read_claims(spark, tables_dir("odd"))
+    # Made-up deliveries: older, newer and equally old versions of known claims, and new claims.
+    known = claims.withColumn("report_date", F.expr("date_add(report_date, cast(hash(claim_id) % 3 as int))"))
+    fresh = claims.limit(50).withColumn("claim_id", F.concat(F.lit("new "), "claim_id"))
+    rows = known.where("hash(claim_id) % 4 = 0").union(fresh).select("*", F.lit("f.csv").alias("file_name"), F.hash("claim_id").alias("line_no"))
+    rows = spark.createDataFrame(rows.collect(), rows.schema)
+    merged = versions.merge_keeping_replaced(quality.dedupe_claims(claims), rows)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(claim_id") == plan.count("Exchange") == 2, "table rows and file rows once each"
+    latest = versions.latest_versions(versions.as_versions(claims, rows))
+    for found, wanted in ((merged.drop("replaced"), latest), (versions.claims_before_merge(merged), quality.dedupe_claims(claims))):
+        assert found.columns == wanted.columns and wanted.count() > 0
+        assert found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()
+    assert merged.where("replaced is not null").count() > 0
+
+
+def test_a_delivery_stores_the_claims_once(spark, scratch_dir):
+    claims, lines = (read(spark, tables_dir("sf0.001")) for read in (read_claims, read_claim_file_lines))
+    stored.flag_changes_after_delivery(spark, claims, lines, scratch_dir)
+    tables = {str(path.parent.parent.relative_to(scratch_dir)) for path in Path(scratch_dir).rglob("v=*/*.parquet")}
+    assert tables == {"after/claims"}
+
+
+def test_the_join_by_patient_moves_flags_and_not_fences(spark, monkeypatch):
+    claims = read_claims(spark, tables_dir("odd"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    broadcast = scoring.broadcast_if_small
+    monkeypatch.setattr(scoring, "broadcast_if_small", lambda df, rows: broadcast(df, 0 if "_burst_patient" in df.columns else rows))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(scoring.score_claims(claims).select("claim_id", "flag_reasons"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    moved = [step for step in plan.split("\n\n") if ") Exchange\n" in step and "claim_id" in step]
+    assert len(moved) == 1 and "flagged_amount" in moved[0]
+    assert not any(name in moved[0] for name in ("upper_bound", "claim_amount", "provider_id"))
