@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimsieve.functions import joins
 from claimsieve.operators import experience, frequency_rule, patterns, quality, reports, sampling, scoring, versions
 from claimsieve.plans import jobs, stored
+from claimsieve.schema import CLAIMS_SCHEMA
 from claimsieve.sources.claim_files import split_fields
 from claimsieve.sources.tables import read_claim_file_lines, read_claims, read_patients
 from tests.support import tables_dir
@@ -134,12 +137,16 @@ def test_a_line_is_parsed_once_for_all_its_fields(spark):
 
 
 def test_merging_a_delivery_moves_the_claims_once_and_keeps_both_tables(spark):
-    claims = read_claims(spark, tables_dir("odd"))
-    # Made-up deliveries: older, newer and equally old versions of known claims, and new claims.
-    known = claims.withColumn("report_date", F.expr("date_add(report_date, cast(hash(claim_id) % 3 as int))"))
-    fresh = claims.limit(50).withColumn("claim_id", F.concat(F.lit("new "), "claim_id"))
-    rows = known.where("hash(claim_id) % 4 = 0").union(fresh).select("*", F.lit("f.csv").alias("file_name"), F.hash("claim_id").alias("line_no"))
-    rows = spark.createDataFrame(rows.collect(), rows.schema)
+    # Made-up claims and deliveries: older, newer and equally old versions, repeats, missing values and new claims.
+    days = [dt.date(2025, 3, 1), None, dt.date(2025, 3, 2), dt.date(2025, 3, 3)]
+    amounts = [1.0, None, float("nan"), 2.0, 2.0]
+
+    def version(claim: int, k: int) -> tuple:
+        return (f"c{claim}", None if k % 3 else "p", "e", "v", k % 2, "F", "Heart", amounts[k % 5], None, days[k % 4], k % 7 == 0)
+
+    claims = spark.createDataFrame([version(k % 40, k // 3) for k in range(120)], CLAIMS_SCHEMA)
+    rows = [(*version(20 + k % 30, k // 2), f"f{k % 2}.csv", k) for k in range(70)]
+    rows = spark.createDataFrame(rows, StructType([*CLAIMS_SCHEMA.fields]).add("file_name", "string").add("line_no", "long"))
     merged = versions.merge_keeping_replaced(quality.dedupe_claims(claims), rows)
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(claim_id") == plan.count("Exchange") == 2, "table rows and file rows once each"
@@ -158,7 +165,7 @@ def test_a_delivery_stores_the_claims_once(spark, scratch_dir):
 
 
 def test_the_join_by_patient_moves_flags_and_not_fences(spark, monkeypatch):
-    claims = read_claims(spark, tables_dir("odd"))
+    claims = read_claims(spark, tables_dir("sf0.001"))
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     broadcast = scoring.broadcast_if_small
     monkeypatch.setattr(scoring, "broadcast_if_small", lambda df, rows: broadcast(df, 0 if "_burst_patient" in df.columns else rows))
